@@ -1,17 +1,7 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
-
-Each statement reads the exported tables as views named after them and
-uses the same defaults as the jobs (``as_of`` 2026-12-01 03:00:00 UTC).
-Tests compare each job with its statement.
-"""
+"""Reference SQL by query name (see ``fleetlens.reference_sql``)."""
 
 from __future__ import annotations
 
-from pathlib import Path
-
-SQL_DIR = Path(__file__).parent / "sql"
-
+from fleetlens.reference_sql import all_sql
 
-def all_sql() -> dict[str, str]:
-    """Every statement in ``sql/``, keyed by query name."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+__all__ = ["all_sql"]
