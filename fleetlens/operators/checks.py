@@ -35,12 +35,13 @@ DEFAULT_REPLICAS = 5
 # Number of active backup schedules a cluster must have.
 BACKUP_SCHEDULES = 2
 
-_EMPTY = F.array().cast("array<string>")
+def _empty():
+    return F.array().cast("array<string>")
 
 
 def _verdicts(df: DataFrame, check_type: str) -> DataFrame:
     return df.select(*K, F.lit(check_type).alias("check_type"), "check_result",
-                     F.coalesce(F.col("details"), _EMPTY).alias("details"))
+                     F.coalesce(F.col("details"), _empty()).alias("details"))
 
 
 def _catalog_state(clusters: DataFrame, catalog: DataFrame, as_of) -> DataFrame:
@@ -74,10 +75,10 @@ def version_check(clusters: DataFrame, node_status: DataFrame, catalog: DataFram
          .when(F.size("bad") > 0, "fail")
          .when(F.col("tags") > 1, "fail")
          .otherwise("pass").alias("check_result"),
-        F.when(~F.col("readable"), _EMPTY)
+        F.when(~F.col("readable"), _empty())
          .when(F.size("bad") > 0, bad_text)
          .when(F.col("tags") > 1, F.col("tag_nodes"))
-         .otherwise(_EMPTY).alias("details"))
+         .otherwise(_empty()).alias("details"))
     return _verdicts(out, "version_mismatch_check")
 
 
@@ -114,7 +115,7 @@ def lb_health_check(clusters: DataFrame, groups: DataFrame) -> DataFrame:
     out = j.select(*K,
                    F.when(no_lb, "skipped").when(no_healthy, "pass").when(failing, "fail")
                     .otherwise("pass").alias("check_result"),
-                   F.when(no_lb | no_healthy, _EMPTY).otherwise(F.col("oos")).alias("details"))
+                   F.when(no_lb | no_healthy, _empty()).otherwise(F.col("oos")).alias("details"))
     return _verdicts(out, "etl_health_check")
 
 

@@ -53,7 +53,8 @@ def discover_nodes(node_status: DataFrame, config: DataFrame, as_of=AS_OF) -> Da
                       .alias("excluded"))
 
 
-_DEFAULT_ELEMENT = F.array(F.struct(F.array().cast("array<string>").alias("azs"),
+def _default_element():
+    return F.array(F.struct(F.array().cast("array<string>").alias("azs"),
                                     F.array().cast("array<bigint>").alias("nodes"),
                                     F.lit(True).alias("is_valid")))
 
@@ -69,7 +70,7 @@ def update_exclusions(catalog: DataFrame, requests: DataFrame, as_of=AS_OF) -> D
     req = (requests.select(*K, "zones")
            .withColumn("_azs", F.when(clears, F.array().cast("array<string>")).otherwise(parts))
            .withColumn("rejected", ~clears & (F.size(F.array_except("_azs", allowed)) > 0)))
-    seeded = F.when(F.coalesce(F.size("exclusions"), F.lit(0)) == 0, _DEFAULT_ELEMENT).otherwise(F.col("exclusions"))
+    seeded = F.when(F.coalesce(F.size("exclusions"), F.lit(0)) == 0, _default_element()).otherwise(F.col("exclusions"))
     j = req.join(config, on=K, how="left").withColumn("exclusions", seeded)
     return (j.select(*K, "_azs", "rejected", F.posexplode("exclusions").alias("position", "e"))
             .select(*K, F.col("position").cast("int").alias("position"),

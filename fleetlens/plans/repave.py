@@ -25,7 +25,9 @@ from fleetlens.operators.fleet import (
     repaves_in_progress,
 )
 
-_EMPTY_STR = F.array().cast("array<string>")
+
+def _empty_str():
+    return F.array().cast("array<string>")
 
 
 def instance_snapshot(maintenance_runs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -35,12 +37,12 @@ def instance_snapshot(maintenance_runs: DataFrame, groups: DataFrame) -> DataFra
     other cluster keeps its saved array. An empty array stays empty.
     """
     saved = latest_repaves(maintenance_runs).select(
-        *K, F.coalesce(F.col("old_instance_ids"), _EMPTY_STR).alias("instance_ids"))
+        *K, F.coalesce(F.col("old_instance_ids"), _empty_str()).alias("instance_ids"))
     running = repaves_in_progress(maintenance_runs).select(*K)
     members = (cluster_members(groups).join(running, on=K, how="left_semi")
                .groupBy(*K).agg(F.array_sort(F.collect_list("instance_id")).alias("instance_ids")))
     source = (running.join(members, on=K, how="left")
-              .select(*K, F.coalesce(F.col("instance_ids"), _EMPTY_STR).alias("instance_ids"),
+              .select(*K, F.coalesce(F.col("instance_ids"), _empty_str()).alias("instance_ids"),
                       F.lit("members").alias("origin")))
     kept = saved.join(running, on=K, how="left_anti").withColumn("origin", F.lit("saved"))
     return source.unionByName(kept)
@@ -78,7 +80,7 @@ def repave_precheck(t: FleetTables, out_dir: str | None = None, as_of=AS_OF) ->
                     F.when(F.col("ready"), F.coalesce(F.col("n_feeds"), F.lit(0))).otherwise(0)
                     .cast("int").alias("saved_feeds"),
                     F.coalesce(F.size("instance_ids"), F.lit(0)).cast("int").alias("old_instance_count"),
-                    F.coalesce(F.col("mute_slugs"), _EMPTY_STR).alias("mute_slugs"))
+                    F.coalesce(F.col("mute_slugs"), _empty_str()).alias("mute_slugs"))
 
 
 def repave_capacity_change(t: FleetTables, as_of=AS_OF) -> DataFrame:
@@ -94,8 +96,8 @@ def repave_capacity_change(t: FleetTables, as_of=AS_OF) -> DataFrame:
     j = (plan.join(removals, on=K, how="left").join(ready, on=K, how="left")
          .join(hydration, on=K, how="left").join(balanced, on=K, how="left"))
     return j.select(*K, "action", "delta", "waves",
-                    F.when(F.col("action") == "scale_in", F.coalesce(F.col("_ids"), _EMPTY_STR))
-                    .otherwise(_EMPTY_STR).alias("scale_in_ids"),
+                    F.when(F.col("action") == "scale_in", F.coalesce(F.col("_ids"), _empty_str()))
+                    .otherwise(_empty_str()).alias("scale_in_ids"),
                     "ready", "hydration", F.coalesce(F.col("balanced"), F.lit(False)).alias("balanced"))
 
 
@@ -118,7 +120,7 @@ def repave_cutover(t: FleetTables, as_of=AS_OF) -> DataFrame:
         *K, F.lit("cron").alias("kind"), F.col("kind").alias("subject"), F.array("item").alias("items"))
     coord = coordinator_moves(t, as_of).select(
         *K, F.lit("coordinator").alias("kind"), F.col("job_id").cast("string").alias("subject"),
-        F.when(F.col("target_node").isNull(), _EMPTY_STR)
+        F.when(F.col("target_node").isNull(), _empty_str())
          .otherwise(F.array(F.col("target_node").cast("string"))).alias("items"))
     return standby.select(*cols).unionByName(balancer.select(*cols)).unionByName(cron.select(*cols)) \
         .unionByName(coord.select(*cols))
@@ -141,4 +143,4 @@ def repave_retire(t: FleetTables, as_of=AS_OF) -> DataFrame:
          .join(drift, on=K + ["run_id"], how="left").join(terminate, on=K, how="left"))
     return j.select(*K, "drain_outcome", F.coalesce(F.col("batch_count"), F.lit(0)).cast("int").alias("batch_count"),
                     F.coalesce(F.col("blocked"), F.lit(False)).alias("blocked"), "drift_gate",
-                    F.coalesce(F.col("_term"), _EMPTY_STR).alias("terminate_ids"))
+                    F.coalesce(F.col("_term"), _empty_str()).alias("terminate_ids"))
