@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions import AS_OF, epoch, sorted_strings
+from fleetlens.functions import AS_OF, epoch
 from fleetlens.schemas import K
 from fleetlens.sources import (
     cluster_members,
@@ -26,7 +26,7 @@ from fleetlens.sources import (
     scan_volumes,
     tagged_groups,
 )
-from fleetlens.operators.fleet import instance_node_map, live_instances
+from fleetlens.operators.fleet import live_instances, map_instances_to_nodes
 
 # Protected-timestamp records older than this many seconds are stale (25 h).
 STALE_RECORD_SECONDS = 90000
@@ -39,179 +39,244 @@ def _empty():
     return F.array().cast("array<string>")
 
 
-def _verdicts(df: DataFrame, check_type: str) -> DataFrame:
-    return df.select(*K, F.lit(check_type).alias("check_type"), "check_result",
-                     F.coalesce(F.col("details"), _empty()).alias("details"))
+def _ids_text(ids):
+    return F.transform(ids, lambda i: i.cast("string"))
 
 
-def _catalog_state(clusters: DataFrame, catalog: DataFrame, as_of) -> DataFrame:
-    """Clusters with their latest collection (fields may be NULL) and ``readable``."""
-    latest = latest_catalog(catalog, as_of).withColumn("_collected", F.lit(True))
-    return (clusters.select(*K).join(latest, on=K, how="left")
-            .withColumn("readable", F.coalesce(F.col("_collected"), F.lit(False))
-                        & F.col("collection_error").isNull()))
+# --- per-cluster features -----------------------------------------------------------
+#
+# Each feature table has one row per cluster and comes from one aggregate over
+# one input. The checks below are expressions over these columns, so a report
+# of all checks joins each feature table once instead of re-reading inputs.
 
+def catalog_features(catalog: DataFrame, as_of=AS_OF) -> DataFrame:
+    """``K, readable, stale_ids, replicas_n, backup_n`` from the latest collection at ``as_of``."""
+    cutoff = F.lit(Decimal(epoch(as_of) - STALE_RECORD_SECONDS) * Decimal(1000000000)).cast("decimal(38,10)")
+    pattern = r"num_replicas\s*=\s*([0-9]+)"
+    readable = F.col("collection_error").isNull()
+    stale = F.array_sort(F.transform(F.filter(F.coalesce("protected_timestamps", F.array()),
+                                              lambda r: r["ts"] < cutoff), lambda r: r["record_id"]))
+    replicas = F.when(F.col("zone_config").rlike(pattern),
+                      F.regexp_extract("zone_config", pattern, 1).try_cast("bigint"))
+    backups = F.coalesce(F.size(F.filter(
+        "schedules", lambda s: (s["label"] == "backup_schedule") & (s["schedule_status"] == "ACTIVE"))), F.lit(0))
+    return latest_catalog(catalog, as_of).select(
+        *K, readable.alias("readable"), F.when(readable, stale).alias("stale_ids"),
+        F.when(readable, replicas).alias("replicas_n"), F.when(readable, backups).alias("backup_n"))
 
-def version_check(clusters: DataFrame, node_status: DataFrame, catalog: DataFrame, as_of=AS_OF) -> DataFrame:
-    """Fail on a node whose version differs from its build tag, else on mixed builds."""
-    nodes = scan_nodes(node_status, as_of).select(*K, "node_id", "server_version", "build_tag")
+
+def node_features(nodes: DataFrame) -> DataFrame:
+    """``K, n_nodes, n_tags, bad_ids, tag_nodes`` from the current node view."""
     tag_mm = F.substring_index(F.regexp_replace("build_tag", "^v", ""), ".", 2)
     per_tag = (nodes.withColumn("_bad", F.when(F.col("server_version") != tag_mm, F.col("node_id")))
                .groupBy(*K, "build_tag")
-               .agg(F.array_sort(F.collect_list("node_id")).alias("ids"),
-                    F.collect_list("_bad").alias("bad")))
-    per_cluster = (per_tag.groupBy(*K)
-                   .agg(F.count("*").alias("tags"),
-                        F.array_sort(F.flatten(F.collect_list("bad"))).alias("bad"),
-                        F.array_sort(F.collect_list(F.concat(
-                            F.col("build_tag"), F.lit(":"),
-                            F.array_join(F.transform("ids", lambda i: i.cast("string")), ",")))).alias("tag_nodes")))
-    state = _catalog_state(clusters, catalog, as_of).select(*K, "readable")
-    j = state.join(per_cluster, on=K, how="left")
-    bad_text = F.transform("bad", lambda i: i.cast("string"))
-    out = j.select(
-        *K,
-        F.when(~F.col("readable"), "error")
-         .when(F.size("bad") > 0, "fail")
-         .when(F.col("tags") > 1, "fail")
-         .otherwise("pass").alias("check_result"),
-        F.when(~F.col("readable"), _empty())
-         .when(F.size("bad") > 0, bad_text)
-         .when(F.col("tags") > 1, F.col("tag_nodes"))
-         .otherwise(_empty()).alias("details"))
-    return _verdicts(out, "version_mismatch_check")
+               .agg(F.array_sort(F.collect_list("node_id")).alias("ids"), F.collect_list("_bad").alias("bad")))
+    return (per_tag.groupBy(*K)
+            .agg(F.sum(F.size("ids")).alias("n_nodes"), F.count("*").alias("n_tags"),
+                 _ids_text(F.array_sort(F.flatten(F.collect_list("bad")))).alias("bad_ids"),
+                 F.array_sort(F.collect_list(F.concat(F.col("build_tag"), F.lit(":"),
+                                                      F.array_join(_ids_text(F.col("ids")), ","))))
+                 .alias("tag_nodes")))
+
+
+def instance_features(live: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``K, n_live, orphans, n_zone_a, n_zone_b, n_zone_c`` from live instances and node hosts."""
+    per = map_instances_to_nodes(live, nodes, keep=("availability_zone",))
+    return per.groupBy(*K).agg(
+        F.count("*").alias("n_live"),
+        F.array_sort(F.collect_list(F.when(F.col("node_id").isNull(), F.col("instance_id")))).alias("orphans"),
+        *[F.count_if(F.col("availability_zone") == F.concat(F.col("region"), F.lit(z))).alias(f"n_zone_{z}")
+          for z in "abc"])
+
+
+def group_features(tagged: DataFrame, members: DataFrame, lb_members: DataFrame) -> DataFrame:
+    """``K, has_lb, healthy, member_flags, oos_ids`` from the tagged groups."""
+    has_lb = tagged.groupBy(*K).agg(F.bool_or(F.col("balancer").isNotNull()).alias("has_lb"))
+    flags = F.array_distinct(F.concat(
+        F.collect_list(F.when(F.col("health_status") != "Healthy", F.concat(F.lit("unhealthy:"), "instance_id"))),
+        F.collect_list(F.when(F.col("lifecycle_state") == "Standby", F.concat(F.lit("standby:"), "instance_id")))))
+    member = members.groupBy(*K).agg(F.count_if(F.col("health_status") == "Healthy").alias("healthy"),
+                                     F.array_sort(flags).alias("member_flags"))
+    oos = lb_members.groupBy(*K).agg(F.array_sort(F.collect_set(
+        F.when(F.col("state") == "OutOfService", F.col("instance_id")))).alias("oos_ids"))
+    return has_lb.join(member, on=K, how="full").join(oos, on=K, how="full")
+
+
+def feed_features(verdicts: DataFrame) -> DataFrame:
+    """``K, feeds_failing, feeds_listed`` from changefeed verdicts."""
+    listed = F.when(F.col("verdict").isin("WARN", "FAIL", "ELSE"),
+                    F.concat(F.col("verdict"), F.lit(":"), F.col("job_id").cast("string")))
+    return verdicts.groupBy(*K).agg(F.bool_or(F.col("verdict") == "FAIL").alias("feeds_failing"),
+                                    F.array_sort(F.collect_list(listed)).alias("feeds_listed"))
+
+
+# --- verdicts ------------------------------------------------------------------------
+#
+# Each check is (check_type, applies, result, details) over the joined features.
+
+def _c(name):
+    return F.col(name)
+
+
+def _unreadable():
+    return ~F.coalesce(_c("readable"), F.lit(False))
+
+
+def _version():
+    bad = F.coalesce(F.size("bad_ids"), F.lit(0)) > 0
+    mixed = F.coalesce(_c("n_tags"), F.lit(0)) > 1
+    result = F.when(_unreadable(), "error").when(bad, "fail").when(mixed, "fail").otherwise("pass")
+    details = F.when(_unreadable(), _empty()).when(bad, _c("bad_ids")).when(mixed, _c("tag_nodes")).otherwise(_empty())
+    return "version_mismatch_check", F.lit(True), result, details
+
+
+def _protected_timestamps():
+    stale = F.coalesce(F.size("stale_ids"), F.lit(0)) > 0
+    result = F.when(_unreadable(), "error").when(stale, "fail").otherwise("pass")
+    return "ptr_health_check", F.lit(True), result, F.when(_unreadable(), _empty()).otherwise(_c("stale_ids"))
+
+
+def _balancer():
+    no_lb = ~F.coalesce(_c("has_lb"), F.lit(False))
+    no_healthy = F.coalesce(_c("healthy"), F.lit(0)) == 0
+    failing = F.coalesce(F.size("oos_ids"), F.lit(0)) > 0
+    result = F.when(no_lb, "skipped").when(no_healthy, "pass").when(failing, "fail").otherwise("pass")
+    details = F.when(no_lb | no_healthy, _empty()).otherwise(_c("oos_ids"))
+    return "etl_health_check", _c("deployment_env") != "staging", result, details
+
+
+def _zones():
+    n = [F.coalesce(_c(f"n_zone_{z}"), F.lit(0)) for z in "abc"]
+    result = F.when((n[0] == n[1]) & (n[1] == n[2]), "pass").otherwise("fail")
+    details = F.array_sort(F.array(*[F.concat(F.col("region"), F.lit(z + ":"), n[i].cast("string"))
+                                     for i, z in enumerate("abc")]))
+    return "az_health_check", F.lit(True), result, details
+
+
+def _zone_config(replicas: int = DEFAULT_REPLICAS):
+    result = F.when(_unreadable(), "error").when(_c("replicas_n") == replicas, "pass").otherwise("fail")
+    details = F.when(_c("replicas_n").isNotNull(), F.array(_c("replicas_n").cast("string")))
+    return "zone_config_health_check", F.lit(True), result, details
+
+
+def _backups(expected: int = BACKUP_SCHEDULES):
+    result = F.when(_unreadable(), "error").when(_c("backup_n") == expected, "pass").otherwise("fail")
+    details = F.when(_c("backup_n").isNotNull(), F.array(_c("backup_n").cast("string")))
+    return "backup_health_check", F.lit(True), result, details
+
+
+def _orphans():
+    same = F.coalesce(_c("n_live"), F.lit(0)) == F.coalesce(_c("n_nodes"), F.lit(0))
+    result = F.when(_unreadable(), "error").when(same, "pass").otherwise("fail")
+    return "orphan_health_check", F.lit(True), result, F.when(_unreadable(), _empty()).otherwise(_c("orphans"))
+
+
+def _feeds():
+    result = F.when(_unreadable(), "error").when(_c("feeds_failing"), "fail").otherwise("pass")
+    applies = _unreadable() | _c("feeds_failing").isNotNull()
+    return ("changefeed_health_check", applies, result,
+            F.when(_unreadable(), _empty()).otherwise(_c("feeds_listed")))
+
+
+def _members():
+    flagged = F.coalesce(F.size("member_flags"), F.lit(0)) > 0
+    return "asg_health_check", F.lit(True), F.when(flagged, "fail").otherwise("pass"), _c("member_flags")
+
+
+# The fleet report's checks, in report order.
+REPORT_CHECKS = (_version, _protected_timestamps, _balancer, _zones, _zone_config, _backups, _orphans, _feeds,
+                 _members)
+
+
+def _emit(features: DataFrame, spec) -> DataFrame:
+    check_type, applies, result, details = spec
+    return features.filter(applies).select(*K, F.lit(check_type).alias("check_type"), result.alias("check_result"),
+                                           F.coalesce(details, _empty()).alias("details"))
+
+
+def _with(clusters: DataFrame, *features: DataFrame) -> DataFrame:
+    out = clusters.select(*K)
+    for f in features:
+        out = out.join(f, on=K, how="left")
+    return out
+
+
+def verdict_rows(features: DataFrame, specs=REPORT_CHECKS) -> DataFrame:
+    """All checks of ``specs`` as rows ``K, position, check_type, check_result, details``."""
+    items = []
+    for position, make in enumerate(specs, start=1):
+        check_type, applies, result, details = make()
+        items.append(F.struct(F.lit(position).alias("position"), F.lit(check_type).alias("check_type"),
+                              result.alias("check_result"), F.coalesce(details, _empty()).alias("details"),
+                              F.coalesce(applies, F.lit(False)).alias("applies")))
+    return (features.select(*K, F.explode(F.array(*items)).alias("v"))
+            .filter(F.col("v.applies"))
+            .select(*K, "v.position", "v.check_type", "v.check_result", "v.details"))
+
+
+# --- the checks on their own ---------------------------------------------------------
+
+def version_check(clusters: DataFrame, node_status: DataFrame, catalog: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Fail on a node whose version differs from its build tag, else on mixed builds."""
+    nodes = scan_nodes(node_status, as_of)
+    return _emit(_with(clusters, catalog_features(catalog, as_of), node_features(nodes)), _version())
 
 
 def protected_timestamp_check(clusters: DataFrame, catalog: DataFrame, as_of=AS_OF) -> DataFrame:
     """Fail on protected-timestamp records more than 25 hours old."""
-    cutoff_nanos = Decimal(epoch(as_of) - STALE_RECORD_SECONDS) * Decimal(1000000000)
-    state = _catalog_state(clusters, catalog, as_of)
-    stale = (state.filter("readable")
-             .select(*K, F.explode("protected_timestamps").alias("r"))
-             .filter(F.col("r.ts") < F.lit(cutoff_nanos).cast("decimal(38,10)"))
-             .groupBy(*K).agg(F.array_sort(F.collect_list("r.record_id")).alias("stale")))
-    out = (state.select(*K, "readable").join(stale, on=K, how="left")
-           .select(*K,
-                   F.when(~F.col("readable"), "error")
-                    .when(F.size("stale") > 0, "fail").otherwise("pass").alias("check_result"),
-                   F.when(F.col("readable"), F.col("stale")).alias("details")))
-    return _verdicts(out, "ptr_health_check")
+    return _emit(_with(clusters, catalog_features(catalog, as_of)), _protected_timestamps())
 
 
 def lb_health_check(clusters: DataFrame, groups: DataFrame) -> DataFrame:
     """Production balancers: skipped without one, failed on an out-of-service member."""
-    prod = clusters.select(*K).filter(F.col("deployment_env") != "staging")
-    has_lb = (tagged_groups(groups).groupBy(*K)
-              .agg(F.bool_or(F.col("balancer").isNotNull()).alias("has_lb")))
-    healthy = (scan_group_members(groups).groupBy(*K)
-               .agg(F.count_if(F.col("health_status") == "Healthy").alias("healthy")))
-    oos = (scan_lb_members(groups).groupBy(*K)
-           .agg(F.array_sort(F.collect_set(F.when(F.col("state") == "OutOfService", F.col("instance_id"))))
-                .alias("oos")))
-    j = prod.join(has_lb, on=K, how="left").join(healthy, on=K, how="left").join(oos, on=K, how="left")
-    no_lb = ~F.coalesce(F.col("has_lb"), F.lit(False))
-    no_healthy = F.coalesce(F.col("healthy"), F.lit(0)) == 0
-    failing = F.coalesce(F.size("oos"), F.lit(0)) > 0
-    out = j.select(*K,
-                   F.when(no_lb, "skipped").when(no_healthy, "pass").when(failing, "fail")
-                    .otherwise("pass").alias("check_result"),
-                   F.when(no_lb | no_healthy, _empty()).otherwise(F.col("oos")).alias("details"))
-    return _verdicts(out, "etl_health_check")
+    tagged = tagged_groups(groups)
+    feats = group_features(tagged, scan_group_members(groups), scan_lb_members(groups, tagged=tagged))
+    return _emit(_with(clusters, feats), _balancer())
 
 
 def az_balance_check(clusters: DataFrame, instances: DataFrame) -> DataFrame:
     """Live instances are spread equally over the region's three zones."""
     live = live_instances(instances)
-    zone = [F.concat(F.col("region"), F.lit(s)) for s in ("a", "b", "c")]
     counts = live.groupBy(*K).agg(*[
-        F.count_if(F.col("availability_zone") == z).alias(f"n{i}") for i, z in enumerate(zone)])
-    j = clusters.select(*K).join(counts, on=K, how="left")
-    n = [F.coalesce(F.col(f"n{i}"), F.lit(0)) for i in range(3)]
-    out = j.select(*K,
-                   F.when((n[0] == n[1]) & (n[1] == n[2]), "pass").otherwise("fail").alias("check_result"),
-                   F.array_sort(F.array(*[F.concat(zone[i], F.lit(":"), n[i].cast("string"))
-                                          for i in range(3)])).alias("details"))
-    return _verdicts(out, "az_health_check")
+        F.count_if(F.col("availability_zone") == F.concat(F.col("region"), F.lit(z))).alias(f"n_zone_{z}")
+        for z in "abc"])
+    return _emit(_with(clusters, counts), _zones())
 
 
 def zone_config_check(clusters: DataFrame, catalog: DataFrame, as_of=AS_OF,
                       replicas: int = DEFAULT_REPLICAS) -> DataFrame:
     """The default range keeps exactly ``replicas`` replicas (parsed, so 50 is not 5)."""
-    state = _catalog_state(clusters, catalog, as_of)
-    pattern = r"num_replicas\s*=\s*([0-9]+)"
-    number = F.when(F.col("zone_config").rlike(pattern),
-                    F.regexp_extract("zone_config", pattern, 1).try_cast("bigint"))
-    out = (state.withColumn("n", number)
-           .select(*K,
-                   F.when(~F.col("readable"), "error")
-                    .when(F.col("n") == replicas, "pass").otherwise("fail").alias("check_result"),
-                   F.when(F.col("readable") & F.col("n").isNotNull(),
-                          F.array(F.col("n").cast("string"))).alias("details")))
-    return _verdicts(out, "zone_config_health_check")
+    return _emit(_with(clusters, catalog_features(catalog, as_of)), _zone_config(replicas))
 
 
 def backup_schedule_check(clusters: DataFrame, catalog: DataFrame, as_of=AS_OF,
                           expected: int = BACKUP_SCHEDULES) -> DataFrame:
     """Exactly ``expected`` schedules labelled ``backup_schedule`` are ``ACTIVE``."""
-    state = _catalog_state(clusters, catalog, as_of)
-    active = F.coalesce(F.size(F.filter(
-        "schedules", lambda s: (s["label"] == "backup_schedule") & (s["schedule_status"] == "ACTIVE"))), F.lit(0))
-    out = (state.withColumn("n", active)
-           .select(*K,
-                   F.when(~F.col("readable"), "error")
-                    .when(F.col("n") == expected, "pass").otherwise("fail").alias("check_result"),
-                   F.when(F.col("readable"), F.array(F.col("n").cast("string"))).alias("details")))
-    return _verdicts(out, "backup_health_check")
+    return _emit(_with(clusters, catalog_features(catalog, as_of)), _backups(expected))
 
 
 def orphan_check(clusters: DataFrame, instances: DataFrame, node_status: DataFrame, catalog: DataFrame,
                  as_of=AS_OF) -> DataFrame:
     """Fail when the live instance count differs from the node count; list orphans."""
-    mapped = instance_node_map(instances, node_status, as_of)
-    inst = (mapped.groupBy(*K)
-            .agg(F.count("*").alias("n_live"),
-                 F.array_sort(F.collect_list(F.when(F.col("node_id").isNull(), F.col("instance_id"))))
-                 .alias("orphans")))
-    nodes = scan_nodes(node_status, as_of).groupBy(*K).agg(F.count("*").alias("n_nodes"))
-    state = _catalog_state(clusters, catalog, as_of).select(*K, "readable")
-    j = state.join(inst, on=K, how="left").join(nodes, on=K, how="left")
-    same = F.coalesce(F.col("n_live"), F.lit(0)) == F.coalesce(F.col("n_nodes"), F.lit(0))
-    out = j.select(*K,
-                   F.when(~F.col("readable"), "error").when(same, "pass").otherwise("fail").alias("check_result"),
-                   F.when(F.col("readable"), F.col("orphans")).alias("details"))
-    return _verdicts(out, "orphan_health_check")
+    nodes = scan_nodes(node_status, as_of)
+    feats = [catalog_features(catalog, as_of), node_features(nodes),
+             instance_features(live_instances(instances), nodes)]
+    return _emit(_with(clusters, *feats), _orphans())
 
 
 def changefeed_check(clusters: DataFrame, verdicts: DataFrame, catalog: DataFrame, as_of=AS_OF) -> DataFrame:
     """Fail on any FAIL verdict; readable clusters without feeds get no row."""
-    listed = F.when(F.col("verdict").isin("WARN", "FAIL", "ELSE"),
-                    F.concat(F.col("verdict"), F.lit(":"), F.col("job_id").cast("string")))
-    per = (verdicts.groupBy(*K)
-           .agg(F.bool_or(F.col("verdict") == "FAIL").alias("failing"),
-                F.array_sort(F.collect_list(listed)).alias("listed")))
-    state = _catalog_state(clusters, catalog, as_of).select(*K, "readable")
-    j = state.join(per, on=K, how="left").filter(~F.col("readable") | F.col("failing").isNotNull())
-    out = j.select(*K,
-                   F.when(~F.col("readable"), "error").when(F.col("failing"), "fail")
-                    .otherwise("pass").alias("check_result"),
-                   F.when(F.col("readable"), F.col("listed")).alias("details"))
-    return _verdicts(out, "changefeed_health_check")
+    return _emit(_with(clusters, catalog_features(catalog, as_of), feed_features(verdicts)), _feeds())
 
 
 def member_health_check(clusters: DataFrame, groups: DataFrame) -> DataFrame:
     """Fail on any unhealthy or standby member of the cluster's groups."""
     members = scan_group_members(groups)
-    per = (members.groupBy(*K)
-           .agg(F.array_distinct(F.concat(
-               F.collect_list(F.when(F.col("health_status") != "Healthy",
-                                     F.concat(F.lit("unhealthy:"), F.col("instance_id")))),
-               F.collect_list(F.when(F.col("lifecycle_state") == "Standby",
-                                     F.concat(F.lit("standby:"), F.col("instance_id")))))).alias("bad")))
-    j = clusters.select(*K).join(per, on=K, how="left")
-    out = j.select(*K,
-                   F.when(F.coalesce(F.size("bad"), F.lit(0)) > 0, "fail").otherwise("pass").alias("check_result"),
-                   sorted_strings(F.col("bad")).alias("details"))
-    return _verdicts(out, "asg_health_check")
+    flags = F.array_distinct(F.concat(
+        F.collect_list(F.when(F.col("health_status") != "Healthy", F.concat(F.lit("unhealthy:"), "instance_id"))),
+        F.collect_list(F.when(F.col("lifecycle_state") == "Standby", F.concat(F.lit("standby:"), "instance_id")))))
+    feats = members.groupBy(*K).agg(F.array_sort(flags).alias("member_flags"))
+    return _emit(_with(clusters, feats), _members())
 
 
 def volume_mismatch_check(clusters: DataFrame, groups: DataFrame, instances: DataFrame) -> DataFrame:

@@ -46,13 +46,20 @@ def live_instances(instances: DataFrame) -> DataFrame:
     return scan_instances(instances).filter(~F.col("state").isin(list(GONE_STATES)))
 
 
+def map_instances_to_nodes(live: DataFrame, nodes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each live instance with the lowest node id whose host is its private address.
+
+    ``keep`` names further instance columns to carry through.
+    """
+    hosts = nodes.select(*K, F.col("host").alias("private_ip"), "node_id")
+    return (live.select(*K, "instance_id", "private_ip", *keep).join(hosts, on=K + ["private_ip"], how="left")
+            .groupBy(*K, "instance_id", "private_ip", *keep)
+            .agg(F.min("node_id").alias("node_id")))
+
+
 def instance_node_map(instances: DataFrame, node_status: DataFrame, as_of=AS_OF) -> DataFrame:
     """Each live instance with the lowest node id running on its address."""
-    live = live_instances(instances).select(*K, "instance_id", "private_ip")
-    nodes = scan_nodes(node_status, as_of).select(*K, F.col("host").alias("private_ip"), "node_id")
-    return (live.join(nodes, on=K + ["private_ip"], how="left")
-            .groupBy(*K, "instance_id", "private_ip")
-            .agg(F.min("node_id").alias("node_id")))
+    return map_instances_to_nodes(live_instances(instances), scan_nodes(node_status, as_of))
 
 
 def node_instances(nodes: DataFrame, live: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from fleetlens.functions import AS_OF, lit_ts
 from fleetlens.schemas import K
 from fleetlens.sinks.store import append_new_keys, publish_version, write_csv
-from fleetlens.sources import FleetTables, fleet_clusters
+from fleetlens.sources import FleetTables, fleet_clusters, scan_group_members, scan_lb_members, scan_nodes, tagged_groups
+from fleetlens.operators.fleet import live_instances
 from fleetlens.operators import checks
 from fleetlens.operators.access import default_account
 from fleetlens.operators.changefeeds import changefeed_metrics, changefeed_verdicts
@@ -32,26 +33,35 @@ REPORT_COLUMNS = K + ["position", "check_type", "check_result", "details"]
 
 
 def fleet_health_report(t: FleetTables, as_of=AS_OF, include_volumes: bool = False) -> DataFrame:
-    """Nine health checks for every cluster, as one table of verdicts."""
+    """Nine health checks for every cluster, as one table of verdicts.
+
+    Each input is reduced once to a per-cluster feature table (catalog,
+    nodes, instances, groups, changefeeds); the features are joined onto
+    the cluster list and each cluster row explodes into its verdicts.
+    """
     clusters = fleet_clusters(t.scaling_groups).select(*K)
+    # The current node view (one row per node) feeds two features that need
+    # different columns. Writing it once to the shared checkpoint folder means
+    # the status history is read once; the view is small next to that history.
+    nodes = scan_nodes(t.node_status, as_of).checkpoint(eager=True)
+    tagged = tagged_groups(t.scaling_groups)
     verdicts = changefeed_verdicts(changefeed_metrics(t.job_status, as_of))
-    parts = [
-        checks.version_check(clusters, t.node_status, t.catalog_snapshots, as_of),
-        checks.protected_timestamp_check(clusters, t.catalog_snapshots, as_of),
-        checks.lb_health_check(clusters, t.scaling_groups),
-        checks.az_balance_check(clusters, t.instances),
-        checks.zone_config_check(clusters, t.catalog_snapshots, as_of),
-        checks.backup_schedule_check(clusters, t.catalog_snapshots, as_of),
-        checks.orphan_check(clusters, t.instances, t.node_status, t.catalog_snapshots, as_of),
-        checks.changefeed_check(clusters, verdicts, t.catalog_snapshots, as_of),
-        checks.member_health_check(clusters, t.scaling_groups),
+    features = [
+        checks.catalog_features(t.catalog_snapshots, as_of),
+        checks.node_features(nodes),
+        checks.instance_features(live_instances(t.instances), nodes),
+        checks.group_features(tagged, scan_group_members(t.scaling_groups),
+                              scan_lb_members(t.scaling_groups, tagged=tagged)),
+        checks.feed_features(verdicts),
     ]
+    joined = clusters
+    for f in features:
+        joined = joined.join(f, on=K, how="left")
+    report = checks.verdict_rows(joined)
     if include_volumes:
-        parts.append(checks.volume_mismatch_check(clusters, t.scaling_groups, t.instances))
-    report = None
-    for position, part in enumerate(parts, start=1):
-        part = part.withColumn("position", F.lit(position))
-        report = part if report is None else report.unionByName(part)
+        volumes = checks.volume_mismatch_check(clusters, t.scaling_groups, t.instances) \
+            .withColumn("position", F.lit(len(checks.REPORT_CHECKS) + 1))
+        report = report.unionByName(volumes)
     return report.select(*REPORT_COLUMNS)
 
 

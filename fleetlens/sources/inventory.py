@@ -61,9 +61,9 @@ def cluster_members(groups: DataFrame) -> DataFrame:
             .select(*K, "instance_id", "s.*"))
 
 
-def scan_lb_members(groups: DataFrame) -> DataFrame:
+def scan_lb_members(groups: DataFrame, tagged: DataFrame | None = None) -> DataFrame:
     """Balancer members per tagged group; an empty balancer gives one NULL row."""
-    exploded = (tagged_groups(groups)
+    exploded = ((tagged if tagged is not None else tagged_groups(groups))
                 .filter(F.col("balancer").isNotNull())
                 .select(*K, "group_name", F.col("balancer.name").alias("lb_name"),
                         F.explode_outer("balancer.members").alias("m"))
