@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import AS_OF
 from fleetlens.schemas import K
 from fleetlens.sinks.store import upsert_version
-from fleetlens.sources import FleetTables, cluster_members
+from fleetlens.sources import FleetTables, cluster_members, scoped_tables
 from fleetlens.operators import changefeeds as cf
 from fleetlens.operators import repave as rp
 from fleetlens.operators.alerts import DEFAULT_KINDS, mute_rule_plan
@@ -57,8 +57,14 @@ def changefeed_snapshot(maintenance_runs: DataFrame, job_status: DataFrame) -> D
                     *[F.col(f"r.{c}").alias(c) for c in cols if c not in K]))
 
 
+def under_repave(t: FleetTables) -> FleetTables:
+    """The tables with node and job status cut to the clusters under repave."""
+    return scoped_tables(t, repaves_in_progress(t.maintenance_runs))
+
+
 def repave_precheck(t: FleetTables, out_dir: str | None = None, as_of=AS_OF) -> DataFrame:
     """Gate every cluster under repave; save feeds for ready ones; persist the old set; plan mutes."""
+    t = under_repave(t)
     runs = repaves_in_progress(t.maintenance_runs).select(*K, "run_id")
     gate = rp.preflight_gate(runs.select(*K), t.job_status, t.scaling_groups, t.node_status, as_of)
     blockers = F.array_sort(F.filter(F.array(*[F.when(F.col(f), F.lit(f)) for f in rp.PREFLIGHT_FLAGS]),
@@ -85,11 +91,12 @@ def repave_precheck(t: FleetTables, out_dir: str | None = None, as_of=AS_OF) ->
 
 def repave_capacity_change(t: FleetTables, as_of=AS_OF) -> DataFrame:
     """Grow-or-shrink plan with removals, readiness, hydration and zone balance."""
-    plan = rp.capacity_plan(t.maintenance_runs, t.scaling_groups, t.node_status, as_of)
+    t = under_repave(t)
+    plan = rp.capacity_plan(t.maintenance_runs, t.scaling_groups, t.node_status, as_of).checkpoint(eager=True)
     removals = (rp.scale_in_selection(plan, t.scaling_groups, t.instances).groupBy(*K)
                 .agg(F.array_sort(F.collect_list("instance_id")).alias("_ids")))
     ready = rp.scale_out_readiness(t.maintenance_runs, t.scaling_groups).select(*K, "ready")
-    generations = replacement_nodes(t.maintenance_runs, t.instances, t.node_status, as_of)
+    generations = replacement_nodes(t.maintenance_runs, t.instances, t.node_status, as_of).checkpoint(eager=True)
     hydration = rp.hydration_progress(generations, t.node_status, as_of).select(*K, F.col("outcome").alias("hydration"))
     balanced = (rp.group_az_distribution(t.scaling_groups).groupBy(*K)
                 .agg(F.bool_and("balanced").alias("balanced")))
@@ -101,24 +108,27 @@ def repave_capacity_change(t: FleetTables, as_of=AS_OF) -> DataFrame:
                     "ready", "hydration", F.coalesce(F.col("balanced"), F.lit(False)).alias("balanced"))
 
 
-def coordinator_moves(t: FleetTables, as_of=AS_OF) -> DataFrame:
-    generations = replacement_nodes(t.maintenance_runs, t.instances, t.node_status, as_of)
+def coordinator_moves(t: FleetTables, as_of=AS_OF, generations: DataFrame | None = None) -> DataFrame:
+    """Coordinator targets for the movable changefeeds of clusters under repave."""
+    if generations is None:
+        generations = replacement_nodes(t.maintenance_runs, t.instances, t.node_status, as_of)
     moves = cf.changefeed_action_plan(t.maintenance_runs, t.job_status, "move", as_of)
     return cf.coordinator_plan(moves, generations)
 
 
 def repave_cutover(t: FleetTables, as_of=AS_OF) -> DataFrame:
     """Standby batches, balancer refresh, cron copies and coordinator moves, as one plan."""
+    t = under_repave(t)
     cols = K + ["kind", "subject", "items"]
     standby = rp.member_batches(t.maintenance_runs, t.scaling_groups, "standby").select(
         *K, F.lit("standby").alias("kind"), F.col("batch").cast("string").alias("subject"),
         F.col("instance_ids").alias("items"))
     balancer = rp.lb_refresh_plan(t.maintenance_runs, t.scaling_groups).select(
         *K, F.lit("balancer").alias("kind"), F.col("action").alias("subject"), F.array("instance_id").alias("items"))
-    generations = replacement_nodes(t.maintenance_runs, t.instances, t.node_status, as_of)
+    generations = replacement_nodes(t.maintenance_runs, t.instances, t.node_status, as_of).checkpoint(eager=True)
     cron = rp.cron_merge_plan(generations, t.text_captures).select(
         *K, F.lit("cron").alias("kind"), F.col("kind").alias("subject"), F.array("item").alias("items"))
-    coord = coordinator_moves(t, as_of).select(
+    coord = coordinator_moves(t, as_of, generations).select(
         *K, F.lit("coordinator").alias("kind"), F.col("job_id").cast("string").alias("subject"),
         F.when(F.col("target_node").isNull(), _empty_str())
          .otherwise(F.array(F.col("target_node").cast("string"))).alias("items"))
@@ -128,8 +138,9 @@ def repave_cutover(t: FleetTables, as_of=AS_OF) -> DataFrame:
 
 def repave_retire(t: FleetTables, as_of=AS_OF) -> DataFrame:
     """Drain outcome, decommission batches, drift gate and instances to terminate."""
+    t = under_repave(t)
     runs = repaves_in_progress(t.maintenance_runs)
-    generations = replacement_nodes(t.maintenance_runs, t.instances, t.node_status, as_of)
+    generations = replacement_nodes(t.maintenance_runs, t.instances, t.node_status, as_of).checkpoint(eager=True)
     drain = rp.connection_drain(generations, t.node_status, as_of).select(*K, F.col("outcome").alias("drain_outcome"))
     batches = (rp.decommission_batches(generations, t.node_status, as_of).groupBy(*K)
                .agg(F.count("*").alias("batch_count"), F.bool_or("blocked").alias("blocked")))

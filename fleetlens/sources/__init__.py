@@ -22,7 +22,7 @@ from fleetlens.sources.status import (
     scan_settings,
     scan_store_metrics,
 )
-from fleetlens.sources.tables import FleetTables, read_table
+from fleetlens.sources.tables import FleetTables, read_table, scoped_tables
 
 __all__ = [
     "FleetTables",
@@ -44,6 +44,7 @@ __all__ = [
     "scan_settings",
     "scan_store_metrics",
     "scan_volumes",
+    "scoped_tables",
     "tagged_groups",
     "user_request_rejects",
     "user_requests",

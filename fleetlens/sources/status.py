@@ -152,8 +152,13 @@ def clean_metric_samples(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``received_at`` wins, then the greater value. Late rows are kept.
     """
     quarantine = samples.filter(F.col("value").isNull())
+    # One shuffle on the sample key, then two hash aggregates with fixed-width
+    # buffers: the greatest value per arrival time, then the value of the
+    # latest arrival (arrival times are unique per key after the first step).
+    # Repeats are rare, so a map-side combine before the shuffle would not pay.
     clean = (samples.filter(F.col("value").isNotNull())
+             .repartition(*SERIES, "ts")
+             .groupBy(*SERIES, "ts", "received_at").agg(F.max("value").alias("value"))
              .groupBy(*SERIES, "ts")
-             .agg(F.max(F.struct("received_at", "value")).alias("m"))
-             .select(*SERIES, "ts", F.col("m.value").alias("value"), F.col("m.received_at").alias("received_at")))
+             .agg(F.max_by("value", "received_at").alias("value"), F.max("received_at").alias("received_at")))
     return clean, quarantine

@@ -75,3 +75,32 @@ class FleetTables:
     @cached_property
     def mute_rules(self) -> DataFrame:
         return self.table("mute_rules")
+
+
+def scoped_tables(t: FleetTables, keys: DataFrame,
+                  names=("node_status", "job_status", "scaling_groups", "instances")) -> FleetTables:
+    """``t`` with the listed tables cut to the clusters in ``keys`` (``K``).
+
+    Status tables are cut with a left-semi join on ``K``; inventory exports,
+    which name their cluster in the ``db_cluster`` tag, are cut on the tag
+    value and region. Each cut table is then checkpointed eagerly to the
+    shared checkpoint folder, so a plan that reads it many times reads the
+    full input only once.
+    """
+    from pyspark.sql import functions as F
+
+    from fleetlens.functions import tag_value
+    from fleetlens.schemas import K
+
+    wanted = keys.select(*K).distinct()
+    tags = wanted.select(F.concat("cluster_name", F.lit("_"), "deployment_env").alias("_tag"), "region")
+    scoped = FleetTables(t.spark, t.data_dir)
+    for name in names:
+        df = getattr(t, name)
+        if "cluster_name" in df.columns:
+            cut = df.join(wanted, on=K, how="left_semi")
+        else:
+            cut = df.withColumn("_tag", tag_value("tags")).join(tags, on=["_tag", "region"], how="left_semi") \
+                .drop("_tag")
+        scoped.__dict__[name] = cut.checkpoint(eager=True)
+    return scoped
