@@ -889,6 +889,201 @@ SELECT d.cluster_name, d.deployment_env, d.region, d.account, 'hc-20261201-0030'
 FROM due d JOIN orders o ON o.position >= d.first_due"""
 
 
+_REPORT_PARTS = ("VERSION_CHECK_SQL", "PROTECTED_TIMESTAMP_CHECK_SQL", "LB_HEALTH_CHECK_SQL", "AZ_BALANCE_CHECK_SQL",
+                 "ZONE_CONFIG_CHECK_SQL", "BACKUP_SCHEDULE_CHECK_SQL", "ORPHAN_CHECK_SQL", "CHANGEFEED_CHECK_SQL",
+                 "MEMBER_HEALTH_CHECK_SQL")
+
+FLEET_HEALTH_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT {KEY}, CAST({i} AS INTEGER) AS position, check_type, check_result, details FROM ({globals()[n]})"
+    for i, n in enumerate(_REPORT_PARTS, start=1))
+
+HEALTH_CHECK_WORKFLOW_SQL = f"""
+SELECT {KEY}, 'fleet-' || deployment_env AS account, 'hc-20261201-0300' AS workflow_id, check_type,
+       {AS_OF} AS exec_time, check_result, CAST(to_json({{'details': details}}) AS VARCHAR) AS check_output
+FROM ({FLEET_HEALTH_REPORT_SQL})"""
+
+DISCOVER_NODES_SQL = _with(SCAN_NODES, GOOD_CATALOG) + f"""
+, aged AS (
+  SELECT *, greatest(0, CAST(round_even((CAST({AS_OF_EPOCH} AS BIGINT) * 1000000 - epoch_us(updated_at) - 3000000) / 1e6 / 10, 0)
+                             AS BIGINT)) AS age
+  FROM scan_nodes
+), fresh AS (
+  SELECT * FROM aged QUALIFY age = min(age) OVER (PARTITION BY {KEY})
+), ex AS (
+  SELECT {KEY}, e FROM (SELECT {KEY}, unnest(exclusions) AS e FROM good_catalog) WHERE e.is_valid
+), by_node AS (SELECT DISTINCT {KEY}, unnest(e.nodes) AS node_id FROM ex),
+by_zone AS (SELECT DISTINCT {KEY}, unnest(e.azs) AS availability_zone FROM ex)
+SELECT f.cluster_name, f.deployment_env, f.region, f.node_id, f.age, f.host AS ip_address,
+       CAST(f.port AS VARCHAR) AS port, f.availability_zone,
+       (EXISTS (SELECT 1 FROM by_node b WHERE b.cluster_name = f.cluster_name AND b.deployment_env = f.deployment_env
+                AND b.region = f.region AND b.node_id = f.node_id)
+        OR EXISTS (SELECT 1 FROM by_zone z WHERE z.cluster_name = f.cluster_name
+                   AND z.deployment_env = f.deployment_env AND z.region = f.region
+                   AND z.availability_zone = f.availability_zone)) AS excluded
+FROM fresh f"""
+
+_OUTCOME = """
+SELECT {key},
+       CASE WHEN min(minute) FILTER (WHERE len(pending) = 0 AND {done}) IS NOT NULL THEN '{name}' ELSE 'timeout' END
+         AS outcome,
+       coalesce(min(minute) FILTER (WHERE len(pending) = 0 AND {done}), max(minute)) AS poll_minute,
+       CASE WHEN min(minute) FILTER (WHERE len(pending) = 0 AND {done}) IS NOT NULL THEN []::BIGINT[]
+            ELSE list_sort(arg_max(pending, minute)) END AS pending
+FROM {table} GROUP BY {key}"""
+
+CONNECTION_DRAIN_SQL = _with(TAGGED_INSTANCES, LIVE_INSTANCES, SCAN_NODES, REPAVES, GENERATIONS) + f"""
+, olds AS (SELECT {KEY}, node_id FROM generations WHERE generation = 'old'),
+sets AS (SELECT {KEY}, list_sort(array_agg(node_id)) AS ids FROM olds GROUP BY {KEY}),
+rows AS (
+  SELECT DISTINCT ns.cluster_name, ns.deployment_env, ns.region, ns.node_id, ns.observed_at, ns.sql_conns,
+         date_trunc('minute', ns.observed_at) AS minute
+  FROM node_status ns JOIN sets USING ({KEY}) WHERE ns.observed_at <= {AS_OF}
+), win AS (
+  SELECT * FROM rows QUALIFY minute < min(minute) OVER (PARTITION BY {KEY}) + INTERVAL 60 MINUTE
+), minutes AS (SELECT DISTINCT {KEY}, minute FROM win),
+ok AS (
+  SELECT w.cluster_name, w.deployment_env, w.region, w.minute, array_agg(DISTINCT w.node_id) AS ok_ids
+  FROM win w JOIN olds o USING ({KEY}, node_id)
+  WHERE w.sql_conns IS NOT NULL AND w.sql_conns <= 1
+  GROUP BY w.cluster_name, w.deployment_env, w.region, w.minute
+), per_minute AS (
+  SELECT m.cluster_name, m.deployment_env, m.region, m.minute,
+         list_filter(s.ids, lambda x: NOT list_contains(coalesce(ok.ok_ids, []::BIGINT[]), x)) AS pending
+  FROM minutes m JOIN sets s USING ({KEY}) LEFT JOIN ok USING ({KEY}, minute)
+)""" + _OUTCOME.format(key=KEY, done="true", name="drained", table="per_minute")
+
+HYDRATION_PROGRESS_SQL = _with(TAGGED_INSTANCES, LIVE_INSTANCES, SCAN_NODES, REPAVES, GENERATIONS) + f"""
+, news AS (SELECT {KEY}, node_id FROM generations WHERE generation = 'new'),
+sets AS (SELECT {KEY}, list_sort(array_agg(node_id)) AS ids FROM news GROUP BY {KEY}),
+polls AS (
+  SELECT DISTINCT ON (ns.cluster_name, ns.deployment_env, ns.region, ns.node_id, ns.observed_at)
+         ns.cluster_name, ns.deployment_env, ns.region, ns.node_id, ns.observed_at,
+         coalesce(list_sum(list_transform(ns.stores, lambda s: coalesce(
+           map_extract_value(s.metrics, 'range.snapshots.applied-initial'), 0.0))), 0.0) AS counter
+  FROM node_status ns JOIN news USING ({KEY}, node_id) WHERE ns.observed_at <= {AS_OF}
+), quiet AS (
+  SELECT *, (counter - coalesce(lag(counter) OVER (PARTITION BY {KEY}, node_id ORDER BY observed_at), 0.0)) / 60
+            < 0.75 AS is_quiet,
+         date_trunc('minute', observed_at) AS minute
+  FROM polls
+), win AS (
+  SELECT * FROM quiet QUALIFY minute < min(minute) OVER (PARTITION BY {KEY}) + INTERVAL 60 MINUTE
+), minutes AS (SELECT DISTINCT {KEY}, minute FROM win),
+q AS (
+  SELECT {KEY}, minute, array_agg(DISTINCT node_id) AS quiet_ids FROM win WHERE is_quiet
+  GROUP BY {KEY}, minute
+), pm AS (
+  SELECT m.cluster_name, m.deployment_env, m.region, m.minute,
+         list_filter(s.ids, lambda x: NOT list_contains(coalesce(q.quiet_ids, []::BIGINT[]), x)) AS pending
+  FROM minutes m JOIN sets s USING ({KEY}) LEFT JOIN q USING ({KEY}, minute)
+), per_minute AS (
+  SELECT *, coalesce(lag(len(pending) = 0) OVER (PARTITION BY {KEY} ORDER BY minute), false) AS prev_quiet
+  FROM pm
+)""" + _OUTCOME.format(key=KEY, done="prev_quiet", name="done", table="per_minute")
+
+SCALE_IN_SELECTION_SQL = CAPACITY_PLAN_SQL.replace("WITH ", "WITH " + TAGGED_INSTANCES + ",\n", 1).replace("\nSELECT {KEY}".replace("{KEY}", KEY), ", plan AS (\nSELECT " + KEY, 1) + f""")
+, cand AS (
+  SELECT m.cluster_name, m.deployment_env, m.region, m.instance_id, m.availability_zone, p.delta AS n,
+         i.launch_time,
+         CASE m.availability_zone WHEN m.region || 'a' THEN 0 WHEN m.region || 'b' THEN 1
+                                  WHEN m.region || 'c' THEN 2 END AS zone_index
+  FROM (SELECT {KEY}, instance_id, s.availability_zone AS availability_zone
+        FROM (SELECT {KEY}, instance_id, min({{'availability_zone': availability_zone, 'health_status': health_status,
+                                             'lifecycle_state': lifecycle_state}}) AS s
+              FROM group_members GROUP BY {KEY}, instance_id)) m
+  JOIN plan p USING ({KEY})
+  LEFT JOIN tagged_instances i USING ({KEY}, instance_id)
+  WHERE p.action = 'scale_in' AND p.delta > 0
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY {KEY}, availability_zone
+                               ORDER BY launch_time ASC NULLS LAST, instance_id) AS zone_rank
+  FROM cand WHERE zone_index IS NOT NULL
+)
+SELECT {KEY}, instance_id, availability_zone, CAST(zone_rank AS INTEGER) AS zone_rank
+FROM ranked WHERE zone_rank <= n // 3 + CASE WHEN zone_index < n % 3 THEN 1 ELSE 0 END"""
+
+COORDINATOR_PLAN_SQL = _with(JOB_SNAPSHOT, RECENT_JOBS, REPAVES, TAGGED_INSTANCES, LIVE_INSTANCES, SCAN_NODES,
+                             GENERATIONS) + f"""
+, moves AS (
+  SELECT j.cluster_name, j.deployment_env, j.region, j.job_id, j.coordinator_id,
+         row_number() OVER (PARTITION BY j.cluster_name, j.deployment_env, j.region ORDER BY j.job_id) AS r
+  FROM recent_jobs j JOIN running_repaves rr USING ({KEY})
+  WHERE j.job_type = 'CHANGEFEED' AND len(rr.old_instance_ids) > 0 AND j.status NOT IN ('failed', 'canceled')
+), new AS (
+  SELECT {KEY}, node_id, row_number() OVER (PARTITION BY {KEY} ORDER BY node_id) - 1 AS slot,
+         count(*) OVER (PARTITION BY {KEY}) AS n
+  FROM generations WHERE generation = 'new'
+), n_new AS (SELECT DISTINCT {KEY}, n FROM new)
+SELECT m.cluster_name, m.deployment_env, m.region, m.job_id, m.coordinator_id, t.node_id AS target_node,
+       EXISTS (SELECT 1 FROM generations g WHERE g.cluster_name = m.cluster_name
+               AND g.deployment_env = m.deployment_env AND g.region = m.region AND g.generation = 'old'
+               AND g.node_id = m.coordinator_id) AS on_old_node
+FROM moves m LEFT JOIN n_new c USING ({KEY})
+LEFT JOIN new t ON t.cluster_name = m.cluster_name AND t.deployment_env = m.deployment_env
+ AND t.region = m.region AND t.slot = (m.r - 1) % c.n"""
+
+CHANGEFEED_DRIFT_SQL = _with(JOB_SNAPSHOT) + f"""
+, starts AS (
+  SELECT run_id AS workflow_id, {KEY}, created_at AS t FROM maintenance_runs WHERE operation_type = 'repave'
+  QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY created_at, {KEY}) = 1
+), at_start AS (
+  SELECT s.workflow_id, j.cluster_name, j.deployment_env, j.region, j.job_id, j.job_type, j.status
+  FROM starts s JOIN job_status j USING ({KEY})
+  WHERE j.observed_at <= s.t
+  QUALIFY row_number() OVER (PARTITION BY s.workflow_id, j.cluster_name, j.deployment_env, j.region, j.job_id
+                             ORDER BY j.observed_at DESC, (j.poll_goal IS NOT NULL) DESC, j.status DESC) = 1
+), saved AS (
+  SELECT * FROM at_start WHERE job_type = 'CHANGEFEED' AND status NOT IN ('failed', 'canceled')
+), drifted AS (
+  SELECT s.workflow_id, s.cluster_name, s.deployment_env, s.region, s.job_id, s.status AS saved_status,
+         c.status AS current_status,
+         CASE WHEN c.status = 'failed' THEN 'failed' WHEN c.status = 'canceled' THEN 'unexpected'
+              WHEN s.status = 'running' AND c.status = 'paused' THEN 'paused' END AS drift
+  FROM saved s JOIN job_snapshot c USING ({KEY}, job_id)
+)
+SELECT *, CASE min(CASE drift WHEN 'failed' THEN 0 WHEN 'paused' THEN 1 ELSE 2 END)
+                 OVER (PARTITION BY workflow_id, {KEY})
+            WHEN 0 THEN 'failed' WHEN 1 THEN 'paused' ELSE 'unexpected' END AS gate
+FROM drifted WHERE drift IS NOT NULL"""
+
+UPSERT_INSTANCE_SNAPSHOT_SQL = _with(REPAVES, TAGGED_GROUPS, GROUP_MEMBERS) + f"""
+SELECT r.cluster_name, r.deployment_env, r.region,
+       coalesce((SELECT list_sort(array_agg(DISTINCT m.instance_id)) FROM group_members m
+                 WHERE m.cluster_name = r.cluster_name AND m.deployment_env = r.deployment_env
+                   AND m.region = r.region), []::VARCHAR[]) AS instance_ids,
+       'members' AS origin
+FROM running_repaves r
+UNION ALL
+SELECT {KEY}, old_instance_ids AS instance_ids, 'saved' AS origin FROM repaves WHERE status <> 'running'"""
+
+
+def _policy_values() -> str:
+    from fleetlens.operators.access import policy_rows
+
+    return ", ".join(f"('{t}', '{s}', '{p}', {str(d).lower()})" for t, s, p, d in policy_rows())
+
+
+POLICY = f"policy(user_type, scope, privilege, is_default) AS (VALUES {_policy_values()})"
+
+ROLE_GRANTS_SQL = _with(USER_LINES, MISSING_USERS, POLICY) + """
+SELECT m.cluster_name, m.deployment_env, m.region, m.role_name, m.database_name, m.user_type, p.scope, p.privilege,
+       p.is_default,
+       (m.user_type = 'readonly' AND p.privilege IN ('INSERT', 'UPDATE', 'DELETE', 'CREATE', 'DROP', 'ALL'))
+         AS write_on_readonly
+FROM missing m JOIN (SELECT DISTINCT * FROM policy) p USING (user_type)
+WHERE NOT m.key_conflict"""
+
+USER_PROVISIONING_SQL = _with(USER_LINES, MISSING_USERS, CREDENTIALS, POLICY) + f"""
+SELECT m.cluster_name, m.deployment_env, m.region, m.account, m.database_name, m.role_name, m.user_type,
+       CASE WHEN m.user_type = 'readonly' AND f.credential_id IS NOT NULL
+            THEN 'https://' || m.region || '.console.example.invalid/secrets/secret?name='
+                 || substr(f.credential_id, 1, length(f.credential_id) - 7) || '&region=' || m.region END
+         AS certificate_path,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM policy) p WHERE p.user_type = m.user_type) AS grant_count
+FROM missing m LEFT JOIN found f USING ({KEY}, role_name)
+WHERE NOT m.key_conflict"""
+
+
 def all_sql() -> dict[str, str]:
     """Statements by query name."""
     out = {}
