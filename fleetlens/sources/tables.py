@@ -77,8 +77,7 @@ class FleetTables:
         return self.table("mute_rules")
 
 
-def scoped_tables(t: FleetTables, keys: DataFrame,
-                  names=("node_status", "job_status", "scaling_groups", "instances")) -> FleetTables:
+def scoped_tables(t: FleetTables, keys: DataFrame, names=("node_status", "job_status")) -> FleetTables:
     """``t`` with the listed tables cut to the clusters in ``keys`` (``K``).
 
     Status tables are cut with a left-semi join on ``K``; inventory exports,
