@@ -1022,8 +1022,7 @@ FROM moves m LEFT JOIN n_new c USING ({KEY})
 LEFT JOIN new t ON t.cluster_name = m.cluster_name AND t.deployment_env = m.deployment_env
  AND t.region = m.region AND t.slot = (m.r - 1) % c.n"""
 
-CHANGEFEED_DRIFT_SQL = _with(JOB_SNAPSHOT) + f"""
-, starts AS (
+SAVED_FEEDS = f"""starts AS (
   SELECT run_id AS workflow_id, {KEY}, created_at AS t FROM maintenance_runs WHERE operation_type = 'repave'
   QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY created_at, {KEY}) = 1
 ), at_start AS (
@@ -1034,7 +1033,10 @@ CHANGEFEED_DRIFT_SQL = _with(JOB_SNAPSHOT) + f"""
                              ORDER BY j.observed_at DESC, (j.poll_goal IS NOT NULL) DESC, j.status DESC) = 1
 ), saved AS (
   SELECT * FROM at_start WHERE job_type = 'CHANGEFEED' AND status NOT IN ('failed', 'canceled')
-), drifted AS (
+)"""
+
+CHANGEFEED_DRIFT_SQL = _with(JOB_SNAPSHOT, SAVED_FEEDS) + f"""
+, drifted AS (
   SELECT s.workflow_id, s.cluster_name, s.deployment_env, s.region, s.job_id, s.status AS saved_status,
          c.status AS current_status,
          CASE WHEN c.status = 'failed' THEN 'failed' WHEN c.status = 'canceled' THEN 'unexpected'
@@ -1084,6 +1086,140 @@ FROM missing m LEFT JOIN found f USING ({KEY}, role_name)
 WHERE NOT m.key_conflict"""
 
 
+HEALTH_CHECK_RESUME_SQL = f"""
+SELECT d.cluster_name, d.deployment_env, d.region, d.account, d.workflow_id, d.check_type, d.position,
+       r.check_result, r.details
+FROM ({PENDING_CHECKS_SQL}) d JOIN ({FLEET_HEALTH_REPORT_SQL}) r USING ({KEY}, check_type)"""
+
+
+def _at(sql: str, epoch: int) -> str:
+    """``sql`` evaluated at another time than the default."""
+    import datetime as dt
+
+    stamp = dt.datetime.fromtimestamp(epoch, dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    return sql.replace(AS_OF, f"TIMESTAMPTZ '{stamp}+00'").replace(str(AS_OF_EPOCH), str(epoch))
+
+
+CPU_THROTTLE_DECISION_SQL = f"""
+WITH now AS ({_at(SUSTAINED_CPU_SQL, AS_OF_EPOCH - 300)}),
+after AS ({SUSTAINED_CPU_SQL}),
+plan AS ({_at(RATE_THROTTLE_PLAN_SQL, AS_OF_EPOCH - 300)}),
+j AS (
+  SELECT n.cluster_name, n.deployment_env, n.region, n.exceeded, a.exceeded AS exceeded_after, p.rebalance_mib,
+         p.action AS plan_action, p.new_rate_mib AS plan_rate
+  FROM now n LEFT JOIN after a USING ({KEY}) LEFT JOIN plan p USING ({KEY})
+), d AS (
+  SELECT *, CASE WHEN NOT exceeded THEN 'none'
+                 WHEN plan_action IS NULL OR plan_action = 'mismatch' OR rebalance_mib <= 8 THEN 'alert'
+                 ELSE 'throttle' END AS action
+  FROM j
+)
+SELECT {KEY}, exceeded, rebalance_mib, action, CASE WHEN action = 'throttle' THEN plan_rate END AS new_rate_mib,
+       CASE WHEN action = 'alert' THEN true WHEN action = 'throttle' THEN coalesce(exceeded_after, false)
+            ELSE false END AS alert
+FROM d"""
+
+CRON_MERGE_PLAN_SQL = _with(TAGGED_INSTANCES, LIVE_INSTANCES, SCAN_NODES, REPAVES, GENERATIONS) + f"""
+, targets AS (
+  SELECT {KEY}, min(node_id) FILTER (WHERE generation = 'new') AS target_node
+  FROM generations GROUP BY {KEY} HAVING count(*) FILTER (WHERE generation = 'old') > 0
+), caps AS (
+  SELECT {KEY}, node_id, source, stdout, stderr FROM text_captures
+  WHERE source IN ('crontab', 'scripts') AND node_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY {KEY}, node_id, source ORDER BY captured_at DESC, capture_id DESC) = 1
+), usable AS (
+  SELECT * FROM caps WHERE stdout IS NOT NULL AND coalesce(length(stderr), 0) = 0
+), lines AS (
+  SELECT {KEY}, node_id, CASE WHEN source = 'crontab' THEN 'cron' ELSE 'script' END AS kind,
+         CASE WHEN source = 'crontab' THEN regexp_replace(raw, '\\s+$', '')
+              ELSE regexp_replace(raw, '^\\s+|\\s+$', '', 'g') END AS item
+  FROM (SELECT {KEY}, node_id, source, unnest(string_split(stdout, chr(10))) AS raw FROM usable)
+), items AS (
+  SELECT * FROM lines
+  WHERE (kind = 'cron' AND item <> '' AND NOT regexp_matches(item, '^\\s*#'))
+     OR (kind = 'script' AND contains(item, '.sh'))
+), old_items AS (
+  SELECT DISTINCT i.cluster_name, i.deployment_env, i.region, i.kind, i.item
+  FROM items i JOIN generations g USING ({KEY}, node_id) WHERE g.generation = 'old'
+), have AS (
+  SELECT DISTINCT i.cluster_name, i.deployment_env, i.region, i.kind, i.item
+  FROM items i JOIN targets t ON t.cluster_name = i.cluster_name AND t.deployment_env = i.deployment_env
+   AND t.region = i.region AND t.target_node = i.node_id
+), target_kinds AS (
+  SELECT DISTINCT u.cluster_name, u.deployment_env, u.region,
+         CASE WHEN u.source = 'crontab' THEN 'cron' ELSE 'script' END AS kind
+  FROM usable u JOIN targets t ON t.cluster_name = u.cluster_name AND t.deployment_env = u.deployment_env
+   AND t.region = u.region AND t.target_node = u.node_id
+)
+SELECT o.cluster_name, o.deployment_env, o.region, t.target_node, o.kind, o.item
+FROM old_items o JOIN targets t USING ({KEY}) JOIN target_kinds k USING ({KEY}, kind)
+WHERE t.target_node IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM have h WHERE h.cluster_name = o.cluster_name AND h.deployment_env = o.deployment_env
+                  AND h.region = o.region AND h.kind = o.kind AND h.item = o.item)"""
+
+REPAVE_RETIRE_SQL = _with(REPAVES, TAGGED_INSTANCES, LIVE_INSTANCES) + f"""
+, drain AS ({CONNECTION_DRAIN_SQL}),
+batches AS (SELECT {KEY}, count(*) AS n, bool_or(blocked) AS blocked FROM ({DECOMMISSION_BATCHES_SQL}) GROUP BY {KEY}),
+drift AS (SELECT DISTINCT workflow_id AS run_id, {KEY}, gate FROM ({CHANGEFEED_DRIFT_SQL})),
+term AS (
+  SELECT o.cluster_name, o.deployment_env, o.region, list_sort(array_agg(DISTINCT o.instance_id)) AS ids
+  FROM (SELECT {KEY}, unnest(old_instance_ids) AS instance_id FROM running_repaves) o
+  JOIN live_instances l USING ({KEY}, instance_id)
+  GROUP BY o.cluster_name, o.deployment_env, o.region
+)
+SELECT r.cluster_name, r.deployment_env, r.region, d.outcome AS drain_outcome,
+       CAST(coalesce(b.n, 0) AS INTEGER) AS batch_count, coalesce(b.blocked, false) AS blocked,
+       x.gate AS drift_gate, coalesce(t.ids, []::VARCHAR[]) AS terminate_ids
+FROM running_repaves r LEFT JOIN drain d USING ({KEY}) LEFT JOIN batches b USING ({KEY})
+LEFT JOIN drift x ON x.run_id = r.run_id AND x.cluster_name = r.cluster_name
+ AND x.deployment_env = r.deployment_env AND x.region = r.region
+LEFT JOIN term t USING ({KEY})"""
+
+
+REPAVE_PRECHECK_SQL = _with(REPAVES, SAVED_FEEDS) + f"""
+, gate AS ({PREFLIGHT_GATE_SQL}),
+feeds AS (SELECT workflow_id, count(*) AS n FROM saved GROUP BY workflow_id),
+snap AS ({UPSERT_INSTANCE_SNAPSHOT_SQL}),
+mutes AS (SELECT {KEY}, list_sort(array_agg(slug)) AS slugs FROM ({MUTE_RULE_PLAN_SQL}) GROUP BY {KEY})
+SELECT r.cluster_name, r.deployment_env, r.region, r.run_id, g.ready,
+       list_sort(list_filter([CASE WHEN g.backup_running THEN 'backup_running' END,
+                              CASE WHEN g.restore_running THEN 'restore_running' END,
+                              CASE WHEN g.schema_change_running THEN 'schema_change_running' END,
+                              CASE WHEN g.ttl_running THEN 'ttl_running' END,
+                              CASE WHEN g.member_not_in_service THEN 'member_not_in_service' END,
+                              CASE WHEN g.paused_feed THEN 'paused_feed' END,
+                              CASE WHEN g.unhealthy_ranges THEN 'unhealthy_ranges' END], lambda x: x IS NOT NULL))
+         AS blockers,
+       CAST(CASE WHEN g.ready THEN coalesce(f.n, 0) ELSE 0 END AS INTEGER) AS saved_feeds,
+       CAST(coalesce(len(sn.instance_ids), 0) AS INTEGER) AS old_instance_count,
+       coalesce(m.slugs, []::VARCHAR[]) AS mute_slugs
+FROM running_repaves r LEFT JOIN gate g USING ({KEY}) LEFT JOIN feeds f ON f.workflow_id = r.run_id
+LEFT JOIN snap sn USING ({KEY}) LEFT JOIN mutes m USING ({KEY})"""
+
+REPAVE_CAPACITY_CHANGE_SQL = _with(REPAVES) + f"""
+, plan AS ({CAPACITY_PLAN_SQL}),
+removals AS (SELECT {KEY}, list_sort(array_agg(instance_id)) AS ids FROM ({SCALE_IN_SELECTION_SQL}) GROUP BY {KEY}),
+ready AS ({SCALE_OUT_READINESS_SQL}),
+hydration AS ({HYDRATION_PROGRESS_SQL}),
+balanced AS (SELECT {KEY}, bool_and(balanced) AS balanced FROM ({GROUP_AZ_DISTRIBUTION_SQL}) GROUP BY {KEY})
+SELECT p.cluster_name, p.deployment_env, p.region, p.action, p.delta, p.waves,
+       CASE WHEN p.action = 'scale_in' THEN coalesce(x.ids, []::VARCHAR[]) ELSE []::VARCHAR[] END AS scale_in_ids,
+       r.ready, h.outcome AS hydration, coalesce(b.balanced, false) AS balanced
+FROM plan p LEFT JOIN removals x USING ({KEY}) LEFT JOIN ready r USING ({KEY})
+LEFT JOIN hydration h USING ({KEY}) LEFT JOIN balanced b USING ({KEY})"""
+
+REPAVE_CUTOVER_SQL = f"""
+SELECT {KEY}, 'standby' AS kind, CAST(batch AS VARCHAR) AS subject, instance_ids AS items FROM ({MEMBER_BATCHES_SQL})
+UNION ALL
+SELECT {KEY}, 'balancer', action, [instance_id] FROM ({LB_REFRESH_PLAN_SQL})
+UNION ALL
+SELECT {KEY}, 'cron', kind, [item] FROM ({CRON_MERGE_PLAN_SQL})
+UNION ALL
+SELECT {KEY}, 'coordinator', CAST(job_id AS VARCHAR),
+       CASE WHEN target_node IS NULL THEN []::VARCHAR[] ELSE [CAST(target_node AS VARCHAR)] END
+FROM ({COORDINATOR_PLAN_SQL})"""
+
+
 def all_sql() -> dict[str, str]:
     """Statements by query name."""
     out = {}
