@@ -48,7 +48,10 @@ def sustained_cpu(samples: DataFrame, as_of=AS_OF, threshold: float = CPU_THRESH
     first_step = (now - WINDOW_SECONDS) // STEP_SECONDS * STEP_SECONDS + STEP_SECONDS
     earliest = first_step - LOOKBACK_SECONDS
     clean = cpu_samples(samples)
-    clusters = clean.select(*K).distinct()
+    # Clusters with any valid CPU sample, from the key columns alone (the
+    # de-duplication keeps every cluster that has one).
+    clusters = (samples.filter((F.col("metric") == CPU_METRIC) & F.col("value").isNotNull())
+                .select(*K).distinct())
     recent = clean.filter((F.col("ts") >= lit_ts(dt.datetime.fromtimestamp(earliest, dt.timezone.utc)))
                           & (F.col("ts") <= lit_ts(as_of)))
     w = Window.partitionBy(*K, "node_id").orderBy("ts")
