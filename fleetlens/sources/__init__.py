@@ -11,6 +11,7 @@ from fleetlens.sources.inventory import (
     scan_volumes,
     tagged_groups,
 )
+from fleetlens.sources.documents import read_manifest_objects, scan_metric_envelopes
 from fleetlens.sources.manifests import manifest_lines, user_request_rejects, user_requests
 from fleetlens.sources.status import (
     catalog_readable,
@@ -21,6 +22,7 @@ from fleetlens.sources.status import (
     scan_nodes,
     scan_settings,
     scan_store_metrics,
+    snapshot_as_of,
 )
 from fleetlens.sources.tables import FleetTables, read_table, scoped_tables
 
@@ -35,16 +37,19 @@ __all__ = [
     "jobs_as_of_each",
     "latest_catalog",
     "manifest_lines",
+    "read_manifest_objects",
     "read_table",
     "scan_group_members",
     "scan_instances",
     "scan_lb_members",
+    "scan_metric_envelopes",
     "scan_nodes",
     "scan_scaling_groups",
     "scan_settings",
     "scan_store_metrics",
     "scan_volumes",
     "scoped_tables",
+    "snapshot_as_of",
     "tagged_groups",
     "user_request_rejects",
     "user_requests",

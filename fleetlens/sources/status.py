@@ -162,3 +162,18 @@ def clean_metric_samples(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
              .groupBy(*SERIES, "ts")
              .agg(F.max_by("value", "received_at").alias("value"), F.max("received_at").alias("received_at")))
     return clean, quarantine
+
+
+def snapshot_as_of(history: DataFrame, keys: list[str], time_col: str, as_of=AS_OF) -> DataFrame:
+    """The last observation of each key at or before ``as_of``, for any polled history.
+
+    Rows that tie on the time are broken by the rest of the row (its greatest
+    value), so the pick never depends on row order. Columns stay as they are.
+    """
+    rest = [c for c in history.columns if c not in (*keys, time_col)]
+    rows = history.filter(F.col(time_col) <= lit_ts(as_of))
+    return (rows.groupBy(*keys)
+            .agg(F.max_by(F.struct(*rest), F.struct(F.col(time_col), *[F.col(c) for c in rest])).alias("r"),
+                 F.max(time_col).alias(time_col))
+            .select(*keys, time_col, *[F.col(f"r.{c}").alias(c) for c in rest])
+            .select(*history.columns))
