@@ -79,3 +79,16 @@ def test_retry_state_matches_the_recurrence(spark, statuses, max_retries):
     got = [(r.status, r.retry_count) for r in
            wf.workflow_retry_state(runs, max_retries).orderBy("attempt_seq").collect()]
     assert got == replay(statuses, max_retries)
+
+
+@SETTINGS
+@given(st.lists(st.integers(min_value=1, max_value=90), min_size=1, max_size=60),
+       st.integers(min_value=40, max_value=200), st.integers(min_value=1, max_value=7))
+def test_segmented_packing_matches_greedy_packing(spark, lengths, limit, per_segment):
+    from fleetlens.operators.report_packing import pack_lines
+
+    header = "H:\n"
+    lines = [f"{i:04d}" + "x" * (n - 1) + "\n" for i, n in enumerate(lengths)]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "k int, line string")
+    got = [(r.text, r.line_count) for r in pack_lines(df, ["k"], header, limit, per_segment).orderBy("chunk").collect()]
+    assert got == pack(lines, header, limit)
