@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import AS_OF, epoch, epoch_seconds_half_up, lit_ts, nanos_to_seconds_half_up
+from fleetlens.functions.ranking import rank_within
 from fleetlens.schemas import K
 from fleetlens.sources import job_snapshot_as_of, jobs_as_of_each
 from fleetlens.operators.fleet import repaves_in_progress
@@ -165,10 +166,10 @@ def coordinator_plan(moves: DataFrame, generations: DataFrame) -> DataFrame:
     then joined on ``K`` and ``(rank - 1) mod n``: an equi-join, not a
     cross product of feeds and nodes.
     """
-    new = (generations.filter(F.col("generation") == "new")
-           .withColumn("slot", F.row_number().over(Window.partitionBy(*K).orderBy("node_id")) - 1))
+    new = (rank_within(generations.filter(F.col("generation") == "new"), K, ["node_id"], "_pos")
+           .withColumn("slot", F.col("_pos") - 1).drop("_pos"))
     n_new = new.groupBy(*K).agg(F.count("*").alias("n_new"))
-    feeds = (moves.withColumn("rank", F.row_number().over(Window.partitionBy(*K).orderBy("job_id")))
+    feeds = (rank_within(moves, K, ["job_id"], "rank")
              .join(n_new, on=K, how="left")
              .withColumn("slot", F.when(F.col("n_new") > 0, F.pmod(F.col("rank") - 1, F.col("n_new")))))
     targets = new.select(*K, "slot", F.col("node_id").alias("target_node"))

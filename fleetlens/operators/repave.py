@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import AS_OF, lit_ts
+from fleetlens.functions.ranking import rank_within
 from fleetlens.schemas import K
 from fleetlens.sources import (
     cluster_members,
@@ -107,8 +108,9 @@ def scale_in_selection(plan: DataFrame, groups: DataFrame, instances: DataFrame,
                   .when(F.col("availability_zone") == F.concat(F.col("region"), F.lit("c")), 2))
     members = members.withColumn("zone_index", zone_index).filter(F.col("zone_index").isNotNull())
     quota = F.floor(F.col("n") / WAVE_SIZE) + F.when(F.col("zone_index") < F.col("n") % WAVE_SIZE, 1).otherwise(0)
-    w = Window.partitionBy(*K, "availability_zone").orderBy(F.col("launch_time").asc_nulls_last(), "instance_id")
-    ranked = members.withColumn("zone_rank", F.row_number().over(w)).filter(F.col("zone_rank") <= quota)
+    ranked = rank_within(members, K + ["availability_zone"],
+                         [F.col("launch_time").asc_nulls_last(), F.col("instance_id")], "zone_rank") \
+        .filter(F.col("zone_rank") <= quota)
     return ranked.select(*K, "instance_id", "availability_zone", F.col("zone_rank").cast("int"))
 
 
@@ -125,8 +127,8 @@ def member_batches(maintenance_runs: DataFrame, groups: DataFrame, phase: str =
         size = DETACH_BATCH
     else:
         raise ValueError("phase must be 'standby' or 'detach'")
-    w = Window.partitionBy(*K).orderBy("instance_id")
-    batched = picked.withColumn("batch", (F.floor((F.row_number().over(w) - 1) / size) + 1).cast("int"))
+    batched = rank_within(picked, K, ["instance_id"], "_pos") \
+        .withColumn("batch", (F.floor((F.col("_pos") - 1) / size) + 1).cast("int"))
     return (batched.groupBy(*K, "batch")
             .agg(F.array_sort(F.collect_list("instance_id")).alias("instance_ids"))
             .select(*K, F.lit(phase).alias("phase"), "batch", "instance_ids"))
@@ -248,8 +250,7 @@ def upgrade_plan(maintenance_runs: DataFrame, node_status: DataFrame, instances:
     arch = arch.when(family, "amd64").otherwise("arm64")
     plan = (runs.join(nodes.select(*K, "node_id", "build_tag"), on=K)
             .join(matched.select(*K, "node_id", "instance_type"), on=K + ["node_id"], how="left"))
-    w = Window.partitionBy("run_id").orderBy("node_id")
-    return plan.select(*K, "run_id", F.row_number().over(w).cast("int").alias("step"), "node_id",
+    return rank_within(plan, ["run_id"], ["node_id"], "step").select(*K, "run_id", "step", "node_id",
                        arch.alias("arch"), "target_version",
                        (~F.col("build_tag").eqNullSafe(F.col("target_version"))).alias("needs_upgrade"))
 

@@ -92,3 +92,20 @@ def test_segmented_packing_matches_greedy_packing(spark, lengths, limit, per_seg
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "k int, line string")
     got = [(r.text, r.line_count) for r in pack_lines(df, ["k"], header, limit, per_segment).orderBy("chunk").collect()]
     assert got == pack(lines, header, limit)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(0, 10000)),
+                min_size=1, max_size=80, unique=True),
+       st.integers(min_value=1, max_value=9))
+def test_rank_within_equals_row_number(spark, rows, partitions):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from fleetlens.functions.ranking import rank_within
+
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = sorted(tuple(r) for r in rank_within(df, ["g"], ["v"], "r", partitions).collect())
+    want = sorted(tuple(r) for r in df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy("v")))
+                  .collect())
+    assert got == want
