@@ -1219,6 +1219,32 @@ SELECT {KEY}, 'coordinator', CAST(job_id AS VARCHAR),
        CASE WHEN target_node IS NULL THEN []::VARCHAR[] ELSE [CAST(target_node AS VARCHAR)] END
 FROM ({COORDINATOR_PLAN_SQL})"""
 
+UPSERT_CHANGEFEED_SNAPSHOT_SQL = f"""
+WITH starts AS (
+  SELECT run_id AS workflow_id, {KEY}, created_at AS t FROM maintenance_runs WHERE operation_type = 'repave'
+  QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY created_at, {KEY}) = 1
+), at_start AS (
+  SELECT s.workflow_id, s.t, j.*
+  FROM starts s JOIN job_status j USING ({KEY})
+  WHERE j.observed_at <= s.t
+  QUALIFY row_number() OVER (PARTITION BY s.workflow_id, j.cluster_name, j.deployment_env, j.region, j.job_id
+                             ORDER BY j.observed_at DESC, (j.poll_goal IS NOT NULL) DESC, j.status DESC) = 1
+)
+SELECT workflow_id, {KEY}, job_id, description, error, status, running_status,
+       -- seconds rounded half up to 10 decimals, then read as a double (as a decimal division does)
+       CAST(CAST(hw10 // 10000000000 AS VARCHAR) || '.' || lpad(CAST(hw10 % 10000000000 AS VARCHAR), 10, '0')
+            AS DOUBLE) AS high_water_timestamp,
+       CAST((CAST(floor(high_water_timestamp) AS HUGEINT) + 500000000) // 1000000000
+            - (epoch_us(t) + 500000) // 1000000 AS INTEGER) AS latency,
+       CAST((epoch_us(finished) + 500000) // 1000000 - (epoch_us(t) + 500000) // 1000000 AS INTEGER)
+         AS finished_ago_seconds,
+       coalesce(contains(description, 'initial_scan = ''only'''), false) AS is_initial_scan_only
+FROM (SELECT *, (CAST(floor(high_water_timestamp) AS HUGEINT) * 10000000000
+                 + CAST((high_water_timestamp - floor(high_water_timestamp)) * 10000000000 AS HUGEINT)
+                 + 500000000) // 1000000000 AS hw10
+      FROM at_start)
+WHERE job_type = 'CHANGEFEED' AND status NOT IN ('failed', 'canceled')"""
+
 
 def all_sql() -> dict[str, str]:
     """Statements by query name."""
