@@ -75,7 +75,7 @@ def upsert_version(spark: SparkSession, new_rows: DataFrame, root: str, keys: li
     current = read_published(spark, root)
     table = new_rows if current is None else \
         current.join(new_rows.select(*keys), on=keys, how="left_anti").unionByName(new_rows)
-    return spark.read.parquet(publish_version(spark, table, root))
+    return spark.read.parquet(publish_version(spark, table.select(*new_rows.columns), root))
 
 
 def write_csv(df: DataFrame, path: str) -> str:
