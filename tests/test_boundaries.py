@@ -302,3 +302,17 @@ def test_retry_state_machine(spark):
     assert replay(["Failure", "Success", "Failure", "Success"]) == \
         [("Failure", 0), ("Success", 1), ("Failure", 0), ("Success", 1)]
     assert replay(["Failure", "Failure", "Failure", "Success"], max_retries=1)[-1] == ("Failed", 2)
+
+
+def test_detach_batches_of_twelve_in_id_order(spark):
+    members = [(f"i-{i:02d}", "us-west-2" + "abc"[i % 3], "Healthy") for i in range(16)]
+    g = table(spark, "scaling_groups", [group("alpha_prod-asg-1", members)])
+    old = [f"i-{i:02d}" for i in range(14)] + ["i-99"]
+    rows = rp.member_batches(_repave(spark, old), g, "detach").orderBy("batch").collect()
+    assert [(r.batch, len(r.instance_ids)) for r in rows] == [(1, 12), (2, 2)]
+    assert rows[0].instance_ids[0] == "i-00" and rows[1].instance_ids == ["i-12", "i-13"]
+    standby = [(f"s-{i}", "us-west-2a", "Healthy", "Standby") for i in range(4)]
+    g2 = table(spark, "scaling_groups", [group("alpha_prod-asg-1", standby)])
+    got = [(r.batch, r.instance_ids) for r in rp.member_batches(_repave(spark, []), g2, "standby").orderBy("batch")
+           .collect()]
+    assert got == [(1, ["s-0", "s-1", "s-2"]), (2, ["s-3"])]
