@@ -316,3 +316,19 @@ def test_detach_batches_of_twelve_in_id_order(spark):
     got = [(r.batch, r.instance_ids) for r in rp.member_batches(_repave(spark, []), g2, "standby").orderBy("batch")
            .collect()]
     assert got == [(1, ["s-0", "s-1", "s-2"]), (2, ["s-3"])]
+
+
+def test_upgrade_plan_normalizes_target_and_picks_architecture(spark):
+    runs = table(spark, "maintenance_runs", [
+        {**KEY, "run_id": "up-1", "account": "a", "operation_type": "upgrade", "operator_name": "o",
+         "status": "running", "created_at": at(900), "target_version": " V23.1.14 "},
+        {**KEY, "run_id": "up-1", "account": "a", "operation_type": "upgrade", "operator_name": "o",
+         "status": "running", "created_at": at(900), "updated_at": at(100), "target_version": " V23.1.14 "}])
+    nodes = table(spark, "node_status", [node(5, build_tag="v23.1.14"), node(2, build_tag="v23.1.2"),
+                                         node(9, build_tag="v23.1.14")])
+    inst = table(spark, "instances", [instance("i-a", ip="10.0.0.5", itype="m6i.2xlarge"),
+                                      instance("i-b", ip="10.0.0.2", itype="r6g.xlarge")])
+    got = [(r.step, r.node_id, r.arch, r.target_version, r.needs_upgrade)
+           for r in rp.upgrade_plan(runs, nodes, inst, AS_OF).orderBy("step").collect()]
+    assert got == [(1, 2, "arm64", "v23.1.14", True), (2, 5, "amd64", "v23.1.14", False),
+                   (3, 9, None, "v23.1.14", False)]
