@@ -332,3 +332,19 @@ def test_upgrade_plan_normalizes_target_and_picks_architecture(spark):
            for r in rp.upgrade_plan(runs, nodes, inst, AS_OF).orderBy("step").collect()]
     assert got == [(1, 2, "arm64", "v23.1.14", True), (2, 5, "amd64", "v23.1.14", False),
                    (3, 9, None, "v23.1.14", False)]
+
+
+def test_cluster_identity_names(spark):
+    from fleetlens.operators.fleet import cluster_identity
+
+    long_name = "payments_ledger_history_archive"
+    g = table(spark, "scaling_groups", [
+        group("alpha_prod-asg-1", [], tag="alpha_prod"),
+        group(f"{long_name}_prod-asg-2", [], tag=f"{long_name}_prod"),
+        group("geo_worker_staging-asg-3", [], tag="geo_worker_staging")])
+    got = {r.cluster_name: (r.canonical_name, r.tag, r.display_name, r.lb_name)
+           for r in cluster_identity(g, hyphenate=["payments_"]).collect()}
+    assert got["alpha"] == ("alpha", "alpha_prod", "alpha-prod", "alpha-prod")
+    assert got[long_name] == ("payments-ledger-history-archive", f"{long_name}_prod",
+                              "payments-ledger-history-archive-prod", "payments-ledger-history-archive-")
+    assert got["geo_worker"][0] == "geo_worker" and got["geo_worker"][2] == "geo-worker-staging"
