@@ -348,3 +348,20 @@ def test_cluster_identity_names(spark):
     assert got[long_name] == ("payments-ledger-history-archive", f"{long_name}_prod",
                               "payments-ledger-history-archive-prod", "payments-ledger-history-archive-")
     assert got["geo_worker"][0] == "geo_worker" and got["geo_worker"][2] == "geo-worker-staging"
+
+
+def test_scans_keep_empty_balancers_and_collapse_repeats(spark):
+    from fleetlens.sources import scan_group_members, scan_lb_members, scan_scaling_groups
+
+    with_lb = group("alpha_prod-asg-1", [("i-1", "us-west-2a", "Healthy"), ("i-1", "us-west-2a", "Healthy")],
+                    balancer=("lb-1", [("i-1", "InService"), ("i-1", "InService")]))
+    empty_lb = group("alpha_prod-asg-2", [], balancer=("lb-2", []))
+    no_lb = group("alpha_prod-asg-3", [("i-3", "us-west-2c", "Healthy")])
+    untagged = {**group("other-asg", []), "tags": [("team", "storage")]}
+    g = table(spark, "scaling_groups", [with_lb, with_lb, empty_lb, no_lb, untagged])
+    lb = sorted((r.group_name, r.lb_name, r.instance_id, r.state) for r in scan_lb_members(g).collect())
+    assert lb == [("alpha_prod-asg-1", "lb-1", "i-1", "InService"), ("alpha_prod-asg-2", "lb-2", None, None)]
+    assert sorted((r.group_name, r.instance_id) for r in scan_group_members(g).collect()) == \
+        [("alpha_prod-asg-1", "i-1"), ("alpha_prod-asg-3", "i-3")]
+    groups = {r.group_name: (r.member_count, r.has_balancer) for r in scan_scaling_groups(g).collect()}
+    assert groups == {"alpha_prod-asg-1": (2, True), "alpha_prod-asg-2": (0, True), "alpha_prod-asg-3": (1, False)}
