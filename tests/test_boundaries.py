@@ -365,3 +365,25 @@ def test_scans_keep_empty_balancers_and_collapse_repeats(spark):
         [("alpha_prod-asg-1", "i-1"), ("alpha_prod-asg-3", "i-3")]
     groups = {r.group_name: (r.member_count, r.has_balancer) for r in scan_scaling_groups(g).collect()}
     assert groups == {"alpha_prod-asg-1": (2, True), "alpha_prod-asg-2": (0, True), "alpha_prod-asg-3": (1, False)}
+
+
+def test_preflight_gate_each_blocker_alone(spark):
+    healthy_store = [(1, {"replicas": 10.0, "ranges.overreplicated": 0.0, "ranges.unavailable": 0.0,
+                          "ranges.underreplicated": 0.0})]
+    bad_store = [(1, {"replicas": 10.0, "ranges.underreplicated": 2.0})]
+
+    def gate(jobs=(), lifecycle="InService", stores=healthy_store):
+        j = table(spark, "job_status", list(jobs)) if jobs else table(spark, "job_status", [])
+        g = table(spark, "scaling_groups", [group("alpha_prod-asg-1", [("i-1", "us-west-2a", "Healthy", lifecycle)])])
+        n = table(spark, "node_status", [node(1, stores=stores)])
+        r = rp.preflight_gate(_clusters(spark), j, g, n, AS_OF).first()
+        return r.ready, [f for f in rp.PREFLIGHT_FLAGS if getattr(r, f)]
+
+    assert gate() == (True, [])
+    for job_type, flag in [("BACKUP", "backup_running"), ("RESTORE", "restore_running"),
+                           ("SCHEMA CHANGE", "schema_change_running"), ("ROW LEVEL TTL", "ttl_running")]:
+        assert gate(jobs=[job(1, job_type=job_type)]) == (False, [flag])
+    assert gate(jobs=[job(1, status="paused")]) == (False, ["paused_feed"])
+    assert gate(lifecycle="Standby") == (False, ["member_not_in_service"])
+    assert gate(stores=bad_store) == (False, ["unhealthy_ranges"])
+    assert gate(jobs=[job(1, job_type="BACKUP", status="succeeded", finished=at(60))]) == (True, [])
