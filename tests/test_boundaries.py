@@ -387,3 +387,17 @@ def test_preflight_gate_each_blocker_alone(spark):
     assert gate(lifecycle="Standby") == (False, ["member_not_in_service"])
     assert gate(stores=bad_store) == (False, ["unhealthy_ranges"])
     assert gate(jobs=[job(1, job_type="BACKUP", status="succeeded", finished=at(60))]) == (True, [])
+
+
+def test_descriptor_check(spark):
+    def cap(node_id, stdout, stderr=None, cluster="alpha"):
+        return {"capture_id": f"{cluster}-{node_id}", "source": "diagnostics", "object_key": f"{cluster}/{node_id}",
+                **KEY, "cluster_name": cluster, "node_id": node_id, "captured_at": at(60), "stdout": stdout,
+                "stderr": stderr}
+    caps = table(spark, "text_captures", [
+        cap(1, "checking descriptors\nNo problems found\n", "  \n"),
+        cap(2, "checking descriptors\n"),
+        cap(3, "No problems found", cluster="beta"), cap(4, "No problems found", "warning: slow", cluster="beta"),
+        cap(5, "nothing here", cluster="gamma")])
+    got = {r.cluster_name: (r.check_result, r.details) for r in checks.descriptor_check(caps).collect()}
+    assert got == {"alpha": ("pass", ["2"]), "beta": ("fail", ["4"]), "gamma": ("fail", ["5"])}
