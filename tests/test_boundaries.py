@@ -401,3 +401,12 @@ def test_descriptor_check(spark):
         cap(5, "nothing here", cluster="gamma")])
     got = {r.cluster_name: (r.check_result, r.details) for r in checks.descriptor_check(caps).collect()}
     assert got == {"alpha": ("pass", ["2"]), "beta": ("fail", ["4"]), "gamma": ("fail", ["5"])}
+
+
+def test_byte_sizes_in_every_unit(spark):
+    values = ["1048576 B", "2048 KiB", " 3 MiB ", "0.5 GiB", "1 TiB", "64MiB", "64 mib", "5m0s", "true"]
+    settings = [(f"s{i}", v, "z", "") for i, v in enumerate(values)]
+    cat = table(spark, "catalog_snapshots", [catalog(settings=settings)])
+    got = {r.value: r.value_mib for r in scan_settings(cat, AS_OF).collect()}
+    assert got == {"1048576 B": 1.0, "2048 KiB": 2.0, " 3 MiB ": 3.0, "0.5 GiB": 512.0, "1 TiB": 1048576.0,
+                   "64MiB": None, "64 mib": None, "5m0s": None, "true": None}
