@@ -410,3 +410,18 @@ def test_byte_sizes_in_every_unit(spark):
     got = {r.value: r.value_mib for r in scan_settings(cat, AS_OF).collect()}
     assert got == {"1048576 B": 1.0, "2048 KiB": 2.0, " 3 MiB ": 3.0, "0.5 GiB": 512.0, "1 TiB": 1048576.0,
                    "64MiB": None, "64 mib": None, "5m0s": None, "true": None}
+
+
+def test_result_log_keeps_the_first_attempt_and_reports_later_ones(spark):
+    def attempt(seq, status, result, output):
+        return {"workflow_id": "hc-1", **KEY, "account": "fleet-prod", "check_type": "az_health_check",
+                "attempt_seq": seq, "started_at": at(1000 - seq), "status": status, "check_result": result,
+                "check_output": output}
+    runs = table(spark, "check_runs", [attempt(1, "Failure", None, None), attempt(2, "Success", "fail", None),
+                                       attempt(3, "Success", "fail", None), attempt(4, "Success", "pass", "{}")])
+    log = wf.append_check_results(runs).collect()
+    assert [(r.check_result, r.check_output, r.exec_time.replace(tzinfo=None)) for r in log] == \
+        [("fail", None, at(998).replace(tzinfo=None))]
+    conflicts = sorted((r.attempt_seq, r.kept_attempt_seq, r.same_result)
+                       for r in wf.check_result_conflicts(runs).collect())
+    assert conflicts == [(3, 2, True), (4, 2, False)]
