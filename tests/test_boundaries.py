@@ -425,3 +425,16 @@ def test_result_log_keeps_the_first_attempt_and_reports_later_ones(spark):
     conflicts = sorted((r.attempt_seq, r.kept_attempt_seq, r.same_result)
                        for r in wf.check_result_conflicts(runs).collect())
     assert conflicts == [(3, 2, True), (4, 2, False)]
+
+
+def test_mute_rule_plan_slugs_and_matchers(spark):
+    from fleetlens.operators.alerts import mute_rule_plan
+
+    runs = _repave(spark, ["i-1"]).withColumn("cluster_name", F.lit("pay_ledger"))
+    rows = {r.kind: r for r in mute_rule_plan(runs, [("node_count_down", "Node count decreased")], AS_OF).collect()}
+    r = rows["node_count_down"]
+    assert r.slug == "pay-ledger-prod-node-count-down"
+    assert (r.ends_at - r.starts_at).total_seconds() == 3600
+    assert [(m.name, m.type, m.value) for m in r.matchers] == [
+        ("cluster", "EXACT", "pay_ledger_prod"), ("description", "EXACT", "Node count decreased"),
+        ("region", "EXACT", "us-west-2")]
