@@ -30,6 +30,8 @@ BEGINNINGS = range(4, 8)
 #: A telling feature must occur in so many toxic documents that no better one
 #: explains, in such a share of them, and so many times more often than in clean ones.
 LEAST_TOXIC, LEAST_SHARE, LEAST_RATIO = 2, 0.004, 10.0
+#: With so many times the least number of documents, a feature tells by itself.
+COMMON = 4
 #: Words in a training window, and windows taken from a document at most.
 WINDOW, WINDOWS = 16, 4
 EDGES = b".,;:!?\"'()[]{}<>*#$%&|+-_=~/\\"
@@ -88,8 +90,8 @@ def _without_copies(texts: list[list[bytes]]) -> list[int]:
 
 
 def telling_features(toxic: list[list[bytes]], clean: list[list[bytes]], of=features) -> set[bytes]:
-    """Features that set toxic documents apart: those with the most documents
-    first, then what explains the documents that are left."""
+    """Features that set toxic documents apart: the common ones, those with the
+    most documents first, then what explains the documents that are left."""
     def found(words: list[bytes]) -> set[bytes]:
         return set().union(*map(of, set(words)))
 
@@ -104,7 +106,7 @@ def telling_features(toxic: list[list[bytes]], clean: list[list[bytes]], of=feat
     ratio = len(clean) / max(1, len(toxic))
     counts = {f: n for f, n in counts.items() if n * ratio >= LEAST_RATIO * (elsewhere[f] + 0.5)}
     left = [counts.keys() & found(words) for words in toxic]
-    chosen: set[bytes] = set()
+    chosen = {f for f, n in counts.items() if n >= COMMON * least}
     while counts and (best := max(counts, key=lambda f: (counts[f], -len(f), f))) and counts[best] >= least:
         chosen.add(best)
         for telling in left:
