@@ -22,7 +22,7 @@ from fleetlens.llm.texts import annotate, pieces, text_bytes, whole_groups, writ
 
 WINDOW = 50
 #: Bits of the bitmap for each half window that repeats, and its largest size as a power of two (128 MB).
-BITS_EACH, MOST_BITS = 16, 30
+BITS_EACH, MOST_BITS = 32, 30
 #: Bits of the bitmap that one task builds and the driver receives at once.
 SLICE_BITS = 23
 
@@ -141,7 +141,8 @@ def _candidates(window: int, shared):
 
     ``place`` holds a checksum of the text above the word offset, so that rows
     that share a doc_id stay apart. A window already met in an earlier document
-    of the same batch is settled; others ask all documents.
+    of the same batch is settled; others ask all documents. Rows stay in the
+    order of the text, in which they take half the room.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = shared.value
@@ -159,8 +160,8 @@ def _candidates(window: int, shared):
                 ids = np.repeat(part.column(0).to_numpy(), counts)
                 hashes, places = np.concatenate(hashes), np.concatenate(places)
                 order = np.lexsort((ids, hashes))
-                hashes, ids, places = hashes[order], ids[order], places[order]
-                settled = ids > ids[np.searchsorted(hashes, hashes)]
+                settled = np.empty(len(ids), bool)
+                settled[order] = ids[order] > ids[order][np.searchsorted(hashes[order], hashes[order])]
                 # settled rows only pass through: any key spreads them, so that a common window fills no task
                 hashes[settled] = mix((ids ^ places)[settled].view(np.uint64))
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids), pa.array(places), pa.array(settled)],
