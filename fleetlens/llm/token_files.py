@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from fleetlens.llm.texts import pieces
 
 #: Spellings whose ids a worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 #: Marks a row without a document id in ``documents-*.bin``.
 NO_ID = np.iinfo(np.int64).min
 
@@ -34,6 +34,13 @@ NO_ID = np.iinfo(np.int64).min
 UNCUT = re.compile(r"[^\S \n]|[ \n][ \n]|\0")
 #: A word with punctuation behind it; byte-level tokenizers split between the two.
 WITH_MARKS = re.compile(r"([ ]?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]+)")
+PLAIN = re.compile(r"[ ]?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+#: How byte-level vocabularies spell bytes: visible Latin-1 characters stand for
+#: themselves, all other bytes for the code points from 256 on, in order.
+VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+OTHERS = [b for b in range(256) if b not in VISIBLE]
+SPELLED = {b: chr(b) for b in VISIBLE} | {b: chr(256 + i) for i, b in enumerate(OTHERS)}
 
 
 class Encoder(dict):
@@ -50,6 +57,7 @@ class Encoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
     def direct(self, text: str) -> bytes:
@@ -60,6 +68,9 @@ class Encoder(dict):
             ids = self["\n"] + self[piece[1:]]
         elif parts := WITH_MARKS.fullmatch(piece):
             ids = self[parts[1]] + self[parts[2]]
+        elif PLAIN.fullmatch(piece):  # never split further, so the model can take it as it is
+            spelled = "".join(map(SPELLED.__getitem__, piece.encode()))
+            ids = np.array([t.id for t in self.model.tokenize(spelled)], self.kind).tobytes()
         else:
             ids = self.direct(piece)
         if len(self) < REMEMBERED:
