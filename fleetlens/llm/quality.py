@@ -114,9 +114,9 @@ def learned(docs: DataFrame, labels: DataFrame) -> RuleModel:
     A document with contradicting labels counts once, with the larger one.
     """
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").cast("int").alias("label"))
-    found = docs.select("doc_id", "text").join(known, "doc_id")
     values = statistics(F.col("text"))
-    return fit(written(found.select("label", *[c.alias(n) for n, c in values.items()]), "statistics"))
+    described = docs.select("doc_id", *[c.alias(n) for n, c in values.items()])  # numbers are joined, not texts
+    return fit(written(described.join(known, "doc_id").select("label", *values), "statistics"))
 
 
 def scored(docs: DataFrame, model: RuleModel) -> DataFrame:

@@ -20,4 +20,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     for value, share in shares.items():
         limit = F.when(F.col("label") == value, share).otherwise(limit)
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(scale)) < limit)
-    return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
+    # the chosen ids are about ``rows`` whatever the input, so they go to the texts, not the texts to them
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
