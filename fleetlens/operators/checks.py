@@ -23,7 +23,7 @@ from fleetlens.sources import (
     scan_group_members,
     scan_lb_members,
     scan_nodes,
-    scan_volumes,
+    member_volumes,
     tagged_groups,
 )
 from fleetlens.operators.fleet import live_instances, map_instances_to_nodes
@@ -146,7 +146,7 @@ def _balancer():
     no_healthy = F.coalesce(_c("healthy"), F.lit(0)) == 0
     failing = F.coalesce(F.size("oos_ids"), F.lit(0)) > 0
     result = F.when(no_lb, "skipped").when(no_healthy, "pass").when(failing, "fail").otherwise("pass")
-    details = F.when(no_lb | no_healthy, _empty()).otherwise(_c("oos_ids"))
+    details = F.when(no_lb, _empty()).otherwise(_c("oos_ids"))
     return "etl_health_check", _c("deployment_env") != "staging", result, details
 
 
@@ -286,8 +286,7 @@ def member_health_check(clusters: DataFrame, groups: DataFrame) -> DataFrame:
 
 def volume_mismatch_check(clusters: DataFrame, groups: DataFrame, instances: DataFrame) -> DataFrame:
     """Fail when a member's data volume differs from the cluster's first volume."""
-    members = cluster_members(groups).select(*K, "instance_id")
-    vols = scan_volumes(instances).join(members, on=K + ["instance_id"], how="left_semi")
+    vols = member_volumes(instances, cluster_members(groups))
     first = (vols.groupBy(*K)
              .agg(F.min(F.struct("instance_id", "volume_id", "size", "iops", "throughput")).alias("ref")))
     differs = ~(F.col("size").eqNullSafe(F.col("ref.size"))

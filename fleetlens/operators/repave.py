@@ -99,10 +99,10 @@ def scale_in_selection(plan: DataFrame, groups: DataFrame, instances: DataFrame,
     else:
         counts = plan.select(*K).withColumn("n", F.lit(n))
     counts = counts.filter(F.col("n") > 0)
-    launch = scan_instances(instances).select(*K, "instance_id", "launch_time")
+    launch = instances.select("instance_id", "launch_time").dropDuplicates(["instance_id"])
     members = (cluster_members(groups).select(*K, "instance_id", "availability_zone")
                .join(counts, on=K)
-               .join(launch, on=K + ["instance_id"], how="left"))
+               .join(launch, on="instance_id", how="left"))
     zone_index = (F.when(F.col("availability_zone") == F.concat(F.col("region"), F.lit("a")), 0)
                   .when(F.col("availability_zone") == F.concat(F.col("region"), F.lit("b")), 1)
                   .when(F.col("availability_zone") == F.concat(F.col("region"), F.lit("c")), 2))
@@ -273,7 +273,10 @@ def _latest_captures(text_captures: DataFrame, sources) -> DataFrame:
 
 
 def cron_merge_plan(generations: DataFrame, text_captures: DataFrame) -> DataFrame:
-    """Cron lines and scripts of old nodes that the cron target node lacks."""
+    """Cron lines and scripts of old nodes that the cron target node lacks.
+
+    A target without a usable capture, as a fresh node has none, lacks them all.
+    """
     targets = cron_target_node(generations).filter(F.col("node_id").isNotNull()) \
         .withColumnRenamed("node_id", "target_node")
     caps = _latest_captures(text_captures, ("crontab", "scripts"))
@@ -288,11 +291,7 @@ def cron_merge_plan(generations: DataFrame, text_captures: DataFrame) -> DataFra
     old_items = lines.join(old, on=K + ["node_id"], how="left_semi").select(*K, "kind", "item").distinct()
     have = (lines.join(targets, on=K).filter(F.col("node_id") == F.col("target_node"))
             .select(*K, "kind", "item").distinct())
-    usable = (caps.join(targets, on=K).filter(F.col("node_id") == F.col("target_node"))
-              .select(*K, F.when(F.col("source") == "crontab", "cron").otherwise("script").alias("kind")))
-    return (old_items.join(usable, on=K + ["kind"], how="left_semi")
-            .join(have, on=K + ["kind", "item"], how="left_anti")
-            .join(targets, on=K)
+    return (old_items.join(have, on=K + ["kind", "item"], how="left_anti").join(targets, on=K)
             .select(*K, "target_node", "kind", "item"))
 
 
@@ -319,10 +318,13 @@ def lb_refresh_plan(maintenance_runs: DataFrame, groups: DataFrame) -> DataFrame
     return rows.join(conv, on=K).select(*K, "instance_id", "action", "converged")
 
 
-def _poll_minutes(node_status: DataFrame, clusters: DataFrame, as_of, timeout_minutes: int) -> DataFrame:
+def _poll_minutes(node_status: DataFrame, clusters: DataFrame, as_of,
+                  timeout_minutes: int | None) -> DataFrame:
     rows = (node_status.filter(F.col("observed_at") <= lit_ts(as_of))
             .join(clusters, on=K, how="left_semi")
             .withColumn("minute", F.date_trunc("minute", "observed_at")))
+    if timeout_minutes is None:
+        return rows
     first = rows.groupBy(*K).agg(F.min("minute").alias("_first"))
     end = F.col("_first") + F.expr(f"INTERVAL {int(timeout_minutes)} MINUTES")
     return rows.join(first, on=K).filter(F.col("minute") < end).drop("_first")
@@ -359,8 +361,11 @@ def connection_drain(generations: DataFrame, node_status: DataFrame, as_of=AS_OF
 
 
 def hydration_progress(generations: DataFrame, node_status: DataFrame, as_of=AS_OF,
-                       timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES) -> DataFrame:
-    """When new nodes stop receiving snapshots quickly, or a timeout with those still hydrating."""
+                       timeout_minutes: int | None = None) -> DataFrame:
+    """When new nodes stop receiving snapshots quickly, or a timeout with those still hydrating.
+
+    With ``timeout_minutes`` only that many minutes from a cluster's first poll count.
+    """
     new = generations.filter(F.col("generation") == "new").select(*K, "node_id")
     new_sets = new.groupBy(*K).agg(F.array_sort(F.collect_list("node_id")).alias("_new_ids"))
     counter = F.aggregate(F.transform("stores", lambda s: F.coalesce(

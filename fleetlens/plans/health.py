@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import AS_OF, lit_ts
 from fleetlens.schemas import K
-from fleetlens.sinks.store import append_new_keys, publish_version, write_csv
+from fleetlens.sinks.store import append_new_keys, upsert_version, write_csv
 from fleetlens.sources import FleetTables, fleet_clusters, scan_group_members, scan_lb_members, scan_nodes, tagged_groups
 from fleetlens.operators.fleet import live_instances
 from fleetlens.operators import checks
@@ -21,6 +21,7 @@ from fleetlens.operators.changefeeds import changefeed_metrics, changefeed_verdi
 from fleetlens.operators.workflow import (
     CHECK_ORDER,
     LOG_KEY,
+    STATE_KEY,
     append_check_results,
     failed_checks,
     pending_checks,
@@ -91,13 +92,13 @@ def health_check_workflow(t: FleetTables, out_dir: str, workflow_id: str, as_of=
     append_new_keys(spark, append_check_results(t.check_runs).select(*LOG_COLUMNS), log_path, LOG_KEY,
                     partition_by="workflow_id")
     started = record_workflow_start(clusters, t.check_runs, workflow_id, as_of)
-    started.write.mode("append").parquet(f"{out_dir}/workflow_state")
-    results = stamped_results(fleet_health_report(t, as_of), workflow_id, as_of, account).select(*LOG_COLUMNS)
+    append_new_keys(spark, started, f"{out_dir}/workflow_state", STATE_KEY)
+    results = stamped_results(fleet_health_report(t, as_of), workflow_id, as_of, account).select(*LOG_COLUMNS).checkpoint()
     appended, conflicts = append_new_keys(spark, results, log_path, LOG_KEY, partition_by="workflow_id")
     done = results.select(*K, "account", "workflow_id").distinct().select(
         *K, "account", "workflow_id", F.lit(CHECK_ORDER[-1]).alias("check_type"),
         lit_ts(as_of).alias("exec_time"), F.lit("Success").alias("status"), F.lit(0).alias("retry_count"))
-    state_version = publish_version(spark, done, f"{out_dir}/workflow_state_current")
+    state = upsert_version(spark, done, f"{out_dir}/workflow_state_current", STATE_KEY)
     log = spark.read.parquet(log_path)
     failures = failed_checks(log, workflow_id)
     report_chunks(failures, report_header(workflow_id)).write.mode("overwrite").parquet(f"{out_dir}/report")
@@ -105,7 +106,7 @@ def health_check_workflow(t: FleetTables, out_dir: str, workflow_id: str, as_of=
         write_csv(failures.select("cluster_name", "check_type", "check_result", "check_output"),
                   f"{out_dir}/failures_csv")
     return {"results": results, "appended": appended, "conflicts": conflicts, "log": log,
-            "state": spark.read.parquet(state_version)}
+            "state": state}
 
 
 def health_check_resume(t: FleetTables, out_dir: str, workflow_id: str, as_of=AS_OF) -> DataFrame:
@@ -129,5 +130,5 @@ def health_check_resume(t: FleetTables, out_dir: str, workflow_id: str, as_of=AS
                     .agg(F.max_by("check_type", "position").alias("check_type"))
                     .select(*K, "account", "workflow_id", "check_type", lit_ts(as_of).alias("exec_time"),
                             F.lit("Success").alias("status"), F.lit(0).alias("retry_count")))
-        publish_version(t.spark, advanced, f"{out_dir}/workflow_state_current")
+        upsert_version(t.spark, advanced, f"{out_dir}/workflow_state_current", STATE_KEY)
     return rows

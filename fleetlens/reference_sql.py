@@ -334,7 +334,7 @@ SELECT c.cluster_name, c.deployment_env, c.region, 'etl_health_check' AS check_t
        CASE WHEN NOT coalesce(h.has_lb, false) THEN 'skipped'
             WHEN coalesce(he.healthy, 0) = 0 THEN 'pass'
             WHEN o.ids IS NOT NULL THEN 'fail' ELSE 'pass' END AS check_result,
-       CASE WHEN NOT coalesce(h.has_lb, false) OR coalesce(he.healthy, 0) = 0 THEN []::VARCHAR[]
+       CASE WHEN NOT coalesce(h.has_lb, false) THEN []::VARCHAR[]
             ELSE coalesce(o.ids, []::VARCHAR[]) END AS details
 FROM fleet_clusters c LEFT JOIN has_lb h USING ({KEY}) LEFT JOIN healthy he USING ({KEY}) LEFT JOIN oos o USING ({KEY})
 WHERE c.deployment_env <> 'staging'"""
@@ -422,12 +422,13 @@ SELECT c.cluster_name, c.deployment_env, c.region, 'asg_health_check' AS check_t
        coalesce(p.bad, []::VARCHAR[]) AS details
 FROM fleet_clusters c LEFT JOIN per p USING ({KEY})"""
 
-VOLUME_MISMATCH_CHECK_SQL = _with(FLEET_CLUSTERS, TAGGED_GROUPS, GROUP_MEMBERS, TAGGED_INSTANCES) + f"""
+VOLUME_MISMATCH_CHECK_SQL = _with(FLEET_CLUSTERS, TAGGED_GROUPS, GROUP_MEMBERS) + f"""
 , vols AS (
   SELECT {KEY}, instance_id, v.volume_id AS volume_id, v.size AS size, v.iops AS iops, v.throughput AS throughput
-  FROM (SELECT {KEY}, instance_id, unnest(volumes) AS v FROM tagged_instances)
+  FROM (SELECT {KEY}, instance_id, unnest(volumes) AS v
+        FROM (SELECT DISTINCT {KEY}, instance_id FROM group_members)
+        JOIN (SELECT DISTINCT ON (instance_id) instance_id, volumes FROM instances) USING (instance_id))
   WHERE v.volume_type IN ('gp2', 'io1', 'io2', 'st1', 'sc1') AND v.size IS DISTINCT FROM 8
-    AND ({KEY}, instance_id) IN (SELECT {KEY}, instance_id FROM group_members)
 ), ref AS (
   SELECT * FROM vols
   QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY instance_id, volume_id) = 1
@@ -967,7 +968,7 @@ polls AS (
          date_trunc('minute', observed_at) AS minute
   FROM polls
 ), win AS (
-  SELECT * FROM quiet QUALIFY minute < min(minute) OVER (PARTITION BY {KEY}) + INTERVAL 60 MINUTE
+  SELECT * FROM quiet
 ), minutes AS (SELECT DISTINCT {KEY}, minute FROM win),
 q AS (
   SELECT {KEY}, minute, array_agg(DISTINCT node_id) AS quiet_ids FROM win WHERE is_quiet
@@ -1145,14 +1146,9 @@ CRON_MERGE_PLAN_SQL = _with(TAGGED_INSTANCES, LIVE_INSTANCES, SCAN_NODES, REPAVE
   SELECT DISTINCT i.cluster_name, i.deployment_env, i.region, i.kind, i.item
   FROM items i JOIN targets t ON t.cluster_name = i.cluster_name AND t.deployment_env = i.deployment_env
    AND t.region = i.region AND t.target_node = i.node_id
-), target_kinds AS (
-  SELECT DISTINCT u.cluster_name, u.deployment_env, u.region,
-         CASE WHEN u.source = 'crontab' THEN 'cron' ELSE 'script' END AS kind
-  FROM usable u JOIN targets t ON t.cluster_name = u.cluster_name AND t.deployment_env = u.deployment_env
-   AND t.region = u.region AND t.target_node = u.node_id
 )
 SELECT o.cluster_name, o.deployment_env, o.region, t.target_node, o.kind, o.item
-FROM old_items o JOIN targets t USING ({KEY}) JOIN target_kinds k USING ({KEY}, kind)
+FROM old_items o JOIN targets t USING ({KEY})
 WHERE t.target_node IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM have h WHERE h.cluster_name = o.cluster_name AND h.deployment_env = o.deployment_env
                   AND h.region = o.region AND h.kind = o.kind AND h.item = o.item)"""

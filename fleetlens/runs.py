@@ -413,7 +413,7 @@ def run_record_workflow_start(spark, data_dir):
     t = _t(spark, data_dir)
     rows = wf.record_workflow_start(_clusters(t), t.check_runs, NEW_WORKFLOW, AS_OF)
     path = shared_dir(spark, "workflow_state")
-    rows.write.mode("append").parquet(path)
+    append_new_keys(spark, rows, path, ["workflow_id", *K, "account"])
     return spark.read.parquet(path)
 
 
@@ -429,7 +429,7 @@ def run_export_failures_csv(spark, data_dir):
     rows = wf.failed_checks(_log(_t(spark, data_dir)), REPORT_WORKFLOW).select(
         "cluster_name", "check_type", "check_result", "check_output")
     path = write_csv(rows, shared_dir(spark, "failures_csv"))
-    return spark.read.option("header", True).csv(path).select(
+    return spark.read.options(header=True, quote='"', escape='"', multiLine=True).csv(path).select(
         *[F.col(c).cast("string") for c in ("cluster_name", "check_type", "check_result", "check_output")])
 
 

@@ -4,9 +4,8 @@
   a column (the workflow id); rows whose key is already logged come back as
   conflicts instead of overwriting.
 * A versioned table writes each new version to its own folder beside the
-  old ones and then publishes it by rewriting a one-line pointer, so a
-  reader never sees a half-written version and the path being read is
-  never overwritten.
+  old ones and then adds a numbered commit that names it. Nothing is
+  overwritten: a job that stops midway leaves the last commit in force.
 
 Both assume one writer per table.
 """
@@ -20,12 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Errors of a read that mean that no file was ever written.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet."""
     try:
         reader = spark.read if schema is None else spark.read.schema(schema)
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() not in NOTHING_WRITTEN:
+            raise
         return None
 
 
@@ -49,25 +54,28 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, keys: list[
     return appended, conflicts
 
 
-POINTER = "_published"
+COMMITS = "commits"
+
+
+COMMIT_SCHEMA = "number bigint, path string"
 
 
 def publish_version(spark: SparkSession, df: DataFrame, root: str) -> str:
     """Write ``df`` as a new version under ``root`` and publish it; return its path."""
     version = f"{root.rstrip('/')}/versions/{uuid.uuid4().hex}"
     df.write.mode("error").parquet(version)
-    spark.createDataFrame([(version,)], "path string").coalesce(1) \
-        .write.mode("overwrite").text(f"{root.rstrip('/')}/{POINTER}")
+    commits = f"{root.rstrip('/')}/{COMMITS}"
+    done = read_if_exists(spark, commits, COMMIT_SCHEMA)
+    number = 0 if done is None else done.agg(F.coalesce(F.max("number"), F.lit(0))).first()[0]
+    spark.createDataFrame([(number + 1, version)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(commits)
     return version
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame | None:
     """The currently published version of the table at ``root``, if any."""
-    try:
-        pointer = spark.read.text(f"{root.rstrip('/')}/{POINTER}").first()
-    except AnalysisException:
-        return None
-    return None if pointer is None else spark.read.parquet(pointer[0])
+    commits = read_if_exists(spark, f"{root.rstrip('/')}/{COMMITS}", COMMIT_SCHEMA)
+    newest = None if commits is None else commits.agg(F.max_by("path", "number")).first()[0]
+    return None if newest is None else spark.read.parquet(newest)
 
 
 def upsert_version(spark: SparkSession, new_rows: DataFrame, root: str, keys: list[str]) -> DataFrame:
@@ -79,8 +87,8 @@ def upsert_version(spark: SparkSession, new_rows: DataFrame, root: str, keys: li
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """One CSV file with a header row under ``path``."""
-    df.coalesce(1).write.mode("error").option("header", True).csv(path)
+    """CSV files with a header row each under ``path``; quotes are doubled, as CSV readers expect."""
+    df.write.mode("error").options(header=True, quote='"', escape='"').csv(path)
     return path
 
 

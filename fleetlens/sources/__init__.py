@@ -8,6 +8,7 @@ from fleetlens.sources.inventory import (
     scan_instances,
     scan_lb_members,
     scan_scaling_groups,
+    member_volumes,
     scan_volumes,
     tagged_groups,
 )
@@ -47,6 +48,7 @@ __all__ = [
     "scan_scaling_groups",
     "scan_settings",
     "scan_store_metrics",
+    "member_volumes",
     "scan_volumes",
     "scoped_tables",
     "snapshot_as_of",

@@ -86,8 +86,17 @@ def scan_instances(instances: DataFrame) -> DataFrame:
 
 def scan_volumes(instances: DataFrame, types=CHECKED_VOLUME_TYPES) -> DataFrame:
     """Data volumes of cluster instances of the checked types, boot volumes excluded."""
-    vols = (_tagged_instances(instances)
-            .select(*K, "instance_id", F.explode("volumes").alias("v"))
+    return _data_volumes(_tagged_instances(instances), types)
+
+
+def member_volumes(instances: DataFrame, members: DataFrame, types=CHECKED_VOLUME_TYPES) -> DataFrame:
+    """Data volumes of group members; the cluster is the group's, whatever the instance's own tag says."""
+    rows = instances.select("instance_id", "volumes").dropDuplicates(["instance_id"])
+    return _data_volumes(rows.join(members.select(*K, "instance_id").distinct(), on="instance_id"), types)
+
+
+def _data_volumes(instances: DataFrame, types) -> DataFrame:
+    vols = (instances.select(*K, "instance_id", F.explode("volumes").alias("v"))
             .select(*K, "instance_id", "v.volume_id", "v.volume_type", "v.size", "v.iops", "v.throughput"))
     return vols.filter(F.col("volume_type").isin(list(types))
                        & ~F.col("size").eqNullSafe(F.lit(BOOT_VOLUME_SIZE)))

@@ -39,6 +39,11 @@ TRANSITION_OUT = ("workflow_id string, cluster_name string, deployment_env strin
 _TRANSITION_STATE = "t0 long, best_obs long, best_status string, done boolean"
 
 
+def _wake(state: GroupState, due_us: int) -> None:
+    """Time out at ``due_us``, or as soon as possible when event time is past it."""
+    state.setTimeoutTimestamp(max(due_us // 1000, state.getCurrentWatermarkMs() + 1))
+
+
 def _deciding(goal: str, status: str) -> bool:
     if goal == "pause":
         return status not in ("running", "pause-requested")
@@ -76,20 +81,26 @@ def _transition_step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> It
     if outcome is None:
         state.update((t0, best_obs, best_status, False))
         due = best_obs if best_obs is not None else t0 + TRANSITION_TIMEOUT_S * _US + 1
-        state.setTimeoutTimestamp(due // 1000)
+        _wake(state, due)
         return
     state.update((t0, best_obs, best_status, True))
-    state.setTimeoutTimestamp((t0 + TRANSITION_TIMEOUT_S * _US + _TOMBSTONE_US) // 1000)
+    _wake(state, t0 + TRANSITION_TIMEOUT_S * _US + _TOMBSTONE_US)
     yield pd.DataFrame([{"workflow_id": workflow_id, "cluster_name": cluster_name,
                          "deployment_env": deployment_env, "region": region, "job_id": job_id,
                          "goal": goal, "outcome": outcome, "elapsed_s": float(elapsed)}])
 
 
 def stream_job_transitions(job_status: DataFrame, maintenance_runs: DataFrame) -> DataFrame:
-    """Outcome of each pause or resume request, emitted once per (workflow, job, goal)."""
+    """Outcome of each pause or resume request, emitted once per (workflow, job, goal).
+
+    Ordinary snapshots advance event time too. Filters on other columns than
+    the event time would be applied before the watermark, so the request
+    columns are tied to it first.
+    """
     t0 = (maintenance_runs.groupBy("run_id").agg(F.min("created_at").alias("t0"))
           .select(F.col("run_id").alias("workflow_id"), F.unix_micros("t0").alias("t0_us")))
-    polls = (job_status.withWatermark("observed_at", WATERMARK)
+    tied = {c: F.when(F.col("observed_at").isNotNull(), F.col(c)) for c in ("workflow_id", "poll_goal")}
+    polls = (job_status.withWatermark("observed_at", WATERMARK).withColumns(tied)
              .filter(F.col("poll_goal").isNotNull())
              .dropDuplicatesWithinWatermark(["workflow_id", *K, "job_id", "poll_goal", "observed_at", "status"])
              .join(t0, on="workflow_id")
@@ -159,9 +170,10 @@ def _hydration_step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Ite
             outcome, last_minute, last_pending = "done", minute, []
             break
         prev_quiet, last_minute, last_pending = all_quiet, minute, pending
-    if outcome is None and first_minute is not None and not buf \
-            and watermark_us >= first_minute + DEFAULT_TIMEOUT_MINUTES * _MINUTE_US:
-        outcome = "timeout"
+    if outcome is None and first_minute is not None:
+        deadline = first_minute + DEFAULT_TIMEOUT_MINUTES * _MINUTE_US
+        if watermark_us >= deadline and (not buf or buf[0][1] >= deadline):
+            outcome = "timeout"
     if outcome is None:
         state.update(([b[0] for b in buf], [b[1] for b in buf], [b[2] for b in buf], list(last.keys()),
                       list(last.values()), first_minute, prev_quiet, last_minute, last_pending, False))
@@ -169,10 +181,10 @@ def _hydration_step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Ite
         if first_minute is not None:
             next_due.append(first_minute + DEFAULT_TIMEOUT_MINUTES * _MINUTE_US)
         if next_due:
-            state.setTimeoutTimestamp(min(next_due) // 1000)
+            _wake(state, min(next_due))
         return
     state.update(([], [], [], [], [], first_minute, prev_quiet, last_minute, [], True))
-    state.setTimeoutTimestamp((first_minute + DEFAULT_TIMEOUT_MINUTES * _MINUTE_US + _TOMBSTONE_US) // 1000)
+    _wake(state, first_minute + DEFAULT_TIMEOUT_MINUTES * _MINUTE_US + _TOMBSTONE_US)
     yield pd.DataFrame([{"cluster_name": cluster_name, "deployment_env": deployment_env, "region": region,
                          "outcome": outcome,
                          "poll_minute": pd.Timestamp(last_minute, unit="us", tz="UTC") if last_minute is not None

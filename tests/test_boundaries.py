@@ -149,7 +149,7 @@ def test_lb_health_check_states(spark):
     assert verdict(None) == ("skipped", [])
     assert verdict(("lb", [])) == ("pass", [])
     assert verdict(("lb", [("i-1", "OutOfService")])) == ("fail", ["i-1"])
-    assert verdict(("lb", [("i-1", "OutOfService")]), health="Unhealthy") == ("pass", [])
+    assert verdict(("lb", [("i-1", "OutOfService")]), health="Unhealthy") == ("pass", ["i-1"])
 
 
 def test_volume_check_null_equals_null(spark):
