@@ -114,7 +114,7 @@ def exchange_clusters(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = S
             columns = (entropy(table + behind[:, None]) - entropy(table)).sum(0)
             same = np.diag(table)
             corner = (entropy(same + ahead + behind + own) - entropy(same + ahead) - entropy(same + behind) + entropy(same))
-            sums_out, sums_in = table.sum(1), table.sum(0)
+            sums_out, sums_in = table.sum(1) + behind, table.sum(0) + ahead  # the others' pairs with the unit stay
             n_out, n_in = ahead.sum() + own, behind.sum() + own
             gain = (rows + columns + corner - entropy(sums_out + n_out) + entropy(sums_out)
                     - entropy(sums_in + n_in) + entropy(sums_in))
