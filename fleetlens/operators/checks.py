@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions import AS_OF, epoch
+from fleetlens.functions import AS_OF, epoch, lit_ts
 from fleetlens.schemas import K
 from fleetlens.sources import (
     cluster_members,
@@ -284,6 +284,18 @@ def member_health_check(clusters: DataFrame, groups: DataFrame) -> DataFrame:
     return _emit(_with(clusters, feats), _members())
 
 
+def node_liveness_check(clusters: DataFrame, node_status: DataFrame, as_of=AS_OF, threshold_s: int = 300) -> DataFrame:
+    """Fail when a node's last heartbeat is more than ``threshold_s`` seconds old."""
+    age_us = F.unix_micros(lit_ts(as_of)) - F.unix_micros("updated_at")
+    stale = F.when(age_us > threshold_s * 1_000_000, F.col("node_id"))
+    nodes = (scan_nodes(node_status, as_of).groupBy(*K)
+             .agg(F.array_sort(F.collect_list(stale)).alias("stale")))
+    out = clusters.select(*K).join(nodes, on=K, how="left").select(
+        *K, F.when(F.col("stale").isNull(), "error").when(F.size("stale") > 0, "fail").otherwise("pass").alias("check_result"),
+        _ids_text(F.col("stale")).alias("details"))
+    return _verdicts(out, "node_liveness_check")
+
+
 def volume_mismatch_check(clusters: DataFrame, groups: DataFrame, instances: DataFrame) -> DataFrame:
     """Fail when a member's data volume differs from the cluster's first volume."""
     vols = member_volumes(instances, cluster_members(groups))

@@ -167,6 +167,11 @@ def run_member_health_check(spark, data_dir):
     return checks.member_health_check(_clusters(t), t.scaling_groups)
 
 
+def run_node_liveness_check(spark, data_dir):
+    t = _t(spark, data_dir)
+    return checks.node_liveness_check(_clusters(t), t.node_status, AS_OF)
+
+
 def run_volume_mismatch_check(spark, data_dir):
     t = _t(spark, data_dir)
     return checks.volume_mismatch_check(_clusters(t), t.scaling_groups, t.instances)
