@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import AS_OF, lit_ts, tag_value
 from fleetlens.schemas import K
+from fleetlens.sources import user_request_rejects, user_requests
 
 # Privileges that write or change objects; a read-only user should hold none.
 WRITE_PRIVILEGES = ("INSERT", "UPDATE", "DELETE", "CREATE", "DROP", "ALL")
@@ -164,3 +165,36 @@ def register_users(registry: DataFrame, missing: DataFrame, credentials: DataFra
     old = registry.select(*K, "account", "database_name", "role_name", "certificate_path",
                           "created_at", "updated_at", F.lit(False).alias("is_new"))
     return old.unionByName(rows)
+
+
+def access_review(text_captures: DataFrame, registry: DataFrame) -> DataFrame:
+    """Compare registered database users with the access manifests, one finding each.
+
+    A user that no manifest names is only ``unrequested`` when the cluster's
+    manifest could be read and no rejected line mentions the role; otherwise
+    the case is ``unclear``, so a mistyped line never marks a user for removal.
+    """
+    user = [*K, "account", "role_name"]
+    requested = user_requests(text_captures).select(
+        *K, default_account().alias("account"), "role_name", "user_type", F.col("database_name").alias("requested_database"))
+    registered = registry.dropDuplicates(user).select(
+        *user, F.col("database_name").alias("registered_database"), "certificate_path", F.lit(True).alias("registered"))
+    readable = (text_captures.filter((F.col("source") == "user_manifest") & F.col("stdout").isNotNull())
+                .select(F.col("object_key").alias("cluster_name"), "deployment_env", "region").distinct()
+                .withColumn("readable", F.lit(True)))
+    trimmed = F.transform(F.split("line", ":"), lambda part: F.regexp_replace(part, r"^\s+|\s+$", ""))
+    mentions = user_request_rejects(text_captures).select(
+        "object_key", "deployment_env", "region", F.explode(trimmed).alias("role_name")).distinct()
+    mentioned = (registered.select(*K, "role_name").distinct().join(mentions, on=["deployment_env", "region", "role_name"])
+                 .filter((F.col("object_key") == F.col("cluster_name"))
+                         | F.col("object_key").startswith(F.concat("cluster_name", F.lit("_"))))
+                 .select(*K, "role_name").distinct().withColumn("mentioned", F.lit(True)))
+    both = (requested.join(registered, on=user, how="full").join(readable, on=K, how="left")
+            .join(mentioned, on=[*K, "role_name"], how="left"))
+    unclear = (F.col("account") != default_account()) | F.col("readable").isNull() | F.col("mentioned").isNotNull()
+    finding = (F.when(F.col("registered").isNull(), "missing")
+               .when(F.col("user_type").isNull(), F.when(unclear, "unclear").otherwise("unrequested"))
+               .when(F.col("requested_database") != F.col("registered_database"), "other_database")
+               .when((F.col("user_type") == "readonly") & F.col("certificate_path").isNull(), "no_certificate")
+               .otherwise("ok"))
+    return both.select(*user, "requested_database", "registered_database", finding.alias("finding"))

@@ -19,6 +19,7 @@ from fleetlens.functions import AS_OF, epoch, lit_ts
 from fleetlens.schemas import K
 from fleetlens.sources import (
     cluster_members,
+    job_snapshot_as_of,
     latest_catalog,
     scan_group_members,
     scan_lb_members,
@@ -296,6 +297,21 @@ def node_liveness_check(clusters: DataFrame, node_status: DataFrame, as_of=AS_OF
     return _verdicts(out, "node_liveness_check")
 
 
+def backup_recency_check(clusters: DataFrame, job_status: DataFrame, catalog: DataFrame, as_of=AS_OF,
+                         max_age_hours: float = 25) -> DataFrame:
+    """Fail when the last successful backup finished more than ``max_age_hours`` ago, or never did."""
+    done = job_snapshot_as_of(job_status, as_of).filter(
+        (F.col("job_type") == "BACKUP") & (F.col("status") == "succeeded") & F.col("finished").isNotNull())
+    last = done.groupBy(*K).agg(F.max(F.struct("finished", (-F.col("job_id")).alias("minus_id"))).alias("last"))
+    readable = latest_catalog(catalog, as_of).select(*K, F.col("collection_error").isNull().alias("readable"))
+    age_us = F.unix_micros(lit_ts(as_of)) - F.unix_micros("last.finished")
+    known = F.coalesce("readable", F.lit(False))
+    out = _with(clusters, readable, last).select(
+        *K, F.when(~known, "error").when(age_us <= int(max_age_hours * 3_600_000_000), "pass").otherwise("fail").alias("check_result"),
+        F.when(known & F.col("last").isNotNull(), F.array((-F.col("last.minus_id")).cast("string"))).alias("details"))
+    return _verdicts(out, "backup_recency_check")
+
+
 def volume_mismatch_check(clusters: DataFrame, groups: DataFrame, instances: DataFrame) -> DataFrame:
     """Fail when a member's data volume differs from the cluster's first volume."""
     vols = member_volumes(instances, cluster_members(groups))

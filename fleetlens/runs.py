@@ -18,11 +18,12 @@ from fleetlens.schemas import K
 from fleetlens.session import shared_dir
 from fleetlens.sinks.store import append_new_keys, publish_version, upsert_version, write_csv, write_json_lines
 from fleetlens import sources as src
-from fleetlens.operators import access, alerts, changefeeds as cf, checks, exclusions, fleet, monitoring, repave as rp
+from fleetlens.operators import access, alerts, changefeeds as cf, checks, exclusions, fleet, monitoring, repave as rp, trends
 from fleetlens.operators.changelog import change_log_events
 from fleetlens.operators import workflow as wf
+from fleetlens.operators.incidents import health_incidents
 from fleetlens.plans import access as access_plans
-from fleetlens.plans import health
+from fleetlens.plans import health, metric_history
 from fleetlens.plans import repave as repave_plans
 
 REPORT_WORKFLOW = "hc-20261201-0030"
@@ -172,6 +173,11 @@ def run_node_liveness_check(spark, data_dir):
     return checks.node_liveness_check(_clusters(t), t.node_status, AS_OF)
 
 
+def run_backup_recency_check(spark, data_dir):
+    t = _t(spark, data_dir)
+    return checks.backup_recency_check(_clusters(t), t.job_status, t.catalog_snapshots, AS_OF)
+
+
 def run_volume_mismatch_check(spark, data_dir):
     t = _t(spark, data_dir)
     return checks.volume_mismatch_check(_clusters(t), t.scaling_groups, t.instances)
@@ -227,6 +233,11 @@ def run_job_transitions(spark, data_dir):
     return cf.job_transitions(t.job_status, t.maintenance_runs)
 
 
+def run_changefeed_lag_trend(spark, data_dir):
+    t = _t(spark, data_dir)
+    return trends.changefeed_lag_trend(t.job_status, t.changefeed_history, as_of=AS_OF)
+
+
 # --- repave ----------------------------------------------------------------------
 
 def run_capacity_plan(spark, data_dir):
@@ -343,6 +354,21 @@ def run_cpu_throttle_decision(spark, data_dir):
     return monitoring.cpu_throttle_decision(t.metric_samples, t.catalog_snapshots)
 
 
+def run_disk_full_forecast(spark, data_dir):
+    return trends.disk_full_forecast(_t(spark, data_dir).metric_samples, AS_OF)
+
+
+def run_maintenance_impact(spark, data_dir):
+    t = _t(spark, data_dir)
+    return trends.maintenance_impact(t.maintenance_runs, t.metric_samples, t.job_status, AS_OF)
+
+
+def run_metric_history(spark, data_dir):
+    root = shared_dir(spark, "metric_history")
+    metric_history.load_samples(spark, _t(spark, data_dir).metric_samples, root)
+    return metric_history.stored_history(spark, root)
+
+
 # --- access ------------------------------------------------------------------------
 
 def _missing(t):
@@ -377,6 +403,11 @@ def run_user_provisioning(spark, data_dir):
     return access_plans.user_provisioning(_t(spark, data_dir), shared_dir(spark, "user_provisioning"), AS_OF)
 
 
+def run_access_review(spark, data_dir):
+    t = _t(spark, data_dir)
+    return access.access_review(t.text_captures, t.user_registry)
+
+
 # --- alerts ----------------------------------------------------------------------
 
 def run_mute_rule_plan(spark, data_dir):
@@ -459,6 +490,11 @@ def run_health_check_resume(spark, data_dir):
                                       REPORT_WORKFLOW, AS_OF)
 
 
+def run_health_incidents(spark, data_dir):
+    out = health.health_check_workflow(_t(spark, data_dir), shared_dir(spark, "health_check"), NEW_WORKFLOW, AS_OF)
+    return health_incidents(out["log"], NEW_WORKFLOW)
+
+
 # --- exclusions ---------------------------------------------------------------------
 
 def run_discover_nodes(spark, data_dir):

@@ -95,6 +95,14 @@ JOB_STATUS = _struct(
     ("workflow_id", _S),
 )
 
+CHANGEFEED_HISTORY = _struct(
+    *_key_fields(),
+    ("job_id", _L),
+    ("observed_at", _TS),
+    ("status", _S),
+    ("high_water_timestamp", _NANOS),
+)
+
 EXCLUSION = _struct(("azs", T.ArrayType(_S)), ("nodes", T.ArrayType(_L)), ("is_valid", _B))
 
 CATALOG_SNAPSHOTS = _struct(
@@ -191,6 +199,7 @@ TABLES: dict[str, T.StructType] = {
     "instances": INSTANCES,
     "node_status": NODE_STATUS,
     "job_status": JOB_STATUS,
+    "changefeed_history": CHANGEFEED_HISTORY,
     "catalog_snapshots": CATALOG_SNAPSHOTS,
     "metric_samples": METRIC_SAMPLES,
     "check_runs": CHECK_RUNS,

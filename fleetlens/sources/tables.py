@@ -44,6 +44,10 @@ class FleetTables:
     def job_status(self) -> DataFrame:
         return self.table("job_status")
 
+    @cached_property
+    def changefeed_history(self) -> DataFrame:
+        return self.table("changefeed_history")
+
     @cached_property
     def catalog_snapshots(self) -> DataFrame:
         return self.table("catalog_snapshots")
