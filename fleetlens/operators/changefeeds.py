@@ -36,26 +36,43 @@ FAILED_AGE_LIMIT = 259200
 TRANSITION_TIMEOUT_S = 300
 
 
-def recent_jobs(job_status: DataFrame, as_of=AS_OF, types=DEFAULT_JOB_TYPES) -> DataFrame:
-    """Jobs of ``types`` that are unfinished or finished less than 12 h before ``as_of``."""
-    snap = job_snapshot_as_of(job_status, as_of)
+# What is told about a recent job, beside its key.
+RECENT_JOB_COLUMNS = ("job_type", "status", "running_status", "error", "description", "finished",
+                      "high_water_timestamp", "coordinator_id")
+
+
+def recent_jobs(job_status: DataFrame, as_of=AS_OF, types=DEFAULT_JOB_TYPES, fields=RECENT_JOB_COLUMNS) -> DataFrame:
+    """Jobs of ``types`` that are unfinished or finished less than 12 h before ``as_of``.
+
+    ``job_type``, ``status`` and ``finished`` come along whatever ``fields`` names.
+    """
+    columns = [c for c in RECENT_JOB_COLUMNS if c in ("job_type", "status", "finished", *fields)]
+    snap = job_snapshot_as_of(job_status, as_of, columns)
     cutoff = lit_ts(as_of) - F.expr(f"INTERVAL {int(RECENT_WINDOW.total_seconds())} SECONDS")
     keep = (F.col("job_type").isin(list(types)) & ~F.col("job_type").isin(list(AUTOMATIC_JOB_TYPES))
             & (F.col("finished").isNull() | (F.col("finished") > cutoff)))
-    return snap.filter(keep).select(*K, "job_id", "job_type", "status", "running_status", "error",
-                                    "description", "finished", "high_water_timestamp", "coordinator_id")
+    return snap.filter(keep).select(*K, "job_id", *columns)
 
 
 def _initial_scan_only(description) -> F.Column:
     return F.coalesce(description.contains(INITIAL_SCAN_ONLY), F.lit(False))
 
 
-def changefeed_metrics(job_status: DataFrame, as_of=AS_OF) -> DataFrame:
-    """Lag, finish age and initial-scan flag of each recent changefeed."""
+def changefeed_metrics(job_status: DataFrame, as_of=AS_OF, texts: bool = True) -> DataFrame:
+    """Lag, finish age and initial-scan flag of each recent changefeed.
+
+    Without ``texts``, error and description are left out, and of each
+    description only the initial-scan option is read on.
+    """
     now = F.lit(epoch(as_of)).cast("bigint")
-    feeds = recent_jobs(job_status, as_of).filter(F.col("job_type") == "CHANGEFEED")
+    shown, fields = ["error", "description"], RECENT_JOB_COLUMNS
+    if not texts:
+        option = F.when(F.col("description").contains(INITIAL_SCAN_ONLY), INITIAL_SCAN_ONLY)
+        job_status = job_status.withColumn("description", option)
+        shown, fields = [], ["running_status", "description", "high_water_timestamp"]
+    feeds = recent_jobs(job_status, as_of, fields=fields).filter(F.col("job_type") == "CHANGEFEED")
     return feeds.select(
-        *K, "job_id", "status", "running_status", "error", "description",
+        *K, "job_id", "status", "running_status", *shown,
         (nanos_to_seconds_half_up(F.col("high_water_timestamp")) - now).alias("latency"),
         (epoch_seconds_half_up(F.col("finished")) - now).alias("finished_ago_seconds"),
         _initial_scan_only(F.col("description")).alias("is_initial_scan_only"),
@@ -124,7 +141,7 @@ DRIFT_SEVERITY = ("failed", "paused", "unexpected")
 
 def changefeed_drift(saved: DataFrame, job_status: DataFrame, as_of=AS_OF) -> DataFrame:
     """Saved feeds that have since failed, paused or been canceled, with the run's gate."""
-    current = job_snapshot_as_of(job_status, as_of).select(*K, "job_id", F.col("status").alias("current_status"))
+    current = job_snapshot_as_of(job_status, as_of, ["status"]).select(*K, "job_id", F.col("status").alias("current_status"))
     j = saved.select("workflow_id", *K, "job_id", F.col("status").alias("saved_status")).join(
         current, on=K + ["job_id"])
     drift = (F.when(F.col("current_status") == "failed", "failed")
@@ -150,7 +167,7 @@ def changefeed_action_plan(maintenance_runs: DataFrame, job_status: DataFrame, p
         raise ValueError(f"phase must be one of {PHASES}")
     clusters = (repaves_in_progress(maintenance_runs)
                 .filter(F.size("old_instance_ids") > 0).select(*K))
-    feeds = (recent_jobs(job_status, as_of).filter(F.col("job_type") == "CHANGEFEED")
+    feeds = (recent_jobs(job_status, as_of, fields=["coordinator_id"]).filter(F.col("job_type") == "CHANGEFEED")
              .join(clusters, on=K, how="left_semi"))
     if phase == "resume":
         feeds = feeds.filter(F.col("status") == "paused")

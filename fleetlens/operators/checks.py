@@ -300,7 +300,7 @@ def node_liveness_check(clusters: DataFrame, node_status: DataFrame, as_of=AS_OF
 def backup_recency_check(clusters: DataFrame, job_status: DataFrame, catalog: DataFrame, as_of=AS_OF,
                          max_age_hours: float = 25) -> DataFrame:
     """Fail when the last successful backup finished more than ``max_age_hours`` ago, or never did."""
-    done = job_snapshot_as_of(job_status, as_of).filter(
+    done = job_snapshot_as_of(job_status, as_of, ["job_type", "finished"]).filter(
         (F.col("job_type") == "BACKUP") & (F.col("status") == "succeeded") & F.col("finished").isNotNull())
     last = done.groupBy(*K).agg(F.max(F.struct("finished", (-F.col("job_id")).alias("minus_id"))).alias("last"))
     readable = latest_catalog(catalog, as_of).select(*K, F.col("collection_error").isNull().alias("readable"))

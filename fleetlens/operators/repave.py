@@ -195,7 +195,7 @@ PREFLIGHT_FLAGS = ("backup_running", "restore_running", "schema_change_running",
 def preflight_gate(clusters: DataFrame, job_status: DataFrame, groups: DataFrame, node_status: DataFrame,
                    as_of=AS_OF) -> DataFrame:
     """All seven repave blockers per cluster, each computed; ready when none holds."""
-    jobs = recent_jobs(job_status, as_of)
+    jobs = recent_jobs(job_status, as_of, fields=["status"])
     running = F.col("status") == "running"
     job_flags = (jobs.groupBy(*K).agg(
         F.bool_or(running & (F.col("job_type") == "BACKUP")).alias("backup_running"),

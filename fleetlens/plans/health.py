@@ -46,7 +46,7 @@ def fleet_health_report(t: FleetTables, as_of=AS_OF, include_volumes: bool = Fal
     # the status history is read once; the view is small next to that history.
     nodes = scan_nodes(t.node_status, as_of).checkpoint(eager=True)
     tagged = tagged_groups(t.scaling_groups)
-    verdicts = changefeed_verdicts(changefeed_metrics(t.job_status, as_of))
+    verdicts = changefeed_verdicts(changefeed_metrics(t.job_status, as_of, texts=False))
     features = [
         checks.catalog_features(t.catalog_snapshots, as_of),
         checks.node_features(nodes),

@@ -155,7 +155,7 @@ def run_orphan_check(spark, data_dir):
 
 
 def _verdicts(t, as_of=AS_OF):
-    return cf.changefeed_verdicts(cf.changefeed_metrics(t.job_status, as_of))
+    return cf.changefeed_verdicts(cf.changefeed_metrics(t.job_status, as_of, texts=False))
 
 
 def run_changefeed_check(spark, data_dir):

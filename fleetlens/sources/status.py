@@ -105,14 +105,17 @@ JOB_COLUMNS = ["cluster_name", "deployment_env", "region", "job_id", "observed_a
                "high_water_timestamp", "coordinator_id", "poll_goal", "workflow_id"]
 
 
-def job_snapshot_as_of(job_status: DataFrame, as_of=AS_OF) -> DataFrame:
+def job_snapshot_as_of(job_status: DataFrame, as_of=AS_OF, fields=JOB_COLUMNS) -> DataFrame:
     """Each job's last observed state at or before ``as_of``.
 
+    Statement and error texts are long, so callers that need few columns name
+    them in ``fields``; the key, ``observed_at`` and ``status`` always come along.
+
     Ties on ``observed_at`` go to a request poll (non-null ``poll_goal``),
     then to the greater status text, then to the rest of the row, so the
     pick never depends on row order.
     """
-    rest = [c for c in JOB_COLUMNS if c not in (*K, "job_id", "observed_at", "status")]
+    rest = [c for c in JOB_COLUMNS if c in fields and c not in (*K, "job_id", "observed_at", "status")]
     rows = job_status.filter(F.col("observed_at") <= lit_ts(as_of))
     picked = (rows.groupBy(*K, "job_id")
               .agg(F.max(F.struct(
@@ -120,7 +123,8 @@ def job_snapshot_as_of(job_status: DataFrame, as_of=AS_OF) -> DataFrame:
                   F.col("poll_goal").isNotNull().alias("_has_goal"),
                   F.col("status").alias("status"),
                   *[F.col(c).alias(c) for c in rest])).alias("j")))
-    return picked.select(*K, "job_id", *[F.col(f"j.{c}").alias(c) for c in JOB_COLUMNS[4:]])
+    kept = [c for c in JOB_COLUMNS if c in ("observed_at", "status", *rest)]
+    return picked.select(*K, "job_id", *[F.col(f"j.{c}").alias(c) for c in kept])
 
 
 def jobs_as_of_each(job_status: DataFrame, points: DataFrame) -> DataFrame:
