@@ -8,7 +8,6 @@ from fleetlens.functions.exprs import (
     lit_ts,
     nanos_to_seconds_half_up,
     size_to_mib,
-    sorted_strings,
     tag_value,
 )
 
@@ -20,6 +19,5 @@ __all__ = [
     "lit_ts",
     "nanos_to_seconds_half_up",
     "size_to_mib",
-    "sorted_strings",
     "tag_value",
 ]

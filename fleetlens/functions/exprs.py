@@ -69,8 +69,3 @@ def size_to_mib(value: Column) -> Column:
     unit = F.regexp_extract(text, _SIZE_PATTERN, 3)
     factor = F.create_map(*[x for u, f in _MIB_PER_UNIT.items() for x in (F.lit(u), F.lit(f))])
     return F.when(text.rlike(_SIZE_PATTERN), number * F.try_element_at(factor, unit))
-
-
-def sorted_strings(values: Column) -> Column:
-    """Sort an array of strings ascending, keeping an empty array for NULL."""
-    return F.coalesce(F.array_sort(values), F.array().cast("array<string>"))

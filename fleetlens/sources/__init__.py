@@ -15,7 +15,6 @@ from fleetlens.sources.inventory import (
 from fleetlens.sources.documents import read_manifest_objects, scan_metric_envelopes
 from fleetlens.sources.manifests import manifest_lines, user_request_rejects, user_requests
 from fleetlens.sources.status import (
-    catalog_readable,
     clean_metric_samples,
     job_snapshot_as_of,
     jobs_as_of_each,
@@ -29,7 +28,6 @@ from fleetlens.sources.tables import FleetTables, read_table, scoped_tables
 
 __all__ = [
     "FleetTables",
-    "catalog_readable",
     "clean_metric_samples",
     "cluster_catalog",
     "cluster_members",

@@ -85,11 +85,6 @@ def latest_catalog(catalog: DataFrame, as_of=AS_OF, readable_only: bool = False)
             .select(*K, "c.*"))
 
 
-def catalog_readable(catalog: DataFrame, as_of=AS_OF) -> DataFrame:
-    """``K, readable``: whether the latest collection at ``as_of`` succeeded."""
-    return latest_catalog(catalog, as_of).select(*K, F.col("collection_error").isNull().alias("readable"))
-
-
 def scan_settings(catalog: DataFrame, as_of=AS_OF) -> DataFrame:
     """Settings of each cluster's latest successful collection, sizes in MiB."""
     latest = latest_catalog(catalog, as_of, readable_only=True)
