@@ -2,7 +2,7 @@
 certificate credentials and the registry rows to insert.
 
 No statement is executed and no password is handled: the privilege
-matrix is data, joined (broadcast, it is a fixed table of about a hundred
+matrix is data, joined (a fixed table of about a hundred
 rows) onto the users that need it.
 """
 
@@ -125,8 +125,7 @@ def missing_users(requests: DataFrame, registry: DataFrame, account: str | None
 def role_grants(missing: DataFrame, policy: DataFrame) -> DataFrame:
     """Privilege rows per missing user; flags writes granted to read-only users."""
     users = missing.filter(~F.col("key_conflict"))
-    rules = F.broadcast(policy.distinct())
-    return (users.join(rules, on="user_type")
+    return (users.join(policy.distinct(), on="user_type")
             .select(*K, "role_name", "database_name", "user_type", "scope", "privilege", "is_default",
                     ((F.col("user_type") == "readonly") & F.col("privilege").isin(list(WRITE_PRIVILEGES)))
                     .alias("write_on_readonly")))

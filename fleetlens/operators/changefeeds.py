@@ -112,14 +112,17 @@ def repave_workflow_starts(maintenance_runs: DataFrame) -> DataFrame:
                     *[F.col(f"s.{k}").alias(k) for k in K], F.col("s.created_at").alias("t")))
 
 
-def changefeed_start_snapshot(maintenance_runs: DataFrame, job_status: DataFrame) -> DataFrame:
-    """Changefeeds of each repave run as of its start, ready to be saved.
+def changefeed_start_snapshot(maintenance_runs: DataFrame, job_status: DataFrame,
+                              runs: DataFrame | None = None) -> DataFrame:
+    """Changefeeds of each repave run (of those in ``runs``, if given) as of its start, ready to be saved.
 
     Each run is paired only with its own cluster's jobs (a join on ``K``),
     and each job's state at the run start is a grouped ``max`` per run and
     job rather than a window over the cluster.
     """
     starts = repave_workflow_starts(maintenance_runs)
+    if runs is not None:
+        starts = starts.join(runs.select(F.col("run_id").alias("workflow_id"), *K), on=["workflow_id", *K], how="left_semi")
     points = starts.select(*K, F.col("workflow_id").alias("point_id"), "t")
     jobs = jobs_as_of_each(job_status, points).drop("workflow_id").withColumnRenamed("point_id", "workflow_id")
     feeds = (jobs.filter((F.col("job_type") == "CHANGEFEED") & ~F.col("status").isin("failed", "canceled"))

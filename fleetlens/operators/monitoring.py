@@ -41,23 +41,21 @@ def cpu_samples(samples: DataFrame) -> DataFrame:
     return clean
 
 
-def sustained_cpu(samples: DataFrame, as_of=AS_OF, threshold: float = CPU_THRESHOLD) -> DataFrame:
-    """Per cluster: the minimum over the last five minutes of the 10 s step averages."""
-    now = epoch(as_of)
+def _first_step(end: dt.datetime) -> int:
+    """The first step of the five minutes up to ``end``, in epoch seconds."""
+    return (epoch(end) - WINDOW_SECONDS) // STEP_SECONDS * STEP_SECONDS + STEP_SECONDS
+
+
+def least_step_averages(samples: DataFrame, **ends: dt.datetime) -> DataFrame:
+    """Per cluster and for each named end: the minimum over the five minutes up
+    to it of the 10 s step averages. All of them come from one read of the samples."""
     step_us = STEP_SECONDS * _MICROS
-    first_step = (now - WINDOW_SECONDS) // STEP_SECONDS * STEP_SECONDS + STEP_SECONDS
-    earliest = first_step - LOOKBACK_SECONDS
-    clean = cpu_samples(samples)
-    # Clusters with any valid CPU sample, from the key columns alone (the
-    # de-duplication keeps every cluster that has one).
-    clusters = (samples.filter((F.col("metric") == CPU_METRIC) & F.col("value").isNotNull())
-                .select(*K).distinct())
-    recent = clean.filter((F.col("ts") >= lit_ts(dt.datetime.fromtimestamp(earliest, dt.timezone.utc)))
-                          & (F.col("ts") <= lit_ts(as_of)))
+    first_step, now = min(map(_first_step, ends.values())), max(map(epoch, ends.values()))
+    earliest = dt.datetime.fromtimestamp(first_step - LOOKBACK_SECONDS, dt.timezone.utc)
+    recent = cpu_samples(samples).filter((F.col("ts") >= lit_ts(earliest)) & (F.col("ts") <= lit_ts(max(ends.values()))))
     w = Window.partitionBy(*K, "node_id").orderBy("ts")
     t = F.unix_micros("ts")
-    nxt = F.lead(t).over(w)
-    covered = (recent.withColumn("_t", t).withColumn("_next", nxt)
+    covered = (recent.withColumn("_t", t).withColumn("_next", F.lead(t).over(w))
                .withColumn("_from", F.greatest(
                    F.expr(f"CAST(CEIL(_t / {step_us}) AS BIGINT)") * step_us, F.lit(first_step * _MICROS)))
                .withColumn("_to", F.least(
@@ -70,10 +68,24 @@ def sustained_cpu(samples: DataFrame, as_of=AS_OF, threshold: float = CPU_THRESH
                                           F.col("_to") - F.pmod(F.col("_to"), F.lit(step_us)),
                                           F.lit(step_us))).alias("step")))
     per_step = steps.groupBy(*K, "step").agg(F.avg("value").alias("avg_cpu"))
-    per_cluster = per_step.groupBy(*K).agg(F.min("avg_cpu").alias("min_avg_cpu"))
-    return (clusters.join(per_cluster, on=K, how="left")
-            .select(*K, "min_avg_cpu",
-                    F.coalesce(F.col("min_avg_cpu") > threshold, F.lit(False)).alias("exceeded")))
+    return per_step.groupBy(*K).agg(*[
+        F.min(F.when(F.col("step").between(_first_step(end) * _MICROS, epoch(end) * _MICROS), F.col("avg_cpu"))).alias(name)
+        for name, end in ends.items()])
+
+
+def _sampled_clusters(samples: DataFrame) -> DataFrame:
+    """Clusters with any valid CPU sample, from the key columns alone."""
+    return samples.filter((F.col("metric") == CPU_METRIC) & F.col("value").isNotNull()).select(*K).distinct()
+
+
+def _exceeds(average: str, threshold: float) -> F.Column:
+    return F.coalesce(F.col(average) > threshold, F.lit(False))
+
+
+def sustained_cpu(samples: DataFrame, as_of=AS_OF, threshold: float = CPU_THRESHOLD) -> DataFrame:
+    """Per cluster: the minimum over the last five minutes of the 10 s step averages."""
+    return (_sampled_clusters(samples).join(least_step_averages(samples, min_avg_cpu=as_of), on=K, how="left")
+            .select(*K, "min_avg_cpu", _exceeds("min_avg_cpu", threshold).alias("exceeded")))
 
 
 def rate_throttle_plan(catalog: DataFrame, as_of=AS_OF) -> DataFrame:
@@ -93,11 +105,11 @@ def cpu_throttle_decision(samples: DataFrame, catalog: DataFrame, as_of=THROTTLE
                           recheck_seconds: int = RECHECK_SECONDS, floor_mib: float = RATE_FLOOR_MIB) -> DataFrame:
     """Throttle, alert only, or nothing, from sustained CPU now and after the recheck."""
     later = as_of + dt.timedelta(seconds=recheck_seconds)
-    now = sustained_cpu(samples, as_of).select(*K, "exceeded")
-    after = sustained_cpu(samples, later).select(*K, F.col("exceeded").alias("exceeded_after"))
+    loads = (_sampled_clusters(samples).join(least_step_averages(samples, now=as_of, later=later), on=K, how="left")
+             .select(*K, _exceeds("now", CPU_THRESHOLD).alias("exceeded"), _exceeds("later", CPU_THRESHOLD).alias("exceeded_after")))
     plan = rate_throttle_plan(catalog, as_of).select(*K, "rebalance_mib", F.col("action").alias("_plan"),
                                                      F.col("new_rate_mib").alias("_new_rate"))
-    j = now.join(after, on=K, how="left").join(plan, on=K, how="left")
+    j = loads.join(plan, on=K, how="left")
     action = (F.when(~F.col("exceeded"), "none")
               .when(F.col("_plan").isNull() | (F.col("_plan") == "mismatch")
                     | (F.col("rebalance_mib") <= floor_mib), "alert")
@@ -106,5 +118,5 @@ def cpu_throttle_decision(samples: DataFrame, catalog: DataFrame, as_of=THROTTLE
     return j.select(*K, "exceeded", "rebalance_mib", "action",
                     F.when(F.col("action") == "throttle", F.col("_new_rate")).alias("new_rate_mib"),
                     F.when(F.col("action") == "alert", True)
-                     .when(F.col("action") == "throttle", F.coalesce(F.col("exceeded_after"), F.lit(False)))
+                     .when(F.col("action") == "throttle", F.col("exceeded_after"))
                      .otherwise(False).alias("alert"))

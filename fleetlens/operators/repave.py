@@ -221,11 +221,11 @@ def decommission_batches(generations: DataFrame, node_status: DataFrame, as_of=A
     old = generations.filter(F.col("generation") == "old").select(*K, "node_id")
     nodes = scan_nodes(node_status, as_of).select(*K, "node_id", "server_version")
     old = old.join(nodes, on=K + ["node_id"])
-    host = old.groupBy(*K).agg(F.max("node_id").alias("host_node_id"))
     blocked = range_health(node_status, as_of).select(*K, F.col("unhealthy").alias("_unhealthy"))
+    host = F.max("_highest").over(Window.partitionBy(*K))
     return (old.groupBy(*K, F.col("server_version").alias("major_version"))
-            .agg(F.array_sort(F.collect_list("node_id")).alias("node_ids"))
-            .join(host, on=K)
+            .agg(F.array_sort(F.collect_list("node_id")).alias("node_ids"), F.max("node_id").alias("_highest"))
+            .withColumn("host_node_id", host)
             .join(blocked, on=K, how="left")
             .select(*K, "major_version", "node_ids", "host_node_id",
                     F.coalesce(F.col("_unhealthy"), F.lit(False)).alias("blocked")))
@@ -318,16 +318,13 @@ def lb_refresh_plan(maintenance_runs: DataFrame, groups: DataFrame) -> DataFrame
     return rows.join(conv, on=K).select(*K, "instance_id", "action", "converged")
 
 
-def _poll_minutes(node_status: DataFrame, clusters: DataFrame, as_of,
-                  timeout_minutes: int | None) -> DataFrame:
-    rows = (node_status.filter(F.col("observed_at") <= lit_ts(as_of))
-            .join(clusters, on=K, how="left_semi")
-            .withColumn("minute", F.date_trunc("minute", "observed_at")))
+def _first_minutes(per_minute: DataFrame, timeout_minutes: int | None) -> DataFrame:
+    """The rows in the given number of minutes from each cluster's first poll; all without a limit."""
     if timeout_minutes is None:
-        return rows
-    first = rows.groupBy(*K).agg(F.min("minute").alias("_first"))
-    end = F.col("_first") + F.expr(f"INTERVAL {int(timeout_minutes)} MINUTES")
-    return rows.join(first, on=K).filter(F.col("minute") < end).drop("_first")
+        return per_minute
+    first = F.min("minute").over(Window.partitionBy(*K))
+    return (per_minute.withColumn("_end", first + F.expr(f"INTERVAL {int(timeout_minutes)} MINUTES"))
+            .filter(F.col("minute") < F.col("_end")).drop("_end"))
 
 
 def _first_or_timeout(per_minute: DataFrame, done_col: str, done_name: str) -> DataFrame:
@@ -348,14 +345,15 @@ def connection_drain(generations: DataFrame, node_status: DataFrame, as_of=AS_OF
     """First poll minute at which every old node holds at most one SQL connection."""
     old = generations.filter(F.col("generation") == "old").select(*K, "node_id")
     old_sets = old.groupBy(*K).agg(F.array_sort(F.collect_list("node_id")).alias("_old_ids"))
-    rows = _poll_minutes(node_status.select(*K, "node_id", "observed_at", "sql_conns").dropDuplicates(),
-                         old_sets.select(*K), as_of, timeout_minutes)
-    ok_old = (rows.join(old, on=K + ["node_id"], how="left_semi")
-              .filter(F.col("sql_conns").isNotNull() & (F.col("sql_conns") <= DRAINED_CONNECTIONS)))
-    minutes = rows.select(*K, "minute").distinct()
-    ok = ok_old.groupBy(*K, "minute").agg(F.collect_set("node_id").alias("_ok"))
-    per_minute = (minutes.join(ok, on=K + ["minute"], how="left").join(old_sets, on=K)
-                  .withColumn("pending", F.array_except("_old_ids", F.coalesce("_ok", F.array().cast("array<bigint>"))))
+    # Every node's polls count as minutes; only those of old nodes can be drained.
+    polls = (node_status.filter(F.col("observed_at") <= lit_ts(as_of))
+             .join(old_sets.select(*K), on=K, how="left_semi")
+             .join(old.withColumn("_old", F.lit(True)), on=K + ["node_id"], how="left"))
+    drained = F.when(F.col("_old") & (F.col("sql_conns") <= DRAINED_CONNECTIONS), F.col("node_id"))
+    per_minute = (polls.groupBy(*K, F.date_trunc("minute", "observed_at").alias("minute"))
+                  .agg(F.collect_set(drained).alias("_ok")))
+    per_minute = (_first_minutes(per_minute, timeout_minutes).join(old_sets, on=K)
+                  .withColumn("pending", F.array_except("_old_ids", "_ok"))
                   .withColumn("drained", F.size("pending") == 0))
     return _first_or_timeout(per_minute, "drained", "drained")
 
@@ -378,11 +376,10 @@ def hydration_progress(generations: DataFrame, node_status: DataFrame, as_of=AS_
     w = Window.partitionBy(*K, "node_id").orderBy("observed_at")
     polls = polls.withColumn("quiet", (F.col("counter") - F.lag("counter", 1, 0.0).over(w)) / POLL_SECONDS
                              < QUIET_SNAPSHOT_RATE).drop("stores")
-    rows = _poll_minutes(polls, new_sets.select(*K), as_of, timeout_minutes)
-    quiet = (rows.filter("quiet").groupBy(*K, "minute").agg(F.collect_set("node_id").alias("_quiet")))
-    minutes = rows.select(*K, "minute").distinct()
-    per_minute = (minutes.join(quiet, on=K + ["minute"], how="left").join(new_sets, on=K)
-                  .withColumn("pending", F.array_except("_new_ids", F.coalesce("_quiet", F.array().cast("array<bigint>"))))
+    per_minute = (polls.groupBy(*K, F.date_trunc("minute", "observed_at").alias("minute"))
+                  .agg(F.collect_set(F.when(F.col("quiet"), F.col("node_id"))).alias("_quiet")))
+    per_minute = (_first_minutes(per_minute, timeout_minutes).join(new_sets, on=K)
+                  .withColumn("pending", F.array_except("_new_ids", "_quiet"))
                   .withColumn("all_quiet", F.size("pending") == 0))
     wm = Window.partitionBy(*K).orderBy("minute")
     per_minute = per_minute.withColumn(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import AS_OF
+from fleetlens.functions.reuse import computed_once
 from fleetlens.schemas import K
 from fleetlens.sinks.store import upsert_version
 from fleetlens.sources import FleetTables, cluster_members, scoped_tables
@@ -48,9 +49,12 @@ def instance_snapshot(maintenance_runs: DataFrame, groups: DataFrame) -> DataFra
     return source.unionByName(kept)
 
 
-def changefeed_snapshot(maintenance_runs: DataFrame, job_status: DataFrame) -> DataFrame:
-    """One saved row per (workflow, job); a repeated save keeps the last values."""
-    rows = cf.changefeed_start_snapshot(maintenance_runs, job_status)
+def changefeed_snapshot(maintenance_runs: DataFrame, job_status: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """One saved row per (workflow, job); a repeated save keeps the last values.
+
+    With ``runs`` (``K, run_id``) only those are looked at.
+    """
+    rows = cf.changefeed_start_snapshot(maintenance_runs, job_status, runs)
     cols = [c for c in rows.columns if c not in ("workflow_id", "job_id")]
     return (rows.groupBy("workflow_id", "job_id").agg(F.max(F.struct(*cols)).alias("r"))
             .select("workflow_id", *[F.col(f"r.{c}").alias(c) for c in K], "job_id",
@@ -71,8 +75,7 @@ def repave_precheck(t: FleetTables, out_dir: str | None = None, as_of=AS_OF) ->
                                      lambda x: x.isNotNull()))
     gate = gate.select(*K, "ready", blockers.alias("blockers"))
     ready_runs = runs.join(gate.filter("ready").select(*K), on=K, how="left_semi")
-    feeds = changefeed_snapshot(t.maintenance_runs, t.job_status).join(
-        ready_runs.withColumnRenamed("run_id", "workflow_id"), on=["workflow_id", *K], how="left_semi")
+    feeds = changefeed_snapshot(t.maintenance_runs, t.job_status, ready_runs)
     snapshot = instance_snapshot(t.maintenance_runs, t.scaling_groups)
     if out_dir:
         feeds = upsert_version(t.spark, feeds, f"{out_dir}/changefeed_job_details", ["workflow_id", "job_id"])
@@ -96,7 +99,7 @@ def repave_capacity_change(t: FleetTables, as_of=AS_OF) -> DataFrame:
     removals = (rp.scale_in_selection(plan, t.scaling_groups, t.instances).groupBy(*K)
                 .agg(F.array_sort(F.collect_list("instance_id")).alias("_ids")))
     ready = rp.scale_out_readiness(t.maintenance_runs, t.scaling_groups).select(*K, "ready")
-    generations = replacement_nodes(t.maintenance_runs, t.instances, t.node_status, as_of).checkpoint(eager=True)
+    generations = computed_once(replacement_nodes(t.maintenance_runs, t.instances, t.node_status, as_of))
     hydration = rp.hydration_progress(generations, t.node_status, as_of).select(*K, F.col("outcome").alias("hydration"))
     balanced = (rp.group_az_distribution(t.scaling_groups).groupBy(*K)
                 .agg(F.bool_and("balanced").alias("balanced")))
@@ -125,7 +128,7 @@ def repave_cutover(t: FleetTables, as_of=AS_OF) -> DataFrame:
         F.col("instance_ids").alias("items"))
     balancer = rp.lb_refresh_plan(t.maintenance_runs, t.scaling_groups).select(
         *K, F.lit("balancer").alias("kind"), F.col("action").alias("subject"), F.array("instance_id").alias("items"))
-    generations = replacement_nodes(t.maintenance_runs, t.instances, t.node_status, as_of).checkpoint(eager=True)
+    generations = computed_once(replacement_nodes(t.maintenance_runs, t.instances, t.node_status, as_of))
     cron = rp.cron_merge_plan(generations, t.text_captures).select(
         *K, F.lit("cron").alias("kind"), F.col("kind").alias("subject"), F.array("item").alias("items"))
     coord = coordinator_moves(t, as_of, generations).select(
@@ -140,11 +143,11 @@ def repave_retire(t: FleetTables, as_of=AS_OF) -> DataFrame:
     """Drain outcome, decommission batches, drift gate and instances to terminate."""
     t = under_repave(t)
     runs = repaves_in_progress(t.maintenance_runs)
-    generations = replacement_nodes(t.maintenance_runs, t.instances, t.node_status, as_of).checkpoint(eager=True)
+    generations = computed_once(replacement_nodes(t.maintenance_runs, t.instances, t.node_status, as_of))
     drain = rp.connection_drain(generations, t.node_status, as_of).select(*K, F.col("outcome").alias("drain_outcome"))
     batches = (rp.decommission_batches(generations, t.node_status, as_of).groupBy(*K)
                .agg(F.count("*").alias("batch_count"), F.bool_or("blocked").alias("blocked")))
-    saved = changefeed_snapshot(t.maintenance_runs, t.job_status)
+    saved = changefeed_snapshot(t.maintenance_runs, t.job_status, runs)
     drift = (cf.changefeed_drift(saved, t.job_status, as_of).select("workflow_id", *K, "gate").distinct()
              .withColumnRenamed("workflow_id", "run_id").withColumnRenamed("gate", "drift_gate"))
     live = live_instances(t.instances).select(*K, "instance_id")

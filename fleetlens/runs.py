@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import AS_OF
+from fleetlens.functions.reuse import computed_once
 from fleetlens.schemas import K
 from fleetlens.session import shared_dir
 from fleetlens.sinks.store import append_new_keys, publish_version, upsert_version, write_csv, write_json_lines
@@ -284,7 +285,7 @@ def run_preflight_gate(spark, data_dir):
 
 def run_decommission_batches(spark, data_dir):
     t = _t(spark, data_dir)
-    return rp.decommission_batches(_generations(t), t.node_status, AS_OF)
+    return rp.decommission_batches(computed_once(_generations(t)), t.node_status, AS_OF)
 
 
 def run_upgrade_plan(spark, data_dir):
@@ -308,12 +309,12 @@ def run_lb_refresh_plan(spark, data_dir):
 
 def run_connection_drain(spark, data_dir):
     t = _t(spark, data_dir)
-    return rp.connection_drain(_generations(t), t.node_status, AS_OF)
+    return rp.connection_drain(computed_once(_generations(t)), t.node_status, AS_OF)
 
 
 def run_hydration_progress(spark, data_dir):
     t = _t(spark, data_dir)
-    return rp.hydration_progress(_generations(t), t.node_status, AS_OF)
+    return rp.hydration_progress(computed_once(_generations(t)), t.node_status, AS_OF)
 
 
 def run_upsert_instance_snapshot(spark, data_dir):

@@ -93,9 +93,10 @@ def scoped_tables(t: FleetTables, keys: DataFrame, names=("node_status", "job_st
     from pyspark.sql import functions as F
 
     from fleetlens.functions import tag_value
+    from fleetlens.functions.reuse import computed_once
     from fleetlens.schemas import K
 
-    wanted = keys.select(*K).distinct()
+    wanted = computed_once(keys.select(*K).distinct())
     tags = wanted.select(F.concat("cluster_name", F.lit("_"), "deployment_env").alias("_tag"), "region")
     scoped = FleetTables(t.spark, t.data_dir)
     for name in names:

@@ -24,8 +24,10 @@ STATE_COLUMNS = STATE_KEY + ["attempt_seq", "check_type", "status", "retry_count
 def apply_attempt_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
                         max_retries: int = MAX_RETRIES) -> None:
     """Fold one micro-batch of attempts into the state table under ``root``."""
-    batch.write.mode("overwrite").parquet(f"{root}/attempts/batch={batch_id}")
-    attempts = spark.read.schema(CHECK_RUNS).parquet(f"{root}/attempts")
+    batch.write.mode("overwrite").partitionBy("workflow_id").parquet(f"{root}/attempts/batch={batch_id}")
+    # a micro-batch holds few workflows; only their folders are read again
+    workflows = [r.workflow_id for r in batch.select("workflow_id").distinct().collect()]
+    attempts = spark.read.schema(CHECK_RUNS).parquet(f"{root}/attempts").filter(F.col("workflow_id").isin(workflows))
     touched = batch.select(*STATE_KEY).distinct()
     replay = attempts.join(touched, on=STATE_KEY, how="left_semi")
     fresh = latest_state(workflow_retry_state(replay, max_retries)).select(*STATE_COLUMNS)
