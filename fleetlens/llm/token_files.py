@@ -103,7 +103,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     Each document is followed by ``end_id``; a null text is an empty one. Rows
     without a doc_id come first; rows that share one follow each other. A task
     that runs twice writes other files, and the manifest names those of the run
-    that counted.
+    that counted. A folder that already holds token files is left as it is, with
+    a ``FileExistsError``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
@@ -124,6 +125,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
                                                "tokens": sum(lengths), "width": encode.kind.itemsize}])
 
     store, at = _open(folder)
+    if store.get_file_info(f"{at}/manifest").type != fs.FileType.NotFound:
+        raise FileExistsError(f"{folder} holds token files")
     store.create_dir(at, recursive=True)
     spread = F.xxhash64("text")
     ordered = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -133,7 +136,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     bases = accumulate((p["tokens"] for p in parts), initial=0)
     listed = [(*p, base) for p, base in zip(parts, bases)]
     (docs.sparkSession.createDataFrame(listed, f"{kinds}, base long").coalesce(1)
-     .write.mode("overwrite").parquet(f"{folder}/manifest"))
+     .write.parquet(f"{folder}/manifest"))
 
 
 def _mapped(path: str, kind: str) -> np.ndarray:

@@ -125,6 +125,8 @@ def test_token_files_round_trip(spark, docs, nothing, rows, tmp_path):
         ((i, len(x), crc32(np.array(x, "<u4").tobytes())) for i, x in expected), key=str)
     assert [r.start for r in found] == [0, *np.cumsum([r.n_tokens for r in found])[:-1].tolist()]
     assert [r.doc_id for r in found[1:]] == sorted(i for i, *_ in rows if i is not None)
+    with pytest.raises(FileExistsError):
+        token_files.write_token_files(nothing, str(tmp_path / "tokens"), path, 2)
     token_files.write_token_files(nothing, str(tmp_path / "none"), path, 2)
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
 
