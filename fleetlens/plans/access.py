@@ -28,11 +28,11 @@ def user_provisioning(t: FleetTables, out_dir: str | None = None, as_of=AS_OF, a
     """
     policy = policy if policy is not None else default_policy(t.spark)
     requests = user_requests(t.text_captures)
-    missing = missing_users(requests, t.user_registry, account)
+    missing = missing_users(requests, t.user_registry, account).checkpoint(eager=True)
     creds = credential_lookup(missing, t.credential_tags)
     registry = register_users(t.user_registry, missing, creds, as_of)
     if out_dir:
-        user_request_rejects(t.text_captures).write.mode("overwrite").parquet(f"{out_dir}/rejected_lines")
+        publish_version(t.spark, user_request_rejects(t.text_captures), f"{out_dir}/rejected_lines")
         publish_version(t.spark, registry.drop("is_new"), f"{out_dir}/user_registry")
     grants = role_grants(missing, policy).groupBy(*K, "role_name").agg(F.count("*").alias("grant_count"))
     types = missing.filter(~F.col("key_conflict")).select(*K, "role_name", "user_type")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import AS_OF, lit_ts
 from fleetlens.schemas import K
-from fleetlens.sinks.store import append_new_keys, upsert_version, write_csv
+from fleetlens.sinks.store import append_new_keys, publish_version, upsert_version, write_csv
 from fleetlens.sources import FleetTables, fleet_clusters, scan_group_members, scan_lb_members, scan_nodes, tagged_groups
 from fleetlens.operators.fleet import live_instances
 from fleetlens.operators import checks
@@ -101,7 +101,7 @@ def health_check_workflow(t: FleetTables, out_dir: str, workflow_id: str, as_of=
     state = upsert_version(spark, done, f"{out_dir}/workflow_state_current", STATE_KEY)
     log = spark.read.parquet(log_path)
     failures = failed_checks(log, workflow_id)
-    report_chunks(failures, report_header(workflow_id)).write.mode("overwrite").parquet(f"{out_dir}/report")
+    publish_version(t.spark, report_chunks(failures, report_header(workflow_id)), f"{out_dir}/report")
     if export_csv:
         write_csv(failures.select("cluster_name", "check_type", "check_result", "check_output"),
                   f"{out_dir}/failures_csv")

@@ -75,7 +75,7 @@ def run_scan_settings(spark, data_dir):
 
 def run_clean_metric_samples(spark, data_dir):
     clean, quarantine = src.clean_metric_samples(_t(spark, data_dir).metric_samples)
-    quarantine.write.mode("overwrite").parquet(shared_dir(spark, "metric_quarantine"))
+    quarantine.write.parquet(shared_dir(spark, "metric_quarantine"))
     return clean
 
 

@@ -1,8 +1,8 @@
 """Keeping the health-check workflow state table current from the stream of
 check attempts, with ``foreachBatch``.
 
-Each micro-batch is stored under its batch id (a replay overwrites the
-same folder, so it adds nothing), then the state rows of the keys the batch
+The attempts of each micro-batch are appended to those of their workflow (a
+replay appends the same attempts again, which count once), then the state rows of the keys the batch
 touched are recomputed from all their attempts and the state table is
 published as a new version. Restarting from the checkpoint replays at
 most the last batch, which leaves the table unchanged.
@@ -21,10 +21,10 @@ from fleetlens.operators.workflow import MAX_RETRIES, STATE_KEY, latest_state, w
 STATE_COLUMNS = STATE_KEY + ["attempt_seq", "check_type", "status", "retry_count"]
 
 
-def apply_attempt_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
+def apply_attempt_batch(spark: SparkSession, batch: DataFrame, root: str,
                         max_retries: int = MAX_RETRIES) -> None:
     """Fold one micro-batch of attempts into the state table under ``root``."""
-    batch.write.mode("overwrite").partitionBy("workflow_id").parquet(f"{root}/attempts/batch={batch_id}")
+    batch.write.mode("append").partitionBy("workflow_id").parquet(f"{root}/attempts")
     # a micro-batch holds few workflows; only their folders are read again
     workflows = [r.workflow_id for r in batch.select("workflow_id").distinct().collect()]
     attempts = spark.read.schema(CHECK_RUNS).parquet(f"{root}/attempts").filter(F.col("workflow_id").isin(workflows))
@@ -41,7 +41,7 @@ def start_workflow_state(spark: SparkSession, attempts: DataFrame, root: str, ch
                          available_now: bool = True) -> StreamingQuery:
     """Run the state-table upkeep over a stream of check attempts."""
     writer = (attempts.select(*[c.name for c in CHECK_RUNS]).writeStream
-              .foreachBatch(lambda df, batch_id: apply_attempt_batch(spark, df, batch_id, root))
+              .foreachBatch(lambda df, _: apply_attempt_batch(spark, df, root))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
