@@ -1,85 +1,228 @@
 """Class-based bigram language model with classes found by exchange clustering.
 
 The probability of a word is that of its class after the previous class, times
-that of the word within its class. Frequent words are clustered one by one;
-all others are clustered in groups that share an ending, so that every word,
-unseen ones too, has a class. Counts cover the whole corpus.
+that of the word within its class. Every word of the training texts has a class
+of its own choice: the most frequent ones are exchanged one by one to begin
+with, then all words move in sweeps, each to the class that makes its neighbours
+likeliest. Only words that training never met take the class of their ending.
+
+Words are known by 64-bit hashes. Their sorted list lies in files of the shared
+folder that tasks map into memory; a word's place in it is its id. What stands
+beside each word is gathered once, packed by blocks of ids, and read in each sweep.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from fleetlens.llm.texts import annotate, pieces, text_bytes, written
+from fleetlens.llm.repeats import span_hashes, word_places
+from fleetlens.llm.texts import annotate, pieces, text_bytes, whole_groups, written
+from fleetlens.llm.token_files import mapped, opened
+from fleetlens.session import shared_dir
 
-#: Stands for the end of a text; no word holds white space.
-END = b"\n"
-#: Words clustered on their own, and groups of other words by ending.
+#: Stands for the end of a text, in place of a word's hash.
+END = 0
+#: Words exchanged one by one before all others join, and groups of unseen words by ending.
 SINGLE_WORDS, ENDINGS = 500, 140
 CLASSES = 24
 SWEEPS = 12
-#: Words whose counts every task holds in memory, at most; the counts of all others are joined.
-SHARED_WORDS = 400_000
-#: Distinct words that a task gathers before it passes their counts on.
-GATHERED_WORDS = 400_000
+#: Bytes of text hashed together, and words that a task gathers before it passes their counts on.
+HASHED_BYTES, GATHERED_WORDS = 1_000_000, 1_000_000
+#: Ids in a block of neighbours, as a power of two (16 at most).
+BLOCK_BITS = 14
+
+
+def hashed(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Hashes of the words of some texts after another, each text closed by END,
+    with the group of each word's ending and the place where each text begins."""
+    def of(group: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        raw = np.frombuffer(b"\n".join([*group, b""]).lower(), np.uint8)
+        starts, ends = word_places(raw)
+        last = np.zeros(len(ends), np.uint64)
+        for back in (1, 2, 3):
+            last = last * np.uint64(256) + np.where(ends - back >= starts, raw[np.maximum(ends - back, 0)], 0).astype(np.uint64)
+        stops = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in group]))
+        groups = (last * np.uint64(0x9E3779B1) >> np.uint64(16)) % np.uint64(ENDINGS)
+        return (np.insert(span_hashes(raw, starts, ends).view(np.int64), stops, END), np.insert(groups.astype(np.int64), stops, 0),
+                np.concatenate(([0], stops[:-1] + np.arange(1, len(stops)))))
+
+    group, size = [], 0
+    for text in text_bytes(texts):
+        group.append(text)
+        size += len(text)
+        if size > HASHED_BYTES:
+            yield of(group)
+            group, size = [], 0
+    if group:
+        yield of(group)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def passed_on() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
-                                          names=["word", "n"])
+        words, first, n = np.unique(np.concatenate([w for w, _ in gathered]), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(words), pa.array(np.concatenate([e for _, e in gathered])[first].astype(np.int64)), pa.array(n)],
+                                          names=["word", "ending", "n"])
 
-    counts: Counter = Counter()
+    gathered, size = [], 0
     for batch in batches:
         for _, texts in pieces(batch, batch.column(0)):
-            for text in text_bytes(texts):
-                counts.update(text.lower().split())
-            counts[END] += len(texts)
-            if len(counts) > GATHERED_WORDS:
-                yield passed_on()
-                counts.clear()
-    yield passed_on()
+            for words, endings, _ in hashed(texts):
+                gathered.append((words, endings.astype(np.uint8)))
+                size += len(words)
+                if size > GATHERED_WORDS:
+                    yield passed_on()
+                    gathered, size = [], 0
+    if gathered:
+        yield passed_on()
 
 
-class Units(dict):
-    """The clustering unit of each word: its own, or that of its ending."""
+#: What the vocabulary's files hold for each word, in the order of the hashes.
+COLUMNS = {"word": "<i8", "n": "<i8", "ending": "|u1"}
 
-    def __init__(self, single: list[bytes]):
-        super().__init__({w: i for i, w in enumerate(single)})
-        self.single = len(single)
 
-    def __missing__(self, word: bytes) -> int:
-        return self.single + crc32(word[-3:]) % ENDINGS
+@dataclass
+class Vocabulary:
+    """The words of the training texts in files that every task can map."""
 
-    def __reduce__(self):
-        return Units, (list(self),)
+    folder: str
+    words: int
 
+    def column(self, name: str) -> np.ndarray:
+        return mapped(f"{self.folder}/{name}", COLUMNS[name]) if self.words else np.zeros(0, COLUMNS[name])
 
-def _pair_counts(units: Units):
-    size = units.single + ENDINGS
+
+def stored(counts: DataFrame) -> Vocabulary:
+    """Write (word, ending, n), one row each word, as a vocabulary."""
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.column(i).to_numpy().astype(kind).tobytes()], pa.binary())
+                                              for i, kind in enumerate(COLUMNS.values())], names=list(COLUMNS))
+
+    folder, words = shared_dir(counts.sparkSession, "vocabulary"), 0
+    store, at = opened(folder)
+    store.create_dir(at, recursive=True)
+    outs = [store.open_output_stream(f"{at}/{name}") for name in COLUMNS]
+    for row in counts.select(*COLUMNS).orderBy("word").mapInArrow(packed, "word binary, n binary, ending binary").toLocalIterator():
+        words += len(row["ending"])
+        for out, value in zip(outs, row):
+            out.write(value)
+    for out in outs:
+        out.close()
+    return Vocabulary(folder, words)
+
+
+def ids_of(words: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Place of each word in the sorted ``known``; -1 if it is not there."""
+    if not len(known):
+        return np.full(len(words), -1)
+    own, back = np.unique(words, return_inverse=True)
+    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+    return np.where(known[at] == own, at, -1)[back]
+
+
+def _blocks(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """Sorted keys (id, neighbour, side) with their counts, a row for each block of ids."""
+    block = keys >> 32 + BLOCK_BITS
+    edges = np.concatenate(([0], np.flatnonzero(np.diff(block)) + 1, [len(keys)]))
+    rows = []
+    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        own = (keys[a:b] >> 32) & (1 << BLOCK_BITS) - 1
+        rows.append((int(block[a]), np.diff(own, prepend=0).astype("<u2").tobytes(), keys[a:b].astype("<u4").tobytes(), n[a:b].astype("<i8").tobytes()))
+    return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 3))],
+                                      names=["block", "steps", "beside", "n"])
+
+
+def _unpacked(steps: bytes, beside: bytes, n: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids within the block, neighbours with the side in the last bit, and counts."""
+    return np.cumsum(np.frombuffer(steps, "<u2"), dtype=np.int64), np.frombuffer(beside, "<u4").astype(np.int64), np.frombuffer(n, "<i8")
+
+
+BLOCK_ROW = "block long, steps binary, beside binary, n binary"
+
+
+def neighbours_of(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """How often each word stands before (side 0) and behind (side 1) each other one."""
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = vocabulary.column("word")
+        end = ids_of(np.array([END]), known)
+        gathered, size = [], 0
+        for batch in batches:
+            for _, part in pieces(batch, batch.column(0)):
+                for words, _, _ in hashed(part):
+                    ids = ids_of(words, known)
+                    before = np.concatenate((end, ids[:-1]))
+                    gathered += [before << 32 | ids << 1, ids << 32 | before << 1 | 1]
+                    size += len(ids)
+                    if size > GATHERED_WORDS:
+                        yield _blocks(*np.unique(np.concatenate(gathered), return_counts=True))
+                        gathered, size = [], 0
+        if gathered:
+            yield _blocks(*np.unique(np.concatenate(gathered), return_counts=True))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "block"):
+            for block in np.unique(table["block"]):
+                parts = [_unpacked(*(table[k][i] for k in ("steps", "beside", "n"))) for i in np.flatnonzero(table["block"] == block)]
+                keys = np.concatenate([(own + (block << BLOCK_BITS)) << 32 | beside for own, beside, _ in parts])
+                order = np.argsort(keys, kind="stable")
+                keys = keys[order]
+                first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+                yield _blocks(keys[first], np.add.reduceat(np.concatenate([n for _, _, n in parts])[order], first))
+
+    return written(texts.mapInArrow(gather, BLOCK_ROW).repartition("block").sortWithinPartitions("block").mapInArrow(merge, BLOCK_ROW), "neighbours")
+
+
+def pair_counts(neighbours: DataFrame, groups: np.ndarray, size: int) -> np.ndarray:
+    """How often each group of words follows each; ``groups`` has one for each id, or ``size`` for none."""
+    shared = neighbours.sparkSession.sparkContext.broadcast(groups)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros(size * size, np.int64)
-        end = units[END]
+        group, pairs = shared.value, np.zeros((size + 1) ** 2)
         for batch in batches:
-            for _, texts in pieces(batch, batch.column(0)):
-                found = [end]
-                for text in text_bytes(texts):
-                    found += map(units.__getitem__, text.lower().split())
-                    found.append(end)
-                ids = np.array(found)
-                pairs += np.bincount(ids[:-1] * size + ids[1:], minlength=size * size)
+            for block, *packed in zip(*(c.to_pylist() for c in batch.columns)):
+                own, beside, n = _unpacked(*packed)
+                ahead = beside & 1 == 0
+                places = group[own[ahead] + (block << BLOCK_BITS)].astype(np.int64) * (size + 1) + group[beside[ahead] >> 1]
+                pairs += np.bincount(places, n[ahead], minlength=len(pairs))
         seen = np.flatnonzero(pairs)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], names=["pair", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen].astype(np.int64))], names=["pair", "n"])
+
+    found = neighbours.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pairs = np.bincount(found["pair"].to_numpy(np.int64), found["n"].to_numpy(np.float64), minlength=(size + 1) ** 2)
+    return pairs.reshape(size + 1, size + 1)[:size, :size]
 
-    return run
+
+def moved(neighbours: DataFrame, classes: np.ndarray, table: np.ndarray, turn: int) -> np.ndarray:
+    """Classes after the words of one turn (even or odd ids) went where their neighbours are likeliest."""
+    shared = neighbours.sparkSession.sparkContext.broadcast(classes)
+    follows = np.log(table + 1.0)
+    sizes = np.log(table.sum(1) + CLASSES) + np.log(table.sum(0) + CLASSES)
+    gains = np.concatenate((follows.T, np.zeros((1, CLASSES)), follows, np.zeros((1, CLASSES))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = shared.value
+        for batch in batches:
+            for block, *packed in zip(*(c.to_pylist() for c in batch.columns)):
+                own, beside, n = _unpacked(*packed)
+                now = at[block << BLOCK_BITS:(block + 1) << BLOCK_BITS]
+                width = CLASSES + 1
+                beside_class = at[beside >> 1]
+                counts = np.bincount((own * 2 + (beside & 1)) * width + beside_class, n, minlength=len(now) * 2 * width).reshape(len(now), 2 * width)
+                counts[:, [CLASSES, -1]] = 0.0  # neighbours without a class as yet
+                best = (counts @ gains - counts.sum(1, keepdims=True) / 2 * sizes).argmax(1)
+                free = (np.arange(len(now)) % 2 == turn) & counts.any(1)
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([np.where(free, best, now).astype(np.uint8).tobytes()])], names=["block", "classes"])
+
+    new = classes.copy()
+    for row in neighbours.mapInArrow(run, "block long, classes binary").toLocalIterator():
+        start = row["block"] << BLOCK_BITS
+        new[start:start + len(row["classes"])] = np.frombuffer(row["classes"], np.uint8)
+    return new
 
 
 def exchange_clusters(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
@@ -136,21 +279,51 @@ def exchange_clusters(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = S
     return at
 
 
+def likelihood(table: np.ndarray) -> float:
+    """Log likelihood of the class bigrams, up to what no class changes."""
+    def entropy(x: np.ndarray) -> float:
+        return float((x * np.log(np.maximum(x, 1.0))).sum())
+
+    return entropy(table) - entropy(table.sum(0)) - entropy(table.sum(1))
+
+
+def clustered(neighbours: DataFrame, words: int, single: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Class of each word, and how often each class follows each.
+
+    The ``single`` ids are exchanged first; all words then move in sweeps until
+    one no longer raises the likelihood.
+    """
+    groups = np.full(words, len(single), np.uint16)
+    groups[single] = np.arange(len(single))
+    classes = np.full(words, CLASSES, np.uint8)
+    classes[single] = exchange_clusters(pair_counts(neighbours, groups, len(single)))
+    table, best = pair_counts(neighbours, classes, CLASSES), -np.inf
+    for _ in range(SWEEPS):
+        new, after = classes, table
+        for turn in (0, 1):
+            new = moved(neighbours, new, after, turn)
+            if turn:  # words whose neighbours had no class either start in turn in all
+                new = np.where(new == CLASSES, np.arange(words) % CLASSES, new).astype(np.uint8)
+            after = pair_counts(neighbours, new, CLASSES)
+        reached = likelihood(after)
+        if reached <= best:
+            break
+        classes, table, best = new, after, reached
+    return classes, table
+
+
 #: What scoring adds to each row.
 SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
 
 
 @dataclass
 class ClassModel:
-    """What scoring needs; ``counts`` has every word of the training texts."""
+    """What scoring needs: a class for each word of the vocabulary and for each ending."""
 
-    counts: DataFrame
+    vocabulary: Vocabulary
     tokens: int
-    words: int
-    shared: dict[bytes, int]
-    least_shared: int
-    units: Units
     classes: np.ndarray
+    endings: np.ndarray
     transitions: np.ndarray
     sizes: np.ndarray
 
@@ -158,49 +331,23 @@ class ClassModel:
 def learned(docs: DataFrame) -> ClassModel:
     """Count, cluster and smooth over all texts of ``docs`` (null counts as empty)."""
     texts = docs.select(F.col("text").cast("string"))
-    counts = written(texts.mapInArrow(_word_counts, "word binary, n long")
-                     .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    level = F.floor(F.log2("n") * 16)
-    least, kept = 1, 0
-    for row in counts.groupBy(level.alias("level")).agg(F.count("*").alias("words"), F.min("n").alias("n")).orderBy(F.desc("level")).collect():
-        kept += row["words"]
-        if kept > SHARED_WORDS:
-            break
-        least = row["n"]
-    frequent = counts.where(F.col("n") >= least).toPandas()
-    shared = dict(zip(map(bytes, frequent["word"]), frequent["n"].tolist()))
-    single = sorted(shared, key=lambda w: (w != END, -shared[w], w))[:SINGLE_WORDS]
-    units = Units(single)
-    size = units.single + ENDINGS
-    found = (texts.mapInArrow(_pair_counts(units), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
-    pairs = np.bincount(found["pair"].to_numpy(np.int64), found["n"].to_numpy(np.float64), minlength=size * size).reshape(size, size)
-    classes = exchange_clusters(pairs)
-    member = np.eye(CLASSES)[classes]
-    table = member.T @ pairs @ member + 1.0
-
-    def of_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = classes[[units[w] for w in batch.column(0).to_pylist()]] if len(batch) else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), batch.column(1)], names=["class", "n"])
-
-    sizes = np.ones(CLASSES)
-    for row in counts.mapInArrow(of_class, "class long, n long").groupBy("class").agg(F.sum("n"), F.count("*")).collect():
-        sizes[row[0]] += row[1] + row[2]
-    return ClassModel(counts, tokens, words, shared, least, units, classes,
-                      np.log10(table / table.sum(1, keepdims=True)), np.log10(sizes))
-
-
-class _Codes(dict):
-    """Count and class of a word in one number; words without a shared count get -1 - class."""
-
-    def __init__(self, shared: dict[bytes, int], units: Units, classes: np.ndarray):
-        super().__init__({w: n * CLASSES + int(classes[units[w]]) for w, n in shared.items()})
-        self.rare = [-1 - int(c) for c in classes]
-        self.units = units
-
-    def __missing__(self, word: bytes) -> int:
-        return self.rare[self.units[word]]
+    counts = written(texts.mapInArrow(_word_counts, "word long, ending long, n long")
+                     .groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")), "word-counts")
+    vocabulary = stored(counts)
+    classes, table = np.zeros(0, np.uint8), np.zeros((CLASSES, CLASSES))
+    if vocabulary.words:
+        frequent = [r["word"] for r in counts.orderBy(F.col("word") != END, F.desc("n"), "word").limit(SINGLE_WORDS).collect()]
+        classes, table = clustered(neighbours_of(texts, vocabulary), vocabulary.words, ids_of(np.array(frequent), vocabulary.column("word")))
+    tokens, sizes, alike = 0, np.ones(CLASSES), np.zeros((ENDINGS, CLASSES))
+    n, endings = vocabulary.column("n"), vocabulary.column("ending")
+    for start in range(0, vocabulary.words, 1 << 20):
+        part = slice(start, start + (1 << 20))
+        tokens += int(n[part].sum())
+        sizes += np.bincount(classes[part], n[part] + 1.0, minlength=CLASSES)
+        alike += np.bincount(endings[part].astype(np.int64) * CLASSES + classes[part], minlength=alike.size).reshape(alike.shape)
+    alike += alike.sum(0) / (alike.sum() + 1)  # endings never met take the class of most words
+    smooth = table + 1.0
+    return ClassModel(vocabulary, tokens, classes, alike.argmax(1), np.log10(smooth / smooth.sum(1, keepdims=True)), np.log10(sizes))
 
 
 def scored(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -209,36 +356,36 @@ def scored(docs: DataFrame, model: ClassModel) -> DataFrame:
     under single-word counts (``base_score``), and ``perplexity``.
 
     A word seen c times has weight c + 1, an unseen one 1; a null text is an
-    empty one. Texts pass once; the words without a shared count are looked up
-    by a join and their sums brought back by row.
+    empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.shared)
-    units, classes, transitions, sizes = model.units, model.classes, model.transitions, model.sizes
+    shared = docs.sparkSession.sparkContext.broadcast(model.classes)
+    vocabulary, unseen, transitions, sizes = model.vocabulary, model.endings, model.transitions, model.sizes
+    total = float(np.log10(model.tokens + vocabulary.words + 1))
 
     def prepare():
-        codes = _Codes(shared.value, units, classes)
-        end = int(classes[units[END]])
-
-        def score(text: bytes) -> tuple[int, int, float, float, list[bytes]]:
-            words = [*text.lower().split(), END]
-            found = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
-            rare = found < 0
-            at = np.where(rare, -1 - found, found % CLASSES)
-            path = transitions[np.concatenate(([end], at[:-1])), at].sum() - sizes[at].sum()
-            weights = np.log10(found[~rare] // CLASSES + 1.0).sum()
-            return len(words), len(words) - int(rare.sum()), float(path), float(weights), [words[i] for i in np.flatnonzero(rare)]
-
-        return lambda texts: list(zip(*map(score, text_bytes(texts))))
-
-    marked = annotate(docs, "n_tokens long, n_shared long, path double, weights double, rare array<binary>", prepare)
-    marked = written(marked.withColumn("at", F.monotonically_increasing_id()), "scored-texts")
-    looked_up = (marked.select("at", F.explode("rare").alias("word"))
-                 .join(model.counts.where(F.col("n") < model.least_shared), "word")
-                 .groupBy("at").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_weights")))
-    weights = F.col("weights") + F.coalesce("rare_weights", F.lit(0.0))
-    result = marked.join(looked_up, "at", "left").select(
-        "row", "n_tokens", (F.col("n_shared") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (weights - F.col("n_tokens") * F.log10(F.lit(float(model.tokens + model.words + 1)))).alias("base_score"),
-        (weights + F.col("path")).alias("score"))
-    return result.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
+        known, counts = vocabulary.column("word"), vocabulary.column("n")
+        classes = shared.value
+        end = ids_of(np.array([END]), known)[0]
+        end = classes[end] if end >= 0 else unseen[0]
+
+        def score(texts: pa.Array) -> list[np.ndarray]:
+            found = []
+            for words, endings, starts in hashed(texts):
+                ids = ids_of(words, known)
+                seen = ids >= 0
+                at, weights = unseen[endings], np.zeros(len(ids))
+                at[seen] = classes[ids[seen]]
+                at[words == END] = end
+                weights[seen] = np.log10(counts[ids[seen]] + 1.0)
+                path = transitions[np.concatenate(([end], at[:-1])), at] - sizes[at]
+                n_tokens = np.diff(starts, append=len(ids))
+                weights = np.add.reduceat(weights, starts)
+                found.append((n_tokens, np.add.reduceat(seen.astype(np.int64), starts), weights - n_tokens * total,
+                              weights + np.add.reduceat(path, starts)))
+            return [np.concatenate(x) for x in zip(*found)] or [np.zeros(0)] * 4
+
+        return score
+
+    marked = annotate(docs, "n_tokens long, n_known long, base_score double, score double", prepare)
+    return marked.select("row", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+                         F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))

@@ -68,12 +68,22 @@ def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: _Po
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def word_places(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends in the bytes of a text."""
+    inside = np.concatenate(([False], ~SPACE[raw], [False]))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2]
+
+
+def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes."""
+    return _spans(BYTE_VALUES[raw], starts, ends, _byte_powers)
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of each word of the text."""
     raw = np.frombuffer(text, np.uint8)
-    inside = np.concatenate(([False], ~SPACE[raw], [False]))
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    return _spans(BYTE_VALUES[raw], edges[::2], edges[1::2], _byte_powers)
+    return span_hashes(raw, *word_places(raw))
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:

@@ -93,7 +93,7 @@ def encoder(path: str) -> Encoder:
     return _encoders[path]
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
+def opened(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
 
 
@@ -110,7 +110,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         encode = encoder(tokenizer)
         end = np.array([end_id], encode.kind).tobytes()
         name, ids, lengths = uuid.uuid4().hex, [], []
-        store, at = _open(folder)
+        store, at = opened(folder)
         with store.open_output_stream(f"{at}/tokens-{name}.bin") as out:
             for batch in batches:
                 for part, texts in pieces(batch, batch.column(1)):
@@ -124,7 +124,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
             yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "name": name, "documents": len(lengths),
                                                "tokens": sum(lengths), "width": encode.kind.itemsize}])
 
-    store, at = _open(folder)
+    store, at = opened(folder)
     if store.get_file_info(f"{at}/manifest").type != fs.FileType.NotFound:
         raise FileExistsError(f"{folder} holds token files")
     store.create_dir(at, recursive=True)
@@ -139,9 +139,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
      .write.parquet(f"{folder}/manifest"))
 
 
-def _mapped(path: str, kind: str) -> np.ndarray:
+def mapped(path: str, kind: str) -> np.ndarray:
     """A file as an array: mapped into memory where the store allows."""
-    store, at = _open(path)
+    store, at = opened(path)
     if isinstance(store, fs.LocalFileSystem):
         return np.memmap(at, kind, "r")
     with store.open_input_file(at) as file:
@@ -154,8 +154,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in batch.to_pylist():
-                tokens = _mapped(f"{folder}/tokens-{part['name']}.bin", f"<u{part['width']}")
-                index = _mapped(f"{folder}/documents-{part['name']}.bin", "<i8")
+                tokens = mapped(f"{folder}/tokens-{part['name']}.bin", f"<u{part['width']}")
+                index = mapped(f"{folder}/documents-{part['name']}.bin", "<i8")
                 ids, edges = index[:part["documents"]], index[part["documents"]:]
                 for start in range(0, len(ids), 10_000):
                     cut = edges[start:start + 10_001]

@@ -171,6 +171,17 @@ def test_class_model_counts_and_gains(spark, docs, nothing, rows):
     assert {r.n_known for r in class_lm.scored(docs, class_lm.learned(nothing.select("text"))).collect()} == {0}
 
 
+def test_rare_words_have_the_class_of_their_neighbours(spark):
+    # made-up words with one ending: those of two kinds take turns, the last of each kind are rare
+    kinds = [[f"{kind}{i}end" for i in range(450)] for kind in "pq"]
+    texts = [" ".join(kinds[i % 2][min(rng.randrange(450), rng.randrange(450))] for i in range(40)) for _ in range(900)]
+    model = class_lm.learned(spark.createDataFrame([(t,) for t in texts], "text string"))
+    rare = [(*kinds[0][i:i + 3], *kinds[1][i:i + 3]) for i in range(300, 390, 3)]
+    asked = [(i, " ".join(words[j] for j in order)) for i, words in enumerate(rare) for order in ((0, 3, 1, 4, 2, 5), (0, 1, 2, 3, 4, 5))]
+    found = {r.row.text: r.score for r in class_lm.scored(spark.createDataFrame(asked, "id long, text string"), model).collect()}
+    assert [odd for (_, usual), (_, odd) in zip(asked[::2], asked[1::2]) if found[usual] < found[odd] + 1] == []
+
+
 def test_toxic_words_are_found_with_their_places(docs, nothing, spark):
     insults = ["grolfing", "grolfed", "snarkle"]  # made-up insults
     texts = [f"{prose(12)} {insults[i % 3]}, {prose(9)}" if i % 4 == 0 else prose(25) for i in range(240)]
