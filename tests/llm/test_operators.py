@@ -117,10 +117,10 @@ def test_token_files_round_trip(spark, docs, nothing, rows, tmp_path):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     token_files.write_token_files(docs, str(tmp_path / "tokens"), path, 2)
     found = token_files.read_token_files(spark, str(tmp_path / "tokens")).orderBy("start").collect()
     expected = [(i, ids) for i, t, *_ in rows for ids in [tokenizer.encode(t or "", add_special_tokens=False).ids + [2]]]
+    assert [i for i, ids in expected if tokenizer.token_to_id("<|endoftext|>") in ids] == [i for i, t, *_ in rows if "<|endoftext|>" in (t or "")]
     assert sorted(((r.doc_id, r.n_tokens, r.ids_crc32) for r in found), key=str) == sorted(
         ((i, len(x), crc32(np.array(x, "<u4").tobytes())) for i, x in expected), key=str)
     assert [r.start for r in found] == [0, *np.cumsum([r.n_tokens for r in found])[:-1].tolist()]
