@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from fleetlens.llm import class_lm, decontamination, language, mixing, neighbours, quality, repeats, simhash, token_files, toxicity
+from fleetlens.llm import class_lm, decontamination, language, mixing, neighbours, phrases, quality, repeats, simhash, token_files, toxicity
 from fleetlens.session import shared_dir
 
 #: From this probability on a document counts as having the label.
@@ -102,3 +102,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages that earlier ones hold."""
     return repeats.without_repeats(table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language that stand out most."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
