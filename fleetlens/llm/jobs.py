@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from fleetlens.llm import class_lm, decontamination, language, mixing, neighbours, phrases, quality, repeats, simhash, token_files, toxicity
+from fleetlens.llm import chat, class_lm, decontamination, language, mixing, neighbours, phrases, quality, repeats, simhash, token_files, toxicity
+from fleetlens.llm.texts import written
 from fleetlens.session import shared_dir
 
 #: From this probability on a document counts as having the label.
@@ -107,3 +108,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of each language that stand out most."""
     return phrases.collocations(table(spark, data_dir, "documents"))
+
+
+def chat_windows(conversations: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Write training windows of all conversations and describe what they hold."""
+    return chat.read_back(written(chat.windows(conversations, tokenizer or default_tokenizer()), "chat"))

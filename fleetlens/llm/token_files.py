@@ -10,6 +10,7 @@ number of ids in all parts before each. Files can be memory-mapped as they are.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Iterator
@@ -22,19 +23,22 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fleetlens.llm.texts import pieces
+from fleetlens.llm.texts import pieces, text_bytes
 
 #: Spellings whose ids a worker remembers.
 REMEMBERED = 1_000_000
 #: Marks a row without a document id in ``documents-*.bin``.
 NO_ID = np.iinfo(np.int64).min
 
-#: Texts that can't be cut before each space and line break: other white space,
-#: runs of it, or the mark put at the cuts.
-UNCUT = re.compile(r"[^\S \n]|[ \n][ \n]|\0")
-#: A word with punctuation behind it; byte-level tokenizers split between the two.
-WITH_MARKS = re.compile(r"([ ]?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]+)")
-PLAIN = re.compile(r"[ ]?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: A word that byte-level tokenizers never split before the vocabulary is applied.
+PLAIN = re.compile(rb"[ ]?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+")
+MARKS = b".,;:!?"
+BYTES = np.arange(256)
+GAP = np.isin(BYTES, list(b" \n"))
+VISIBLE_ASCII = (BYTES > 32) & (BYTES < 127)
+LETTER_OR_DIGIT = np.array([chr(b).isalnum() and b < 128 for b in BYTES])
+#: Second bytes of À to ÿ without the signs × and ÷.
+LATIN = (BYTES >= 0x80) & (BYTES < 0xC0) & (BYTES != 0x97) & (BYTES != 0xB7)
 
 #: How byte-level vocabularies spell bytes: visible Latin-1 characters stand for
 #: themselves, all other bytes for the code points from 256 on, in order.
@@ -44,11 +48,12 @@ SPELLED = {b: chr(b) for b in VISIBLE} | {b: chr(256 + i) for i, b in enumerate(
 
 
 class Encoder(dict):
-    """Bytes of the token ids by spelling.
+    """Token ids of many texts at once; as a dictionary, the bytes of the ids by spelling.
 
-    Byte-level tokenizers split a text before every single space and line break
-    that follows a word, whatever the rest of the text, so each piece is
-    encoded once and looked up after that.
+    Byte-level tokenizers split a text before white space that follows something
+    visible, and before punctuation that follows a letter or digit, whatever
+    the rest of the text. Texts are cut there, and only distinct pieces are
+    encoded. Other tokenizers get whole texts.
     """
 
     def __init__(self, path: str):
@@ -58,28 +63,54 @@ class Encoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-
-    def direct(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        if piece[:1] == "\n" and len(piece) > 1:
-            ids = self["\n"] + self[piece[1:]]
-        elif parts := WITH_MARKS.fullmatch(piece):
-            ids = self[parts[1]] + self[parts[2]]
-        elif PLAIN.fullmatch(piece):  # never split further, so the model can take it as it is
-            spelled = "".join(map(SPELLED.__getitem__, piece.encode()))
+        steps = json.loads(self.tokenizer.to_str())
+        split = steps["pre_tokenizer"] or {}
+        self.byte_level = (steps["normalizer"] is None and split.get("type") == "ByteLevel"
+                           and split["use_regex"] and not split["add_prefix_space"])
+        special = "".join(t["content"] for t in steps["added_tokens"])
+        self.marks = np.isin(BYTES, [m for m in MARKS if chr(m) not in special])
+        if any(t["lstrip"] or t["rstrip"] or GAP[list(t["content"].encode())].any() for t in steps["added_tokens"]):
+            self.byte_level = False
+
+    def __missing__(self, piece: bytes) -> bytes:
+        if self.byte_level and piece[:1] == b"\n" and PLAIN.fullmatch(piece, 1) and piece[1:2] != b" ":
+            ids = self[b"\n"] + self[piece[1:]]
+        elif self.byte_level and PLAIN.fullmatch(piece):
+            spelled = "".join(map(SPELLED.__getitem__, piece))
             ids = np.array([t.id for t in self.model.tokenize(spelled)], self.kind).tobytes()
         else:
-            ids = self.direct(piece)
-        if len(self) < REMEMBERED:
+            ids = np.array(self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids, self.kind).tobytes()
+        if len(self) < REMEMBERED and len(piece) < 100:
             self[piece] = ids
         return ids
 
-    def encode(self, text: str) -> bytes:
-        if UNCUT.search(text):
-            return self.direct(text)
-        return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")))
+    def starts(self, data: np.ndarray) -> np.ndarray:
+        """Whether a piece may start at each byte but the first."""
+        last, now = data[:-1], data[1:]
+        latin = LATIN[last]
+        latin[1:] &= data[:-2] == 0xC3
+        latin[:1] = False
+        return GAP[now] & (VISIBLE_ASCII[last] | latin) | self.marks[now] & (LETTER_OR_DIGIT[last] | latin)
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and how many each has."""
+        edges = np.concatenate(([0], np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))))
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        if not len(data):
+            return np.zeros(0, self.kind), np.zeros(len(texts), np.int64)
+        cut = np.zeros(len(data) + 1, bool)
+        if self.byte_level:
+            cut[1:-1] = self.starts(data)
+        cut[edges] = True
+        places = np.flatnonzero(cut)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(data)]).dictionary_encode()
+        found = [self[piece] for piece in pieces.dictionary.to_pylist()]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.kind.itemsize
+        which = pieces.indices.to_numpy()
+        counts = sizes[which]
+        ends = np.cumsum(counts)
+        ids = np.frombuffer(b"".join(found), self.kind)[np.repeat((np.cumsum(sizes) - sizes)[which] - ends + counts, counts) + np.arange(ends[-1])]
+        return ids, np.diff(np.concatenate(([0], ends))[np.searchsorted(places, edges)])
 
 
 _encoders: dict[str, Encoder] = {}
@@ -107,21 +138,21 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
-        end = np.array([end_id], encode.kind).tobytes()
-        name, ids, lengths = uuid.uuid4().hex, [], []
+        name, ids, lengths = uuid.uuid4().hex, [], [np.zeros(0, np.int64)]
         store, at = opened(folder)
         with store.open_output_stream(f"{at}/tokens-{name}.bin") as out:
             for batch in batches:
                 for part, texts in pieces(batch, batch.column(1)):
-                    found = [encode.encode(t or "") + end for t in texts.to_pylist()]
-                    out.write(b"".join(found))
-                    lengths += [len(x) // encode.kind.itemsize for x in found]
+                    found, counts = encode.encode(text_bytes(texts))
+                    out.write(np.insert(found, np.cumsum(counts), end_id).tobytes())
+                    lengths.append(counts + 1)
                     ids.append(part.column(0).fill_null(NO_ID).to_numpy())
-        if lengths:
+        if ids:
+            edges = np.cumsum(np.concatenate(([0], *lengths)))
             with store.open_output_stream(f"{at}/documents-{name}.bin") as out:
-                out.write(np.concatenate([*ids, np.cumsum([0, *lengths])]).astype("<i8").tobytes())
-            yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "name": name, "documents": len(lengths),
-                                               "tokens": sum(lengths), "width": encode.kind.itemsize}])
+                out.write(np.concatenate([*ids, edges]).astype("<i8").tobytes())
+            yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "name": name, "documents": len(edges) - 1,
+                                               "tokens": int(edges[-1]), "width": encode.kind.itemsize}])
 
     store, at = opened(folder)
     if store.get_file_info(f"{at}/manifest").type != fs.FileType.NotFound:
