@@ -122,7 +122,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, words = word_ids(own)
             if len(words):
                 yield pa.RecordBatch.from_pydict({
-                    "shard": [uuid.uuid4().hex], "lang": [lang], "n": [int(np.count_nonzero(ids))],
+                    "shard": [uuid.uuid4().int >> 65], "lang": [lang], "n": [int(np.count_nonzero(ids))],
                     "words": [b"\n".join(words.to_pylist())], "before": [transform(ids).astype("<i4").tobytes()]})
 
     held, size = {}, 0
@@ -144,7 +144,7 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = pair_keys(_words_of(row), *index.words(places, 2), row["lang"])
             for start in range(0, len(keys), 100_000):
                 own = keys[start:start + 100_000]
-                yield pa.RecordBatch.from_arrays([pa.array([row["shard"]] * len(own)), pa.array(own), pa.array(counts[start:start + 100_000])],
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), row["shard"])), pa.array(own), pa.array(counts[start:start + 100_000])],
                                                  names=["shard", "pair", "n"])
 
 
@@ -180,15 +180,16 @@ def indexed(docs: DataFrame) -> DataFrame:
     ASCII letters count in lower case. Null texts have no words; a null lang is ``und``.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")), F.col("text").cast("string"))
-    return texts.mapInArrow(_index, "shard string, lang string, n long, words binary, before binary")
+    return texts.mapInArrow(_index, "shard long, lang string, n long, words binary, before binary")
 
 
 def frequent_phrases(index: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT) -> DataFrame:
     """(lang, phrase, size, n) of all phrases of up to ``longest`` words, single
     ones included, that occur ``least`` times or more."""
-    pairs = written(index.select("shard", "lang", "words", "before").mapInArrow(_pairs, "shard string, pair long, n long"), "pairs")
-    frequent = pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    back = pairs.join(frequent, "pair", "left_semi").groupBy("shard").agg(F.collect_list("pair").alias("frequent"))
+    pairs = index.select("shard", "lang", "words", "before").mapInArrow(_pairs, "shard long, pair long, n long")
+    # a pair has one row for each shard that holds it
+    overall = F.sum("n").over(Window.partitionBy("pair"))
+    back = pairs.withColumn("overall", overall).where(F.col("overall") >= least).groupBy("shard").agg(F.collect_list("pair").alias("frequent"))
     found = (index.join(back, "shard", "left").select("lang", "words", "before", "frequent")
              .mapInArrow(_phrases(longest), "lang string, phrase string, n long"))
     return (found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
