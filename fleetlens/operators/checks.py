@@ -207,11 +207,28 @@ def _with(clusters: DataFrame, *features: DataFrame) -> DataFrame:
     return out
 
 
-def verdict_rows(features: DataFrame, specs=REPORT_CHECKS) -> DataFrame:
-    """All checks of ``specs`` as rows ``K, position, check_type, check_result, details``."""
+#: The feature tables that each check is made of.
+FEATURES_OF = {
+    "version_mismatch_check": {"catalog", "nodes"},
+    "ptr_health_check": {"catalog"},
+    "etl_health_check": {"groups"},
+    "az_health_check": {"instances"},
+    "zone_config_health_check": {"catalog"},
+    "backup_health_check": {"catalog"},
+    "orphan_health_check": {"catalog", "nodes", "instances"},
+    "changefeed_health_check": {"catalog", "feeds"},
+    "asg_health_check": {"groups"},
+}
+
+
+def verdict_rows(features: DataFrame, specs=REPORT_CHECKS, only=None) -> DataFrame:
+    """All checks of ``specs``, or those named in ``only``, as rows
+    ``K, position, check_type, check_result, details``."""
     items = []
     for position, make in enumerate(specs, start=1):
         check_type, applies, result, details = make()
+        if only is not None and check_type not in only:
+            continue
         items.append(F.struct(F.lit(position).alias("position"), F.lit(check_type).alias("check_type"),
                               result.alias("check_result"), F.coalesce(details, _empty()).alias("details"),
                               F.coalesce(applies, F.lit(False)).alias("applies")))

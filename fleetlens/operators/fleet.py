@@ -121,3 +121,9 @@ def replacement_nodes(maintenance_runs: DataFrame, instances: DataFrame, node_st
     return (matched.join(old, on=K + ["instance_id"], how="left")
             .select(*K, "node_id", "instance_id",
                     F.when(F.col("_old"), "old").otherwise("new").alias("generation")))
+
+
+def under_maintenance(maintenance_runs: DataFrame) -> DataFrame:
+    """``K`` of clusters with a run of any kind whose latest entry says that it is running."""
+    return (maintenance_runs.groupBy(*K, "run_id").agg(F.max(F.struct("updated_at", "status")).alias("r"))
+            .filter(F.col("r.status") == "running").select(*K).distinct())

@@ -99,7 +99,7 @@ def scale_in_selection(plan: DataFrame, groups: DataFrame, instances: DataFrame,
     else:
         counts = plan.select(*K).withColumn("n", F.lit(n))
     counts = counts.filter(F.col("n") > 0)
-    launch = instances.select("instance_id", "launch_time").dropDuplicates(["instance_id"])
+    launch = scan_instances(instances).select("instance_id", "launch_time")
     members = (cluster_members(groups).select(*K, "instance_id", "availability_zone")
                .join(counts, on=K)
                .join(launch, on="instance_id", how="left"))
@@ -295,8 +295,13 @@ def cron_merge_plan(generations: DataFrame, text_captures: DataFrame) -> DataFra
             .select(*K, "target_node", "kind", "item"))
 
 
-def lb_refresh_plan(maintenance_runs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Register new members and deregister present ones, for production repaves."""
+def lb_refresh_plan(maintenance_runs: DataFrame, groups: DataFrame, observed: DataFrame | None = None) -> DataFrame:
+    """Register new members and deregister present ones, for production repaves.
+
+    ``observed`` (``K, instance_ids``) holds balancer members read again after
+    the refresh. A cluster in it has ``converged`` when these are exactly the
+    new members; for all others ``converged`` is null.
+    """
     runs = repaves_in_progress(maintenance_runs).filter(F.col("deployment_env") != "staging")
     members = (scan_group_members(groups).select(*K, "instance_id").distinct()
                .join(runs.select(*K), on=K, how="left_semi"))
@@ -306,13 +311,15 @@ def lb_refresh_plan(maintenance_runs: DataFrame, groups: DataFrame) -> DataFrame
     old = old_instances(runs)
     new = members.join(present, on=K + ["instance_id"], how="left_anti") \
         .join(old, on=K + ["instance_id"], how="left_anti")
-    n_new = new.groupBy(*K).agg(F.count("*").alias("n_new"))
-    present_stats = (present.join(new.withColumn("_in_new", F.lit(True)), on=K + ["instance_id"], how="left")
-                     .groupBy(*K).agg(F.count("*").alias("n_present"),
-                                      F.count_if(F.col("_in_new").isNotNull()).alias("n_shared")))
-    conv = (n_new.join(present_stats, on=K, how="left")
-            .select(*K, ((F.coalesce(F.col("n_present"), F.lit(0)) == F.col("n_new"))
-                         & (F.coalesce(F.col("n_shared"), F.lit(0)) == F.col("n_new"))).alias("converged")))
+    conv = new.groupBy(*K).agg(F.array_sort(F.collect_list("instance_id")).alias("_new"))
+    if observed is None:
+        conv = conv.select(*K, F.lit(None).cast("boolean").alias("converged"))
+    else:
+        seen = observed.select(*K, F.explode("instance_ids").alias("instance_id")).groupBy(*K).agg(
+            F.array_sort(F.collect_set("instance_id")).alias("_seen"))
+        read = observed.select(*K, F.lit(True).alias("_read")).distinct().join(seen, on=K, how="left")
+        conv = conv.join(read, on=K, how="left").select(
+            *K, F.when(F.col("_read"), F.col("_new").eqNullSafe(F.col("_seen"))).alias("converged"))
     rows = (new.withColumn("action", F.lit("register"))
             .unionByName(present.withColumn("action", F.lit("deregister"))))
     return rows.join(conv, on=K).select(*K, "instance_id", "action", "converged")
@@ -362,7 +369,9 @@ def hydration_progress(generations: DataFrame, node_status: DataFrame, as_of=AS_
                        timeout_minutes: int | None = None) -> DataFrame:
     """When new nodes stop receiving snapshots quickly, or a timeout with those still hydrating.
 
-    With ``timeout_minutes`` only that many minutes from a cluster's first poll count.
+    Every node's polls count as minutes of its cluster; only those of new nodes
+    can be quiet. With ``timeout_minutes`` only that many minutes from a
+    cluster's first poll count.
     """
     new = generations.filter(F.col("generation") == "new").select(*K, "node_id")
     new_sets = new.groupBy(*K).agg(F.array_sort(F.collect_list("node_id")).alias("_new_ids"))
@@ -370,12 +379,13 @@ def hydration_progress(generations: DataFrame, node_status: DataFrame, as_of=AS_
         F.try_element_at(s["metrics"], F.lit("range.snapshots.applied-initial")), F.lit(0.0))),
         F.lit(0.0), lambda acc, x: acc + x)
     polls = (node_status.filter(F.col("observed_at") <= lit_ts(as_of))
-             .join(new, on=K + ["node_id"], how="left_semi")
-             .select(*K, "node_id", "observed_at", "stores").dropDuplicates(K + ["node_id", "observed_at"])
-             .withColumn("counter", counter))
+             .join(new_sets.select(*K), on=K, how="left_semi")
+             .join(new.withColumn("_new", F.lit(True)), on=K + ["node_id"], how="left")
+             .select(*K, "node_id", "observed_at", F.when(F.col("_new"), counter).alias("counter"))
+             .dropDuplicates(K + ["node_id", "observed_at"]))
     w = Window.partitionBy(*K, "node_id").orderBy("observed_at")
     polls = polls.withColumn("quiet", (F.col("counter") - F.lag("counter", 1, 0.0).over(w)) / POLL_SECONDS
-                             < QUIET_SNAPSHOT_RATE).drop("stores")
+                             < QUIET_SNAPSHOT_RATE)
     per_minute = (polls.groupBy(*K, F.date_trunc("minute", "observed_at").alias("minute"))
                   .agg(F.collect_set(F.when(F.col("quiet"), F.col("node_id"))).alias("_quiet")))
     per_minute = (_first_minutes(per_minute, timeout_minutes).join(new_sets, on=K)

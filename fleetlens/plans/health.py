@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import AS_OF, lit_ts
+from fleetlens.functions.reuse import computed_once
 from fleetlens.schemas import K
 from fleetlens.sinks.store import append_new_keys, publish_version, upsert_version, write_csv
 from fleetlens.sources import FleetTables, fleet_clusters, scan_group_members, scan_lb_members, scan_nodes, tagged_groups
@@ -33,34 +34,45 @@ from fleetlens.operators.workflow import (
 REPORT_COLUMNS = K + ["position", "check_type", "check_result", "details"]
 
 
-def fleet_health_report(t: FleetTables, as_of=AS_OF, include_volumes: bool = False) -> DataFrame:
+def fleet_health_report(t: FleetTables, as_of=AS_OF, include_volumes: bool = False,
+                        only: set[str] | None = None, clusters: DataFrame | None = None) -> DataFrame:
     """Nine health checks for every cluster, as one table of verdicts.
 
     Each input is reduced once to a per-cluster feature table (catalog,
     nodes, instances, groups, changefeeds); the features are joined onto
     the cluster list and each cluster row explodes into its verdicts.
+    With ``only`` (check types) the inputs of other checks are not read; with
+    ``clusters`` (``K``) only their status rows are.
     """
-    clusters = fleet_clusters(t.scaling_groups).select(*K)
-    # The current node view (one row per node) feeds two features that need
-    # different columns. Writing it once to the shared checkpoint folder means
-    # the status history is read once; the view is small next to that history.
-    nodes = scan_nodes(t.node_status, as_of).checkpoint(eager=True)
-    tagged = tagged_groups(t.scaling_groups)
-    verdicts = changefeed_verdicts(changefeed_metrics(t.job_status, as_of, texts=False))
-    features = [
-        checks.catalog_features(t.catalog_snapshots, as_of),
-        checks.node_features(nodes),
-        checks.instance_features(live_instances(t.instances), nodes),
-        checks.group_features(tagged, scan_group_members(t.scaling_groups),
-                              scan_lb_members(t.scaling_groups, tagged=tagged)),
-        checks.feed_features(verdicts),
-    ]
-    joined = clusters
+    joined = fleet_clusters(t.scaling_groups).select(*K)
+    node_status, job_status, catalog = t.node_status, t.job_status, t.catalog_snapshots
+    if clusters is not None:
+        joined, node_status, job_status, catalog = (
+            df.join(clusters, on=K, how="left_semi") for df in (joined, node_status, job_status, catalog))
+    needed = set().union(*(checks.FEATURES_OF[c] for c in (checks.FEATURES_OF if only is None else only)))
+    if needed & {"nodes", "instances"}:
+        # The current node view (one row per node) feeds two features that need
+        # different columns. Writing it once to the shared checkpoint folder means
+        # the status history is read once; the view is small next to that history.
+        nodes = scan_nodes(node_status, as_of).checkpoint(eager=True)
+    features = []
+    if "catalog" in needed:
+        features.append(checks.catalog_features(catalog, as_of))
+    if "nodes" in needed:
+        features.append(checks.node_features(nodes))
+    if "instances" in needed:
+        features.append(checks.instance_features(live_instances(t.instances), nodes))
+    if "groups" in needed:
+        tagged = tagged_groups(t.scaling_groups)
+        features.append(checks.group_features(tagged, scan_group_members(t.scaling_groups),
+                                              scan_lb_members(t.scaling_groups, tagged=tagged)))
+    if "feeds" in needed:
+        features.append(checks.feed_features(changefeed_verdicts(changefeed_metrics(job_status, as_of, texts=False))))
     for f in features:
         joined = joined.join(f, on=K, how="left")
-    report = checks.verdict_rows(joined)
+    report = checks.verdict_rows(joined, only=only)
     if include_volumes:
-        volumes = checks.volume_mismatch_check(clusters, t.scaling_groups, t.instances) \
+        volumes = checks.volume_mismatch_check(joined.select(*K), t.scaling_groups, t.instances) \
             .withColumn("position", F.lit(len(checks.REPORT_CHECKS) + 1))
         report = report.unionByName(volumes)
     return report.select(*REPORT_COLUMNS)
@@ -112,19 +124,26 @@ def health_check_workflow(t: FleetTables, out_dir: str, workflow_id: str, as_of=
 def health_check_resume(t: FleetTables, out_dir: str, workflow_id: str, as_of=AS_OF) -> DataFrame:
     """Evaluate only the checks still due per cluster of a stopped workflow.
 
-    Clusters in state ``Failed`` have no due checks. New results are
-    appended to the log without overwriting, and each cluster's state is
+    Clusters in state ``Failed`` have no due checks. Only the inputs of due
+    checks are read, and of the status tables only the rows of clusters with
+    such a check. New results are appended to the log, which starts with the
+    results so far, without overwriting, and each cluster's state is
     advanced to the last check evaluated.
     """
     clusters = fleet_clusters(t.scaling_groups).select(*K)
-    due = pending_checks(t.check_runs, clusters, workflow_id)
-    report = fleet_health_report(t, as_of)
+    due = computed_once(pending_checks(t.check_runs, clusters, workflow_id))
+    checks_due = {r.check_type for r in due.select("check_type").distinct().collect()}
+    if not checks_due:
+        checks_due = {CHECK_ORDER[-1]}  # no row is due: the plan stays small and gives none
+    report = fleet_health_report(t, as_of, only=checks_due, clusters=due.select(*K).distinct())
     rows = due.join(report.drop("position"), on=K + ["check_type"]).select(
         *K, "account", "workflow_id", "check_type", "position", "check_result", "details")
     if out_dir:
         results = (rows.withColumn("exec_time", lit_ts(as_of))
                    .withColumn("check_output", F.to_json(F.struct(F.col("details").alias("details"))))
                    .select(*LOG_COLUMNS))
+        append_new_keys(t.spark, append_check_results(t.check_runs).select(*LOG_COLUMNS), f"{out_dir}/check_log", LOG_KEY,
+                        partition_by="workflow_id")
         append_new_keys(t.spark, results, f"{out_dir}/check_log", LOG_KEY, partition_by="workflow_id")
         advanced = (rows.groupBy(*K, "account", "workflow_id")
                     .agg(F.max_by("check_type", "position").alias("check_type"))

@@ -250,6 +250,15 @@ FROM scan_nodes"""
 
 SCAN_STORE_METRICS_SQL = _with(SCAN_NODES, STORE_METRICS) + "SELECT * FROM store_metrics"
 
+SCAN_CATALOG_SQL = f"""
+WITH latest AS (
+  SELECT {KEY}, status FROM maintenance_runs
+  QUALIFY row_number() OVER (PARTITION BY {KEY}, run_id ORDER BY updated_at DESC NULLS LAST, status DESC) = 1
+)
+SELECT j.* FROM job_status j
+WHERE EXISTS (SELECT 1 FROM latest l WHERE l.status = 'running' AND l.cluster_name = j.cluster_name
+              AND l.deployment_env = j.deployment_env AND l.region = j.region)"""
+
 SCAN_SETTINGS_SQL = _with(GOOD_CATALOG) + f"""
 SELECT {KEY}, collected_at, s.variable, s.value, s.setting_type, s.description,
        CASE WHEN regexp_matches(trim(s.value), '^([0-9]+(\\.[0-9]+)?) (B|KiB|MiB|GiB|TiB)$') THEN
@@ -427,7 +436,8 @@ VOLUME_MISMATCH_CHECK_SQL = _with(FLEET_CLUSTERS, TAGGED_GROUPS, GROUP_MEMBERS)
   SELECT {KEY}, instance_id, v.volume_id AS volume_id, v.size AS size, v.iops AS iops, v.throughput AS throughput
   FROM (SELECT {KEY}, instance_id, unnest(volumes) AS v
         FROM (SELECT DISTINCT {KEY}, instance_id FROM group_members)
-        JOIN (SELECT DISTINCT ON (instance_id) instance_id, volumes FROM instances) USING (instance_id))
+        JOIN (SELECT DISTINCT ON (instance_id) instance_id, volumes FROM instances
+              WHERE len(list_filter(tags, lambda t: t.key = 'db_cluster')) > 0) USING (instance_id))
   WHERE v.volume_type IN ('gp2', 'io1', 'io2', 'st1', 'sc1') AND v.size IS DISTINCT FROM 8
 ), ref AS (
   SELECT * FROM vols
@@ -835,15 +845,7 @@ new AS (
   WHERE NOT list_contains(r.old_instance_ids, m.instance_id)
     AND NOT EXISTS (SELECT 1 FROM present p WHERE p.cluster_name = m.cluster_name
                     AND p.deployment_env = m.deployment_env AND p.region = m.region AND p.instance_id = m.instance_id)
-), conv AS (
-  SELECT n.cluster_name, n.deployment_env, n.region,
-         (SELECT count(*) FROM present p WHERE p.cluster_name = n.cluster_name AND p.deployment_env = n.deployment_env
-            AND p.region = n.region) = count(*)
-         AND (SELECT count(*) FROM present p JOIN new n2 USING ({KEY}, instance_id)
-              WHERE p.cluster_name = n.cluster_name AND p.deployment_env = n.deployment_env
-                AND p.region = n.region) = count(*) AS converged
-  FROM new n GROUP BY n.cluster_name, n.deployment_env, n.region
-)
+), conv AS (SELECT DISTINCT {KEY}, CAST(NULL AS BOOLEAN) AS converged FROM new)
 SELECT n.cluster_name, n.deployment_env, n.region, n.instance_id, 'register' AS action, c.converged
 FROM new n JOIN conv c USING ({KEY})
 UNION ALL
@@ -961,7 +963,7 @@ polls AS (
          ns.cluster_name, ns.deployment_env, ns.region, ns.node_id, ns.observed_at,
          coalesce(list_sum(list_transform(ns.stores, lambda s: coalesce(
            map_extract_value(s.metrics, 'range.snapshots.applied-initial'), 0.0))), 0.0) AS counter
-  FROM node_status ns JOIN news USING ({KEY}, node_id) WHERE ns.observed_at <= {AS_OF}
+  FROM node_status ns JOIN sets USING ({KEY}) WHERE ns.observed_at <= {AS_OF}
 ), quiet AS (
   SELECT *, (counter - coalesce(lag(counter) OVER (PARTITION BY {KEY}, node_id ORDER BY observed_at), 0.0)) / 60
             < 0.75 AS is_quiet,

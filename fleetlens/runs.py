@@ -73,6 +73,11 @@ def run_scan_settings(spark, data_dir):
     return src.scan_settings(_t(spark, data_dir).catalog_snapshots, AS_OF)
 
 
+def run_scan_catalog(spark, data_dir, table="job_status", keys=None):
+    t = _t(spark, data_dir)
+    return src.scan_catalog(t.table(table), fleet.under_maintenance(t.maintenance_runs) if keys is None else keys)
+
+
 def run_clean_metric_samples(spark, data_dir):
     clean, quarantine = src.clean_metric_samples(_t(spark, data_dir).metric_samples)
     quarantine.write.parquet(shared_dir(spark, "metric_quarantine"))

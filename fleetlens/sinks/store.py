@@ -34,13 +34,31 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         return None
 
 
+#: Values of a column that are looked up one by one, at most.
+FEW_VALUES = 1000
+
+
+def rows_like(df: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """``df`` without partitions or row groups that can't share a value of ``column`` with ``rows``.
+
+    Only a first cut: with more than ``FEW_VALUES`` distinct values all of ``df`` is kept.
+    """
+    values = [r[0] for r in rows.select(column).distinct().limit(FEW_VALUES + 1).collect()]
+    return df if len(values) > FEW_VALUES else df.filter(F.col(column).isin([v for v in values if v is not None]))
+
+
 def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
                     partition_by: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Append the rows whose key is not logged yet; return (appended, conflicts)."""
+    """Append the rows whose key is not logged yet; return (appended, conflicts).
+
+    With ``partition_by``, one of the keys, only the partitions that the rows go to are looked at.
+    """
     existing = read_if_exists(spark, path, rows.schema)
     if existing is None:
         appended, conflicts = rows, rows.limit(0)
     else:
+        if partition_by in keys:
+            existing = rows_like(existing, rows, partition_by)
         logged = existing.select(*keys).distinct()
         appended = rows.join(logged, on=keys, how="left_anti")
         conflicts = rows.join(logged, on=keys, how="left_semi")
@@ -57,20 +75,29 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, keys: list[
 COMMITS = "commits"
 
 
-COMMIT_SCHEMA = "number bigint, path string"
+COMMIT_SCHEMA = "number bigint, path string, batch string"
+
 
+def publish_version(spark: SparkSession, df: DataFrame, root: str, batch: str | None = None) -> str:
+    """Write ``df`` as a new version under ``root`` and publish it; return its path.
 
-def publish_version(spark: SparkSession, df: DataFrame, root: str) -> str:
-    """Write ``df`` as a new version under ``root`` and publish it; return its path."""
+    ``batch`` names the input that the version took in; see ``is_applied``.
+    """
     version = f"{root.rstrip('/')}/versions/{uuid.uuid4().hex}"
     df.write.mode("error").parquet(version)
     commits = f"{root.rstrip('/')}/{COMMITS}"
     done = read_if_exists(spark, commits, COMMIT_SCHEMA)
     number = 0 if done is None else done.agg(F.coalesce(F.max("number"), F.lit(0))).first()[0]
-    spark.createDataFrame([(number + 1, version)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(commits)
+    spark.createDataFrame([(number + 1, version, batch)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(commits)
     return version
 
 
+def is_applied(spark: SparkSession, root: str, batch: str) -> bool:
+    """Whether a published version of the table at ``root`` took in ``batch``."""
+    commits = read_if_exists(spark, f"{root.rstrip('/')}/{COMMITS}", COMMIT_SCHEMA)
+    return commits is not None and not commits.filter(F.col("batch") == batch).isEmpty()
+
+
 def read_published(spark: SparkSession, root: str) -> DataFrame | None:
     """The currently published version of the table at ``root``, if any."""
     commits = read_if_exists(spark, f"{root.rstrip('/')}/{COMMITS}", COMMIT_SCHEMA)

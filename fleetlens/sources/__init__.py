@@ -24,7 +24,7 @@ from fleetlens.sources.status import (
     scan_store_metrics,
     snapshot_as_of,
 )
-from fleetlens.sources.tables import FleetTables, read_table, scoped_tables
+from fleetlens.sources.tables import FleetTables, read_table, scan_catalog, scoped_tables
 
 __all__ = [
     "FleetTables",
@@ -48,6 +48,7 @@ __all__ = [
     "scan_store_metrics",
     "member_volumes",
     "scan_volumes",
+    "scan_catalog",
     "scoped_tables",
     "snapshot_as_of",
     "tagged_groups",

@@ -90,8 +90,8 @@ def scan_volumes(instances: DataFrame, types=CHECKED_VOLUME_TYPES) -> DataFrame:
 
 
 def member_volumes(instances: DataFrame, members: DataFrame, types=CHECKED_VOLUME_TYPES) -> DataFrame:
-    """Data volumes of group members; the cluster is the group's, whatever the instance's own tag says."""
-    rows = instances.select("instance_id", "volumes").dropDuplicates(["instance_id"])
+    """Data volumes of tagged instances that are group members; the cluster is the group's."""
+    rows = _tagged_instances(instances).select("instance_id", "volumes")
     return _data_volumes(rows.join(members.select(*K, "instance_id").distinct(), on="instance_id"), types)
 
 

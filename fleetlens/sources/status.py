@@ -10,7 +10,7 @@ landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import AS_OF, lit_ts, size_to_mib
@@ -125,18 +125,24 @@ def job_snapshot_as_of(job_status: DataFrame, as_of=AS_OF, fields=JOB_COLUMNS) -
 def jobs_as_of_each(job_status: DataFrame, points: DataFrame) -> DataFrame:
     """Job snapshots at many times at once: ``points`` holds ``K, point_id, t``.
 
-    Used for per-workflow start snapshots, where every run has its own time.
-    The join is on ``K``, so each run only meets its own cluster's jobs.
+    An as-of merge: each job's polls and the times asked of its cluster are put
+    in one order, and every time takes over the state of the last poll
+    before it. A poll takes part once, however many times are asked.
     """
     rest = [c for c in JOB_COLUMNS if c not in (*K, "job_id", "observed_at", "status")]
-    joined = job_status.join(points, on=K).filter(F.col("observed_at") <= F.col("t"))
-    picked = (joined.groupBy("point_id", *K, "job_id")
-              .agg(F.max(F.struct(
-                  F.col("observed_at").alias("observed_at"),
-                  F.col("poll_goal").isNotNull().alias("_has_goal"),
-                  F.col("status").alias("status"),
-                  *[F.col(c).alias(c) for c in rest])).alias("j")))
-    return picked.select("point_id", *K, "job_id", *[F.col(f"j.{c}").alias(c) for c in JOB_COLUMNS[4:]])
+    state = F.struct("observed_at", F.col("poll_goal").isNotNull().alias("_has_goal"), "status", *rest)
+    rows = job_status.join(points.select(*K).distinct(), on=K, how="left_semi")
+    polls = rows.select(*K, "job_id", F.col("observed_at").alias("_at"), F.lit(None).cast(points.schema["point_id"].dataType)
+                        .alias("point_id"), state.alias("j"))
+    asked = (rows.groupBy(*K, "job_id").agg(F.min("observed_at").alias("_first")).join(points, on=K)
+             .filter(F.col("t") >= F.col("_first"))
+             .select(*K, "job_id", F.col("t").alias("_at"), "point_id", F.lit(None).cast(polls.schema["j"].dataType).alias("j")))
+    # polls at the very time asked come first, tied polls with the greatest state last
+    order = Window.partitionBy(*K, "job_id").orderBy("_at", F.col("point_id").isNotNull(), "j")
+    merged = polls.unionByName(asked).withColumn("j", F.last("j", ignorenulls=True).over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return merged.filter(F.col("point_id").isNotNull()).select(
+        "point_id", *K, "job_id", *[F.col(f"j.{c}").alias(c) for c in JOB_COLUMNS[4:]])
 
 
 # --- metrics -----------------------------------------------------------------

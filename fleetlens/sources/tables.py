@@ -108,3 +108,19 @@ def scoped_tables(t: FleetTables, keys: DataFrame, names=("node_status", "job_st
                 .drop("_tag")
         scoped.__dict__[name] = cut.checkpoint(eager=True)
     return scoped
+
+
+def scan_catalog(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose values equal those of at least one row of ``keys`` in all its columns.
+
+    Rows stay as they are, repeats included. Null matches nothing. Where a key
+    column has few values, they reach the Parquet reader as a filter; a join
+    then matches whole keys.
+    """
+    from fleetlens.functions.reuse import computed_once
+    from fleetlens.sinks.store import rows_like
+
+    wanted = computed_once(keys.dropna().distinct())
+    for column in keys.columns:
+        table = rows_like(table, wanted, column)
+    return table.join(wanted, on=keys.columns, how="left_semi").select(*table.columns)

@@ -117,19 +117,18 @@ HYDRATION_OUT = ("cluster_name string, deployment_env string, region string, out
                  "poll_minute timestamp, pending array<bigint>")
 _HYDRATION_STATE = ("buf_node array<bigint>, buf_obs array<bigint>, buf_counter array<double>, "
                     "last_node array<bigint>, last_counter array<double>, first_minute long, "
-                    "prev_quiet boolean, last_minute long, last_pending array<bigint>, done boolean")
+                    "prev_quiet boolean, last_minute long, last_pending array<bigint>, new_ids array<bigint>, done boolean")
 
 
 def _hydration_step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     cluster_name, deployment_env, region = key
     if state.exists:
         (buf_node, buf_obs, buf_counter, last_node, last_counter, first_minute, prev_quiet,
-         last_minute, last_pending, done) = state.get
+         last_minute, last_pending, new_ids, done) = state.get
         buf = list(zip(buf_node or [], buf_obs or [], buf_counter or []))
         last = dict(zip(last_node or [], last_counter or []))
     else:
-        buf, last, first_minute, prev_quiet, last_minute, last_pending, done = [], {}, None, None, None, None, False
-    new_ids: list[int] = []
+        buf, last, first_minute, prev_quiet, last_minute, last_pending, new_ids, done = [], {}, None, None, None, None, [], False
     if not state.hasTimedOut:
         for pdf in pdfs:
             if pdf.empty:
@@ -142,8 +141,6 @@ def _hydration_step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Ite
         if state.hasTimedOut:
             state.remove()
         return
-    if not new_ids:
-        new_ids = sorted(set(int(x) for x in (last_pending or [])) | set(last.keys()) | {b[0] for b in buf})
     watermark_us = state.getCurrentWatermarkMs() * 1000
     buf.sort(key=lambda r: (r[1], r[0]))
     outcome = None
@@ -160,6 +157,8 @@ def _hydration_step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Ite
             break
         quiet_nodes = set()
         for node, _obs, counter in rows:
+            if node not in new_ids:  # its polls only count as minutes
+                continue
             increase = counter - last.get(node, 0.0)
             last[node] = counter
             if increase / POLL_SECONDS < QUIET_SNAPSHOT_RATE:
@@ -176,14 +175,14 @@ def _hydration_step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Ite
             outcome = "timeout"
     if outcome is None:
         state.update(([b[0] for b in buf], [b[1] for b in buf], [b[2] for b in buf], list(last.keys()),
-                      list(last.values()), first_minute, prev_quiet, last_minute, last_pending, False))
+                      list(last.values()), first_minute, prev_quiet, last_minute, last_pending, new_ids, False))
         next_due = [buf[0][1] // _MINUTE_US * _MINUTE_US + _MINUTE_US] if buf else []
         if first_minute is not None:
             next_due.append(first_minute + DEFAULT_TIMEOUT_MINUTES * _MINUTE_US)
         if next_due:
             _wake(state, min(next_due))
         return
-    state.update(([], [], [], [], [], first_minute, prev_quiet, last_minute, [], True))
+    state.update(([], [], [], [], [], first_minute, prev_quiet, last_minute, [], [], True))
     _wake(state, first_minute + DEFAULT_TIMEOUT_MINUTES * _MINUTE_US + _TOMBSTONE_US)
     yield pd.DataFrame([{"cluster_name": cluster_name, "deployment_env": deployment_env, "region": region,
                          "outcome": outcome,
@@ -200,16 +199,14 @@ def stream_hydration(node_status: DataFrame, new_nodes: DataFrame) -> DataFrame:
     was quiet, and the rows of minutes the watermark has not closed yet.
     """
     sets = new_nodes.groupBy(*K).agg(F.array_sort(F.collect_set("node_id")).alias("new_ids"))
-    flags = new_nodes.select(*K, "node_id").distinct()
     counter = F.aggregate(F.transform("stores", lambda s: F.coalesce(
         F.try_element_at(s["metrics"], F.lit("range.snapshots.applied-initial")), F.lit(0.0))),
         F.lit(0.0), lambda acc, x: acc + x)
     rows = (node_status.withWatermark("observed_at", WATERMARK)
             .dropDuplicatesWithinWatermark([*K, "node_id", "observed_at"])
-            .join(flags, on=K + ["node_id"])
             .join(sets, on=K)
             .select(*K, "node_id", "observed_at", F.unix_micros("observed_at").alias("obs_us"),
-                    counter.alias("counter"), "new_ids"))
+                    F.when(F.array_contains("new_ids", F.col("node_id")), counter).otherwise(0.0).alias("counter"), "new_ids"))
     return (rows.groupBy(*K)
             .applyInPandasWithState(_hydration_step, HYDRATION_OUT, _HYDRATION_STATE, "append",
                                     GroupStateTimeout.EventTimeTimeout))
