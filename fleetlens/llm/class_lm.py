@@ -1,23 +1,28 @@
 """Class-based bigram language model with classes found by exchange clustering.
 
 The probability of a word is that of its class after the previous class, times
-that of the word within its class. Every word of the training texts has a class
-of its own choice: the most frequent ones are exchanged one by one to begin
-with, then all words move in sweeps, each to the class that makes its neighbours
-likeliest. Only words that training never met take the class of their ending.
+that of the word within its class. The most frequent words are exchanged between
+classes one by one. Every other word of the training texts then moves to the class
+that makes the frequent words beside it likeliest. Words that training never
+met take the commonest class of their ending.
+
+A tenth of the training texts takes no part in choosing classes. How classes
+follow each other is counted there, so that a class that fits a rare word
+only by chance does not count as knowledge.
 
 Words are known by 64-bit hashes. Their sorted list lies in files of the shared
-folder that tasks map into memory; a word's place in it is its id. What stands
-beside each word is gathered once, packed by blocks of ids, and read in each sweep.
+folder, one for each range of hashes, that tasks map into memory.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from fleetlens.llm.repeats import span_hashes, word_places
@@ -33,8 +38,8 @@ CLASSES = 24
 SWEEPS = 12
 #: Bytes of text hashed together, and words that a task gathers before it passes their counts on.
 HASHED_BYTES, GATHERED_WORDS = 1_000_000, 1_000_000
-#: Ids in a block of neighbours, as a power of two (16 at most).
-BLOCK_BITS = 14
+#: One of so many training texts is kept for counting how classes follow each other.
+KEPT_BACK = 10
 
 
 def hashed(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -81,41 +86,6 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield passed_on()
 
 
-#: What the vocabulary's files hold for each word, in the order of the hashes.
-COLUMNS = {"word": "<i8", "n": "<i8", "ending": "|u1"}
-
-
-@dataclass
-class Vocabulary:
-    """The words of the training texts in files that every task can map."""
-
-    folder: str
-    words: int
-
-    def column(self, name: str) -> np.ndarray:
-        return mapped(f"{self.folder}/{name}", COLUMNS[name]) if self.words else np.zeros(0, COLUMNS[name])
-
-
-def stored(counts: DataFrame) -> Vocabulary:
-    """Write (word, ending, n), one row each word, as a vocabulary."""
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([batch.column(i).to_numpy().astype(kind).tobytes()], pa.binary())
-                                              for i, kind in enumerate(COLUMNS.values())], names=list(COLUMNS))
-
-    folder, words = shared_dir(counts.sparkSession, "vocabulary"), 0
-    store, at = opened(folder)
-    store.create_dir(at, recursive=True)
-    outs = [store.open_output_stream(f"{at}/{name}") for name in COLUMNS]
-    for row in counts.select(*COLUMNS).orderBy("word").mapInArrow(packed, "word binary, n binary, ending binary").toLocalIterator():
-        words += len(row["ending"])
-        for out, value in zip(outs, row):
-            out.write(value)
-    for out in outs:
-        out.close()
-    return Vocabulary(folder, words)
-
-
 def ids_of(words: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Place of each word in the sorted ``known``; -1 if it is not there."""
     if not len(known):
@@ -125,104 +95,119 @@ def ids_of(words: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.where(known[at] == own, at, -1)[back]
 
 
-def _blocks(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    """Sorted keys (id, neighbour, side) with their counts, a row for each block of ids."""
-    block = keys >> 32 + BLOCK_BITS
-    edges = np.concatenate(([0], np.flatnonzero(np.diff(block)) + 1, [len(keys)]))
-    rows = []
-    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-        own = (keys[a:b] >> 32) & (1 << BLOCK_BITS) - 1
-        rows.append((int(block[a]), np.diff(own, prepend=0).astype("<u2").tobytes(), keys[a:b].astype("<u4").tobytes(), n[a:b].astype("<i8").tobytes()))
-    return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 3))],
-                                      names=["block", "steps", "beside", "n"])
+def frequent_pairs(texts: DataFrame, frequent: np.ndarray) -> np.ndarray:
+    """How often each of the ``frequent`` words (sorted) follows each."""
+    size = len(frequent)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(size * size, np.int64)
+        for batch in batches:
+            for _, part in pieces(batch, batch.column(0)):
+                for words, _, _ in hashed(part):
+                    at = ids_of(words, frequent)
+                    both = (at[:-1] >= 0) & (at[1:] >= 0)
+                    pairs += np.bincount(at[:-1][both] * size + at[1:][both], minlength=size * size)
+        seen = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], names=["pair", "n"])
 
-def _unpacked(steps: bytes, beside: bytes, n: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids within the block, neighbours with the side in the last bit, and counts."""
-    return np.cumsum(np.frombuffer(steps, "<u2"), dtype=np.int64), np.frombuffer(beside, "<u4").astype(np.int64), np.frombuffer(n, "<i8")
+    found = texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    return np.bincount(found["pair"].to_numpy(np.int64), found["n"].to_numpy(np.float64), minlength=size * size).reshape(size, size)
 
 
-BLOCK_ROW = "block long, steps binary, beside binary, n binary"
+def word_classes(texts: DataFrame, frequent: np.ndarray, classes: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    """(word, class) for each word that stands beside a frequent one somewhere.
 
+    Each word goes where its frequent neighbours are likeliest; the
+    ``frequent`` ones keep their ``classes``.
+    """
+    member = np.eye(CLASSES)[classes]
+    table = member.T @ pairs @ member
+    sizes = np.log(table.sum(1) + CLASSES) + np.log(table.sum(0) + CLASSES)
+    gains = np.concatenate((np.log(table + 1.0), np.log(table.T + 1.0))) - sizes / 2
 
-def neighbours_of(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """How often each word stands before (side 0) and behind (side 1) each other one."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = vocabulary.column("word")
-        end = ids_of(np.array([END]), known)
+        def passed_on() -> pa.RecordBatch:
+            own, back = np.unique(np.concatenate([w for w, _ in gathered]), return_inverse=True)
+            keys, n = np.unique(back * (2 * CLASSES) + np.concatenate([s for _, s in gathered]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(own[keys // (2 * CLASSES)]), pa.array(keys % (2 * CLASSES)), pa.array(n)], names=["word", "slot", "n"])
+
         gathered, size = [], 0
         for batch in batches:
             for _, part in pieces(batch, batch.column(0)):
                 for words, _, _ in hashed(part):
-                    ids = ids_of(words, known)
-                    before = np.concatenate((end, ids[:-1]))
-                    gathered += [before << 32 | ids << 1, ids << 32 | before << 1 | 1]
-                    size += len(ids)
+                    at = ids_of(words, frequent)
+                    beside = np.where(at >= 0, classes[at], -1)
+                    for own, slot in ((words[1:], beside[:-1]), (words[:-1], np.where(beside[1:] >= 0, beside[1:] + CLASSES, -1))):
+                        gathered.append((own[slot >= 0], slot[slot >= 0]))
+                        size += len(gathered[-1][0])
                     if size > GATHERED_WORDS:
-                        yield _blocks(*np.unique(np.concatenate(gathered), return_counts=True))
+                        yield passed_on()
                         gathered, size = [], 0
         if gathered:
-            yield _blocks(*np.unique(np.concatenate(gathered), return_counts=True))
+            yield passed_on()
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "block"):
-            for block in np.unique(table["block"]):
-                parts = [_unpacked(*(table[k][i] for k in ("steps", "beside", "n"))) for i in np.flatnonzero(table["block"] == block)]
-                keys = np.concatenate([(own + (block << BLOCK_BITS)) << 32 | beside for own, beside, _ in parts])
-                order = np.argsort(keys, kind="stable")
-                keys = keys[order]
-                first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-                yield _blocks(keys[first], np.add.reduceat(np.concatenate([n for _, _, n in parts])[order], first))
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, "word"):
+            new = np.concatenate(([True], rows["word"][1:] != rows["word"][:-1]))
+            own = rows["word"][new]
+            counts = np.bincount((np.cumsum(new) - 1) * 2 * CLASSES + rows["slot"], rows["n"], minlength=len(own) * 2 * CLASSES)
+            best = (counts.reshape(len(own), -1) @ gains).argmax(1)
+            at = ids_of(own, frequent)
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.where(at >= 0, classes[at], best))], names=["word", "class"])
 
-    return written(texts.mapInArrow(gather, BLOCK_ROW).repartition("block").sortWithinPartitions("block").mapInArrow(merge, BLOCK_ROW), "neighbours")
+    return (texts.mapInArrow(gather, "word long, slot long, n long").repartition("word").sortWithinPartitions("word")
+            .mapInArrow(choose, "word long, class long"))
 
 
-def pair_counts(neighbours: DataFrame, groups: np.ndarray, size: int) -> np.ndarray:
-    """How often each group of words follows each; ``groups`` has one for each id, or ``size`` for none."""
-    shared = neighbours.sparkSession.sparkContext.broadcast(groups)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, pairs = shared.value, np.zeros((size + 1) ** 2)
-        for batch in batches:
-            for block, *packed in zip(*(c.to_pylist() for c in batch.columns)):
-                own, beside, n = _unpacked(*packed)
-                ahead = beside & 1 == 0
-                places = group[own[ahead] + (block << BLOCK_BITS)].astype(np.int64) * (size + 1) + group[beside[ahead] >> 1]
-                pairs += np.bincount(places, n[ahead], minlength=len(pairs))
-        seen = np.flatnonzero(pairs)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen].astype(np.int64))], names=["pair", "n"])
+@dataclass
+class Vocabulary:
+    """Counts and classes of the training words, in one file for each range of hashes."""
 
-    found = neighbours.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    pairs = np.bincount(found["pair"].to_numpy(np.int64), found["n"].to_numpy(np.float64), minlength=(size + 1) ** 2)
-    return pairs.reshape(size + 1, size + 1)[:size, :size]
+    folder: str
+    #: File name, number of words and first word of each range, in order.
+    ranges: list[tuple[str, int, int]]
+    words: int
+    tokens: int
 
+    def lookup(self):
+        """A function from word hashes to their counts and classes, 0 and -1 for unknown words."""
+        files = []
+        for name, size, _ in self.ranges:
+            data = mapped(f"{self.folder}/{name}", "<i8")
+            files.append((data[:size], data[size:2 * size], data[2 * size:]))
+        firsts = np.array([first for _, _, first in self.ranges], np.int64)
+
+        def found(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            own, back = np.unique(words, return_inverse=True)
+            counts, classes = np.zeros(len(own), np.int64), np.full(len(own), -1)
+            edges = np.append(np.searchsorted(own, firsts), len(own))
+            for (known, n, at), a, b in zip(files, edges[:-1], edges[1:]):
+                place = np.minimum(np.searchsorted(known, own[a:b]), len(known) - 1)
+                hit = known[place] == own[a:b]
+                counts[a:b][hit], classes[a:b][hit] = n[place[hit]], at[place[hit]]
+            return counts[back], classes[back]
+
+        return found
+
+
+def stored(words: DataFrame) -> Vocabulary:
+    """Write (word, n, class), one row each word, as a vocabulary."""
+    folder = shared_dir(words.sparkSession, "vocabulary")
+    store, at = opened(folder)
+    store.create_dir(at, recursive=True)
 
-def moved(neighbours: DataFrame, classes: np.ndarray, table: np.ndarray, turn: int) -> np.ndarray:
-    """Classes after the words of one turn (even or odd ids) went where their neighbours are likeliest."""
-    shared = neighbours.sparkSession.sparkContext.broadcast(classes)
-    follows = np.log(table + 1.0)
-    sizes = np.log(table.sum(1) + CLASSES) + np.log(table.sum(0) + CLASSES)
-    gains = np.concatenate((follows.T, np.zeros((1, CLASSES)), follows, np.zeros((1, CLASSES))))
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [[c.to_numpy() for c in batch.columns] for batch in batches if len(batch)]
+        if held:
+            columns, name = [np.concatenate(c) for c in zip(*held)], uuid.uuid4().hex
+            with opened(folder)[0].open_output_stream(f"{at}/{name}") as out:
+                out.write(np.concatenate(columns).astype("<i8").tobytes())
+            yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "name": name, "words": len(columns[0]),
+                                               "first": int(columns[0][0]), "tokens": int(columns[1].sum())}])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = shared.value
-        for batch in batches:
-            for block, *packed in zip(*(c.to_pylist() for c in batch.columns)):
-                own, beside, n = _unpacked(*packed)
-                now = at[block << BLOCK_BITS:(block + 1) << BLOCK_BITS]
-                width = CLASSES + 1
-                beside_class = at[beside >> 1]
-                counts = np.bincount((own * 2 + (beside & 1)) * width + beside_class, n, minlength=len(now) * 2 * width).reshape(len(now), 2 * width)
-                counts[:, [CLASSES, -1]] = 0.0  # neighbours without a class as yet
-                best = (counts @ gains - counts.sum(1, keepdims=True) / 2 * sizes).argmax(1)
-                free = (np.arange(len(now)) % 2 == turn) & counts.any(1)
-                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([np.where(free, best, now).astype(np.uint8).tobytes()])], names=["block", "classes"])
-
-    new = classes.copy()
-    for row in neighbours.mapInArrow(run, "block long, classes binary").toLocalIterator():
-        start = row["block"] << BLOCK_BITS
-        new[start:start + len(row["classes"])] = np.frombuffer(row["classes"], np.uint8)
-    return new
+    ranges = sorted(words.select("word", "n", "class").repartitionByRange("word").sortWithinPartitions("word")
+                    .mapInArrow(write, "part long, name string, words long, first long, tokens long").collect())
+    return Vocabulary(folder, [(r["name"], r["words"], r["first"]) for r in ranges], sum(r["words"] for r in ranges), sum(r["tokens"] for r in ranges))
 
 
 def exchange_clusters(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
@@ -279,75 +264,67 @@ def exchange_clusters(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = S
     return at
 
 
-def likelihood(table: np.ndarray) -> float:
-    """Log likelihood of the class bigrams, up to what no class changes."""
-    def entropy(x: np.ndarray) -> float:
-        return float((x * np.log(np.maximum(x, 1.0))).sum())
-
-    return entropy(table) - entropy(table.sum(0)) - entropy(table.sum(1))
-
-
-def clustered(neighbours: DataFrame, words: int, single: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each word, and how often each class follows each.
-
-    The ``single`` ids are exchanged first; all words then move in sweeps until
-    one no longer raises the likelihood.
-    """
-    groups = np.full(words, len(single), np.uint16)
-    groups[single] = np.arange(len(single))
-    classes = np.full(words, CLASSES, np.uint8)
-    classes[single] = exchange_clusters(pair_counts(neighbours, groups, len(single)))
-    table, best = pair_counts(neighbours, classes, CLASSES), -np.inf
-    for _ in range(SWEEPS):
-        new, after = classes, table
-        for turn in (0, 1):
-            new = moved(neighbours, new, after, turn)
-            if turn:  # words whose neighbours had no class either start in turn in all
-                new = np.where(new == CLASSES, np.arange(words) % CLASSES, new).astype(np.uint8)
-            after = pair_counts(neighbours, new, CLASSES)
-        reached = likelihood(after)
-        if reached <= best:
-            break
-        classes, table, best = new, after, reached
-    return classes, table
-
-
 #: What scoring adds to each row.
 SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
 
 
 @dataclass
 class ClassModel:
-    """What scoring needs: a class for each word of the vocabulary and for each ending."""
+    """What scoring needs beside the vocabulary: a class for each ending, and how much
+    likelier than by its frequency each class is after each, as a log10."""
 
     vocabulary: Vocabulary
-    tokens: int
-    classes: np.ndarray
     endings: np.ndarray
-    transitions: np.ndarray
-    sizes: np.ndarray
+    lifts: np.ndarray
+
+    @property
+    def tokens(self) -> int:
+        return self.vocabulary.tokens
+
+
+def class_pairs(texts: DataFrame, vocabulary: Vocabulary, endings: np.ndarray) -> np.ndarray:
+    """How often each class follows each in ``texts``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lookup, pairs = vocabulary.lookup(), np.zeros(CLASSES ** 2, np.int64)
+        for batch in batches:
+            for _, part in pieces(batch, batch.column(0)):
+                for words, ending, _ in hashed(part):
+                    _, at = lookup(words)
+                    at = np.where(at >= 0, at, endings[ending])
+                    pairs += np.bincount(at[:-1] * CLASSES + at[1:], minlength=CLASSES ** 2)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES ** 2)), pa.array(pairs)], names=["pair", "n"])
+
+    found = texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    return np.bincount(found["pair"].to_numpy(np.int64), found["n"].to_numpy(np.float64), minlength=CLASSES ** 2).reshape(CLASSES, CLASSES)
 
 
 def learned(docs: DataFrame) -> ClassModel:
     """Count, cluster and smooth over all texts of ``docs`` (null counts as empty)."""
     texts = docs.select(F.col("text").cast("string"))
+    kept_back = F.pmod(F.xxhash64("text"), F.lit(KEPT_BACK)) == 0
     counts = written(texts.mapInArrow(_word_counts, "word long, ending long, n long")
                      .groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")), "word-counts")
-    vocabulary = stored(counts)
-    classes, table = np.zeros(0, np.uint8), np.zeros((CLASSES, CLASSES))
-    if vocabulary.words:
-        frequent = [r["word"] for r in counts.orderBy(F.col("word") != END, F.desc("n"), "word").limit(SINGLE_WORDS).collect()]
-        classes, table = clustered(neighbours_of(texts, vocabulary), vocabulary.words, ids_of(np.array(frequent), vocabulary.column("word")))
-    tokens, sizes, alike = 0, np.ones(CLASSES), np.zeros((ENDINGS, CLASSES))
-    n, endings = vocabulary.column("n"), vocabulary.column("ending")
-    for start in range(0, vocabulary.words, 1 << 20):
-        part = slice(start, start + (1 << 20))
-        tokens += int(n[part].sum())
-        sizes += np.bincount(classes[part], n[part] + 1.0, minlength=CLASSES)
-        alike += np.bincount(endings[part].astype(np.int64) * CLASSES + classes[part], minlength=alike.size).reshape(alike.shape)
+    frequent = np.sort(np.array([r["word"] for r in counts.orderBy(F.col("word") != END, F.desc("n"), "word").limit(SINGLE_WORDS).collect()], np.int64))
+    if not len(frequent):
+        return ClassModel(stored(counts.withColumn("class", F.lit(0).cast("long"))), np.zeros(ENDINGS, np.int64), np.zeros((CLASSES, CLASSES)))
+    pairs = frequent_pairs(texts, frequent)
+    chosen = word_classes(texts.where(~kept_back), frequent, exchange_clusters(pairs), pairs)
+    known = written(counts.join(chosen, "word", "left"), "word-classes")
+    alike = np.zeros((ENDINGS, CLASSES))
+    sizes = np.zeros((ENDINGS, CLASSES + 1))
+    for r in known.groupBy("ending", "class").agg(F.count("*").alias("words"), F.sum(F.col("n") + 1).alias("weight")).collect():
+        at = CLASSES if r["class"] is None else r["class"]
+        sizes[r["ending"], at] = r["weight"]
+        if at < CLASSES:
+            alike[r["ending"], at] = r["words"]
     alike += alike.sum(0) / (alike.sum() + 1)  # endings never met take the class of most words
-    smooth = table + 1.0
-    return ClassModel(vocabulary, tokens, classes, alike.argmax(1), np.log10(smooth / smooth.sum(1, keepdims=True)), np.log10(sizes))
+    endings = alike.argmax(1)
+    share = sizes[:, :CLASSES].sum(0) + np.bincount(endings, sizes[:, CLASSES], minlength=CLASSES) + 1.0
+    share /= share.sum()
+    by_ending = F.element_at(F.array(*[F.lit(int(c)) for c in endings]), F.col("ending").cast("int") + 1).cast("long")
+    vocabulary = stored(known.select("word", "n", F.coalesce("class", by_ending).alias("class")))
+    table = class_pairs(texts.where(kept_back), vocabulary, endings) + 10.0 * share
+    return ClassModel(vocabulary, endings, np.log10(table / table.sum(1, keepdims=True) / share))
 
 
 def scored(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -358,34 +335,28 @@ def scored(docs: DataFrame, model: ClassModel) -> DataFrame:
     A word seen c times has weight c + 1, an unseen one 1; a null text is an
     empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.classes)
-    vocabulary, unseen, transitions, sizes = model.vocabulary, model.endings, model.transitions, model.sizes
-    total = float(np.log10(model.tokens + vocabulary.words + 1))
+    vocabulary, unseen, lifts = model.vocabulary, model.endings, model.lifts
+    total = float(np.log10(vocabulary.tokens + vocabulary.words + 1))
 
     def prepare():
-        known, counts = vocabulary.column("word"), vocabulary.column("n")
-        classes = shared.value
-        end = ids_of(np.array([END]), known)[0]
-        end = classes[end] if end >= 0 else unseen[0]
+        lookup = vocabulary.lookup()
+        end = lookup(np.array([END]))[1][0]
+        end = end if end >= 0 else unseen[0]
 
         def score(texts: pa.Array) -> list[np.ndarray]:
             found = []
             for words, endings, starts in hashed(texts):
-                ids = ids_of(words, known)
-                seen = ids >= 0
-                at, weights = unseen[endings], np.zeros(len(ids))
-                at[seen] = classes[ids[seen]]
+                counts, at = lookup(words)
+                at = np.where(at >= 0, at, unseen[endings])
                 at[words == END] = end
-                weights[seen] = np.log10(counts[ids[seen]] + 1.0)
-                path = transitions[np.concatenate(([end], at[:-1])), at] - sizes[at]
-                n_tokens = np.diff(starts, append=len(ids))
-                weights = np.add.reduceat(weights, starts)
-                found.append((n_tokens, np.add.reduceat(seen.astype(np.int64), starts), weights - n_tokens * total,
-                              weights + np.add.reduceat(path, starts)))
+                n_tokens = np.diff(starts, append=len(words))
+                weights = np.add.reduceat(np.log10(counts + 1.0), starts) - n_tokens * total
+                found.append((n_tokens, np.add.reduceat((counts > 0).astype(np.int64), starts), weights,
+                              weights + np.add.reduceat(lifts[np.concatenate(([end], at[:-1])), at], starts)))
             return [np.concatenate(x) for x in zip(*found)] or [np.zeros(0)] * 4
 
         return score
 
     marked = annotate(docs, "n_tokens long, n_known long, base_score double, score double", prepare)
-    return marked.select("row", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    return marked.select("row", "n_tokens", "n_known", F.lit(vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score",
                          F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))

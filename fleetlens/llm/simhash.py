@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fleetlens.llm.components import component_roots
 from fleetlens.llm.texts import annotate, text_bytes, whole_groups, written
@@ -172,14 +172,21 @@ def near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def keep_one(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one row of each near-duplicate group, that of its smallest doc_id.
+    """``docs`` with one row of each near-duplicate group: that with the smallest
+    doc_id, nulls last, and of these the one with the smallest hash of its text.
 
-    Rows without a doc_id are known by a hash of their text instead.
+    Unrelated texts that share a doc_id are groups of their own and all stay.
     """
-    key = F.coalesce(F.col("doc_id"), F.xxhash64("text"))
-    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), max_bits)
-    kept = groups.select(F.col("component_id").alias("key")).distinct()
-    packed = docs.select(key.alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    one = Window.partitionBy("key").orderBy(F.xxhash64("row.text"))
-    return (packed.join(kept, "key", "left_semi").withColumn("place", F.row_number().over(one))
+    def key(doc_id: str, text: str) -> list[Column]:
+        return [F.col(doc_id).isNull().alias("none"), F.coalesce(F.col(doc_id), F.lit(0)).alias("id"), F.xxhash64(text).alias("hash")]
+
+    names = ["none", "id", "hash"]
+    marked = written(fingerprints(docs.select("doc_id", "text")).select("fingerprint", *key("row.doc_id", "row.text")), "fingerprints")
+    firsts = written(marked.groupBy("fingerprint").agg(F.min(F.struct(*names)).alias("first")), "fingerprints")
+    roots = component_roots(fingerprint_links(firsts.select("fingerprint"), max_bits))
+    kept = (firsts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+            .groupBy(F.coalesce("root", "fingerprint")).agg(F.min("first").alias("first")).select("first.*"))
+    packed = docs.select(*key("doc_id", "text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    one = Window.partitionBy(*names).orderBy(F.lit(0))  # rows that are left are equal in id and text
+    return (packed.join(kept, names, "left_semi").withColumn("place", F.row_number().over(one))
             .where("place = 1").select("row.*"))

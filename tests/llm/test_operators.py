@@ -75,7 +75,12 @@ def test_near_duplicates(docs, nothing, rows):
     by_print = {r.fingerprint: r.component_id for r in found}
     assert all(by_print[a] == group[i] for i, a in prints if i not in (None, 7))
     kept = simhash.keep_one(docs)
-    assert kept.columns == docs.columns and kept.count() == len({r.component_id for r in found})
+    left, groups = {p: p for _, p in prints}, {a: {b for _, b in prints if ((a ^ b) & (1 << 64) - 1).bit_count() <= 3} for _, a in prints}
+    for _ in range(5):
+        for a, others in groups.items():
+            left[a] = min(left[b] for b in others)
+    assert kept.columns == docs.columns and kept.count() == len(set(left.values()))
+    assert {7} <= {r.doc_id for r in kept.where("text = 'another text under a used id'").collect()}
     assert simhash.near_duplicates(nothing).count() == 0 == simhash.keep_one(nothing).count()
 
 
