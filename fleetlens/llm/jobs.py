@@ -61,12 +61,12 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of each document and the number of toxic words in it."""
+    """Toxicity of each document, and the number and places of toxic words in it."""
     docs, held_out = table(spark, data_dir, "documents").select("doc_id", "text"), _in_part(4, 2)
     model = toxicity.learned(docs.where(~held_out), table(spark, data_dir, "labels"))
     return toxicity.tagged(docs, model).select("row.doc_id", "score", "spans").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
-        F.size("spans").alias("n_toxic_words"))
+        F.size("spans").alias("n_toxic_words"), "spans")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ BEGINNINGS = range(4, 8)
 LEAST_TOXIC, LEAST_SHARE, LEAST_RATIO = 2, 0.004, 10.0
 #: With so many times the least number of documents, a feature tells by itself.
 COMMON = 4
-#: Words in a training window, and windows taken from a document at most.
+#: Words in a training window, and windows without a toxic word taken from a document at most.
 WINDOW, WINDOWS = 16, 4
 EDGES = b".,;:!?\"'()[]{}<>*#$%&|+-_=~/\\"
 
@@ -137,7 +137,8 @@ def fit(texts: list[bytes], labels: list[int], rounds: int = 80) -> SpanModel:
     rows, marks = [], []
     for at, (found, hit) in enumerate(zip(words, hits)):
         alike = [i // WINDOW for i, w in enumerate(found) if any(f in index for f in of(w))]
-        starts = sorted({*alike[:: len(alike) // WINDOWS + 1], at % (len(found) // WINDOW + 1)})
+        toxic = {i // WINDOW for i, h in enumerate(hit) if h}
+        starts = sorted({*toxic, *alike[:: len(alike) // WINDOWS + 1], at % (len(found) // WINDOW + 1)})
         for start in starts:
             span = slice(start * WINDOW, start * WINDOW + WINDOW)
             rows.append([[index[f] for f in of(w) if f in index] for w in found[span]])
