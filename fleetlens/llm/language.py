@@ -22,6 +22,10 @@ SEED = 7
 UNKNOWN = "und"
 
 
+#: N-grams whose vectors are held together, at most, and made or added at once.
+HELD_GRAMS, BLOCK = 100_000, 8192
+
+
 @lru_cache(None)
 def letter_table() -> np.ndarray:
     """True at the code points of letters."""
@@ -34,9 +38,35 @@ def letter_vector(code: int) -> np.ndarray:
     return np.random.default_rng((SEED, code)).integers(0, 2, DIMENSIONS, dtype=np.int8) * 2 - 1
 
 
-def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+class GramVectors:
+    """The vectors of numbered n-grams. Scripts with many letters have too many
+    n-grams to hold all vectors, so these are made a block at a time when needed."""
+
+    def __init__(self, letters: np.ndarray, kinds: np.ndarray):
+        self.letters, self.kinds, self.size = letters, kinds, len(letters)
+        self.held = self._made(slice(None)) if len(kinds) <= HELD_GRAMS else None
+
+    def __len__(self) -> int:
+        return len(self.kinds)
+
+    def _made(self, which) -> np.ndarray:
+        kinds, size = self.kinds[which], self.size
+        return (np.roll(self.letters, 2, 1)[kinds // size ** 2] * np.roll(self.letters, 1, 1)[kinds // size % size]
+                * self.letters[kinds % size]).astype(np.float32)
+
+    def bundled(self, counts: np.ndarray, which: np.ndarray | None = None) -> np.ndarray:
+        """Sum of the vectors of all n-grams, or of those numbered ``which``, as often as ``counts`` says."""
+        total = np.zeros(DIMENSIONS, counts.dtype)
+        for start in range(0, len(counts), BLOCK):
+            block = slice(start, start + BLOCK)
+            at = block if which is None else which[block]
+            total += counts[block] @ (self._made(at) if self.held is None else self.held[at])
+        return total
+
+
+def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, GramVectors]:
     """Every letter with its two neighbours: the text it is in, its n-gram's
-    number, and one vector for each n-gram number."""
+    number, and the vectors by n-gram number."""
     lowered = [(t or "").lower() for t in texts]
     codes = np.frombuffer(("\n" + "\n".join(lowered) + "\n").encode("utf-32-le", "surrogatepass"), np.uint32)
     owner = np.repeat(np.arange(len(texts) + 1), [1, *(len(t) + 1 for t in lowered)]) - 1
@@ -60,9 +90,7 @@ def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     else:
         kinds, grams = np.unique(grams, return_inverse=True)
     table = np.stack([letter_vector(int(c)) for c in letters]) if size else np.zeros((1, DIMENSIONS), np.int8)
-    vectors = (np.roll(table, 2, 1)[kinds // size ** 2] * np.roll(table, 1, 1)[kinds // size % size]
-               * table[kinds % size]).astype(np.float32)
-    return owner, grams, vectors
+    return owner, grams, GramVectors(table, kinds)
 
 
 def prototypes(docs: DataFrame) -> dict[str, np.ndarray]:
@@ -79,7 +107,7 @@ def prototypes(docs: DataFrame) -> dict[str, np.ndarray]:
                 owner, grams, vectors = ngrams(texts.to_pylist())
                 for i, name in enumerate(names):
                     counts = np.bincount(grams[index[owner] == i], minlength=len(vectors))
-                    sums[name] = sums.get(name, 0) + counts.astype(np.float64) @ vectors
+                    sums[name] = sums.get(name, 0) + vectors.bundled(counts.astype(np.float64))
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float64()))],
                                          names=["lang", "vector"])
 
@@ -110,7 +138,7 @@ def identified(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
             for i in np.flatnonzero(np.diff(edges)):
                 counts = np.bincount(grams[edges[i]:edges[i + 1]])
                 present = np.flatnonzero(counts)
-                bundle = counts[present].astype(np.float32) @ vectors[present]
+                bundle = vectors.bundled(counts[present].astype(np.float32), present)
                 cosines = bundle @ table / max(float(np.linalg.norm(bundle)), 1e-9)
                 best = int(cosines.argmax())
                 found[i], scores[i] = names[best], min(1.0, max(0.0, float(cosines[best])))

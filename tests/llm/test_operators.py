@@ -224,3 +224,15 @@ def test_languages_by_letters(spark, docs, nothing):
     odd = spark.createDataFrame([("aa", "kano loma"), ("bb", "wurz"), ("und", "12 – 3"), ("und", ""), ("und", None)], "lang string, text string")
     assert all(r.lang_pred == r.row.lang and 0 <= r.score <= 1 for r in language.identified(odd, profiles).collect())
     assert {r.lang_pred for r in language.identified(docs, language.prototypes(nothing)).collect()} == {"und"}
+
+
+def test_vectors_made_in_blocks_add_up_the_same(monkeypatch):
+    texts = ["".join(chr(0x4E00 + rng.randrange(300)) for _ in range(12_000)), "kana loma", None]
+    owner, grams, held = language.ngrams(texts)
+    monkeypatch.setattr(language, "HELD_GRAMS", 10)
+    made = language.ngrams(texts)[2]
+    counts = np.bincount(grams).astype(np.float32)
+    assert len(held) > language.BLOCK and held.held is not None and made.held is None
+    assert (held.bundled(counts) == made.bundled(counts)).all()
+    some = np.unique(grams[owner == 1])
+    assert (made.bundled(counts[some], some) == held.bundled(counts[some], some)).all()
