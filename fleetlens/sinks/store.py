@@ -3,9 +3,10 @@
 * An append-only log takes only keys it does not hold yet, partitioned by
   a column (the workflow id); rows whose key is already logged come back as
   conflicts instead of overwriting.
-* A versioned table writes each new version to its own folder beside the
-  old ones and then adds a numbered commit that names it. Nothing is
-  overwritten: a job that stops midway leaves the last commit in force.
+* A versioned table writes what is new in a version to its own folder beside
+  the old ones and then adds a numbered commit that names the folders of the
+  whole version. Nothing is overwritten: a job that stops midway leaves the last
+  commit in force.
 
 Both assume one writer per table.
 """
@@ -15,7 +16,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -73,9 +74,30 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, keys: list[
 
 
 COMMITS = "commits"
+#: ``parts`` names the folder of each bucket of the version, whichever version wrote it.
+COMMIT_SCHEMA = "number bigint, buckets int, parts map<int,string>, batch string"
+#: Parts that an upserted table is kept in, by the hash of its key.
+BUCKETS = 16
 
 
-COMMIT_SCHEMA = "number bigint, path string, batch string"
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+    return read_if_exists(spark, f"{root}/{COMMITS}", COMMIT_SCHEMA)
+
+
+def _newest(spark: SparkSession, root: str) -> Row | None:
+    commits = _commits(spark, root)
+    return None if commits is None else commits.agg(F.max(F.struct("number", "buckets")).alias("at"),
+                                                    F.max_by("parts", "number").alias("parts")).first()
+
+
+def _commit(spark: SparkSession, root: str, buckets: int, parts: dict[int, str], batch: str | None) -> None:
+    newest = _newest(spark, root)
+    number = 1 if newest is None or newest["at"] is None else newest["at"]["number"] + 1
+    spark.createDataFrame([(number, buckets, parts, batch)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{COMMITS}")
+
+
+def _new_version(root: str) -> str:
+    return f"{root}/versions/{uuid.uuid4().hex}"
 
 
 def publish_version(spark: SparkSession, df: DataFrame, root: str, batch: str | None = None) -> str:
@@ -83,34 +105,58 @@ def publish_version(spark: SparkSession, df: DataFrame, root: str, batch: str |
 
     ``batch`` names the input that the version took in; see ``is_applied``.
     """
-    version = f"{root.rstrip('/')}/versions/{uuid.uuid4().hex}"
+    root = root.rstrip("/")
+    version = _new_version(root)
     df.write.mode("error").parquet(version)
-    commits = f"{root.rstrip('/')}/{COMMITS}"
-    done = read_if_exists(spark, commits, COMMIT_SCHEMA)
-    number = 0 if done is None else done.agg(F.coalesce(F.max("number"), F.lit(0))).first()[0]
-    spark.createDataFrame([(number + 1, version, batch)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(commits)
+    _commit(spark, root, 1, {0: version}, batch)
     return version
 
 
 def is_applied(spark: SparkSession, root: str, batch: str) -> bool:
     """Whether a published version of the table at ``root`` took in ``batch``."""
-    commits = read_if_exists(spark, f"{root.rstrip('/')}/{COMMITS}", COMMIT_SCHEMA)
+    commits = _commits(spark, root.rstrip("/"))
     return commits is not None and not commits.filter(F.col("batch") == batch).isEmpty()
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame | None:
     """The currently published version of the table at ``root``, if any."""
-    commits = read_if_exists(spark, f"{root.rstrip('/')}/{COMMITS}", COMMIT_SCHEMA)
-    newest = None if commits is None else commits.agg(F.max_by("path", "number")).first()[0]
-    return None if newest is None else spark.read.parquet(newest)
+    newest = _newest(spark, root.rstrip("/"))
+    return None if newest is None or newest["parts"] is None else spark.read.parquet(*newest["parts"].values())
 
 
-def upsert_version(spark: SparkSession, new_rows: DataFrame, root: str, keys: list[str]) -> DataFrame:
-    """Publish ``current - keys(new_rows) + new_rows`` as the next version and return it."""
-    current = read_published(spark, root)
-    table = new_rows if current is None else \
-        current.join(new_rows.select(*keys), on=keys, how="left_anti").unionByName(new_rows)
-    return spark.read.parquet(publish_version(spark, table.select(*new_rows.columns), root))
+def upsert_version(spark: SparkSession, new_rows: DataFrame, root: str, keys: list[str], buckets: int = BUCKETS,
+                   batch: str | None = None) -> DataFrame:
+    """Publish ``current - keys(new_rows) + new_rows`` as the next version and return it.
+
+    Rows are kept in ``buckets`` folders by the hash of their key. Only those that
+    ``new_rows`` fall into are read and written again; the next version shares
+    the others with the last one. Another number of buckets than before, say
+    for a table that has grown, writes the whole table once.
+    """
+    root = root.rstrip("/")
+    columns, bucket = new_rows.columns, F.pmod(F.hash(*keys), F.lit(buckets))
+    new_rows = new_rows.checkpoint(eager=True)
+    touched = [r[0] for r in new_rows.select(bucket).distinct().collect()]
+    newest = _newest(spark, root)
+    parts = {} if newest is None else newest["parts"]
+    if not touched:
+        if not parts:
+            publish_version(spark, new_rows, root, batch)
+        elif batch is not None:
+            _commit(spark, root, newest["at"]["buckets"], parts, batch)
+        return read_published(spark, root)
+    same = bool(parts) and newest["at"]["buckets"] == buckets
+    replaced = [path for number, path in parts.items() if not same or number in touched]
+    table = new_rows
+    if replaced:
+        table = spark.read.parquet(*replaced).join(new_rows.select(*keys), on=keys, how="left_anti").unionByName(new_rows)
+    version = _new_version(root)
+    (table.select(*columns, bucket.alias("_bucket")).repartition("_bucket")
+     .write.mode("error").partitionBy("_bucket").parquet(version))
+    held = touched if same or not parts else [r[0] for r in spark.read.parquet(version).select("_bucket").distinct().collect()]
+    kept = parts if same else {}
+    _commit(spark, root, buckets, {**kept, **{number: f"{version}/_bucket={number}" for number in held}}, batch)
+    return read_published(spark, root)
 
 
 def write_csv(df: DataFrame, path: str) -> str:

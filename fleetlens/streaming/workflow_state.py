@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.schemas import CHECK_RUNS
-from fleetlens.sinks.store import is_applied, publish_version, read_published, rows_like
+from fleetlens.sinks.store import is_applied, read_published, rows_like, upsert_version
 from fleetlens.operators.workflow import MAX_RETRIES, STATE_KEY, latest_state, workflow_retry_state
 
 STATE_COLUMNS = STATE_KEY + ["attempt_seq", "check_type", "status", "retry_count"]
@@ -32,10 +32,7 @@ def apply_attempt_batch(spark: SparkSession, batch: DataFrame, root: str, name:
     touched = batch.select(*STATE_KEY).distinct()
     replay = attempts.join(touched, on=STATE_KEY, how="left_semi")
     fresh = latest_state(workflow_retry_state(replay, max_retries)).select(*STATE_COLUMNS)
-    current = read_published(spark, f"{root}/state")
-    table = fresh if current is None else \
-        current.join(touched, on=STATE_KEY, how="left_anti").unionByName(fresh)
-    publish_version(spark, table, f"{root}/state", name)
+    upsert_version(spark, fresh, f"{root}/state", STATE_KEY, batch=name)
 
 
 def start_workflow_state(spark: SparkSession, attempts: DataFrame, root: str, checkpoint_dir: str,

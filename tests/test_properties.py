@@ -94,6 +94,29 @@ def test_segmented_packing_matches_greedy_packing(spark, lengths, limit, per_seg
     assert got == pack(lines, header, limit)
 
 
+@given(st.lists(st.lists(st.integers(0, 60), min_size=1, max_size=12), min_size=1, max_size=12), st.integers(-5, 90))
+def test_combined_segments_leave_the_chunk_that_greedy_packing_leaves(segments, cap):
+    from functools import reduce
+
+    from fleetlens.operators import report_packing as packing
+
+    steps = reduce(packing.one_after_other, [packing.segment_steps(s, cap) for s in segments])
+    for start in (packing.FULL, 0, 7, 35, 80):
+        length, opened = start, 0
+        for n in (n for s in segments for n in s):
+            length, opened = (length + n, opened) if length + n <= cap else (n, opened + 1)
+        assert packing.apply_steps(steps, start) == (length, opened)
+
+
+def test_packing_over_several_levels_of_segments(spark):
+    from fleetlens.operators.report_packing import pack_lines
+
+    lines = [f"{i:04d}" + "x" * (i * 7 % 31) + "\n" for i in range(90)]
+    df = spark.createDataFrame(list(enumerate(lines)), "k int, line string")
+    packed = pack_lines(df, ["k"], "H:\n", 120, lines_per_segment=6, fan_in=2).orderBy("chunk").collect()
+    assert [(r.text, r.line_count) for r in packed] == pack(lines, "H:\n", 120)
+
+
 @SETTINGS
 @given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(0, 10000)),
                 min_size=1, max_size=80, unique=True),
