@@ -59,17 +59,24 @@ def _default_element():
                                     F.lit(True).alias("is_valid")))
 
 
-def update_exclusions(catalog: DataFrame, requests: DataFrame, as_of=AS_OF) -> DataFrame:
-    """Apply zone requests to each requested cluster's config; unknown zones reject."""
-    config = current_exclusions(catalog, as_of)
+def requested_zones(requests: DataFrame) -> DataFrame:
+    """The requests with their zones as a sorted set ``_azs``, and whether they are ``rejected``.
+
+    A request that clears the exclusions has no zones; one that names a zone outside its region is rejected.
+    """
     parts = F.array_sort(F.array_distinct(F.filter(
         F.transform(F.split(F.coalesce(F.col("zones"), F.lit("")), ","), lambda p: F.trim(p)),
         lambda p: p != "")))
     allowed = F.array(*[F.concat(F.col("region"), F.lit(s)) for s in ("a", "b", "c")])
     clears = F.trim(F.coalesce(F.col("zones"), F.lit(""))).isin(list(CLEAR_WORDS))
-    req = (requests.select(*K, "zones")
-           .withColumn("_azs", F.when(clears, F.array().cast("array<string>")).otherwise(parts))
-           .withColumn("rejected", ~clears & (F.size(F.array_except("_azs", allowed)) > 0)))
+    return (requests.withColumn("_azs", F.when(clears, F.array().cast("array<string>")).otherwise(parts))
+            .withColumn("rejected", ~clears & (F.size(F.array_except("_azs", allowed)) > 0)))
+
+
+def update_exclusions(catalog: DataFrame, requests: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Apply zone requests to each requested cluster's config; unknown zones reject."""
+    config = current_exclusions(catalog, as_of)
+    req = requested_zones(requests.select(*K, "zones"))
     seeded = F.when(F.coalesce(F.size("exclusions"), F.lit(0)) == 0, _default_element()).otherwise(F.col("exclusions"))
     j = req.join(config, on=K, how="left").withColumn("exclusions", seeded)
     return (j.select(*K, "_azs", "rejected", F.posexplode("exclusions").alias("position", "e"))

@@ -76,10 +76,37 @@ def disk_full_forecast(samples: DataFrame, as_of=AS_OF, window_hours: float = 3,
     return line.select(*K, "node_id", "used_now", "growth_per_hour", left.alias("hours_left"))
 
 
-def _hour(ts: Column) -> Column:
+def hour_of(ts: Column) -> Column:
     return F.floor(F.unix_seconds(ts) / 3600)
 
 
+def capacity_review(samples: DataFrame, as_of=AS_OF, window_hours: float = 3, target: float = 0.5) -> DataFrame:
+    """Whether each cluster has more or fewer nodes than its peak CPU load needs, in steps of three.
+
+    A cluster's load is the sum of its nodes' mean values in a five-minute
+    window. Means are summed as decimals, so that equal loads tie whatever the order of rows.
+    """
+    since = as_of - dt.timedelta(hours=window_hours)
+    recent = samples.filter((F.col("metric") == "cpu_normalized") & (F.col("ts") >= lit_ts(since)) & (F.col("ts") < lit_ts(as_of)))
+    clean, _ = clean_metric_samples(recent)
+    window = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 300) * 300)
+    loads = (clean.groupBy(*K, "node_id", window.alias("at")).agg(F.avg("value").alias("mean"))
+             .groupBy(*K, "at").agg(F.sum(F.col("mean").try_cast("decimal(28,12)")).cast("double").alias("load"), F.count("*").alias("n")))
+    peak = (loads.groupBy(*K)
+            .agg(F.max(F.struct("load", (-F.unix_seconds("at")).alias("earliest"))).alias("p"), F.max_by("n", "at").cast("int").alias("nodes"))
+            .select(*K, "nodes", F.col("p.load").alias("peak_load"), F.timestamp_seconds(-F.col("p.earliest")).alias("peak_at")))
+    needed = F.greatest(F.lit(3), F.ceil(F.coalesce("peak_load", F.lit(0.0)) / (3 * target)) * 3).cast("int")
+    return peak.withColumn("needed", needed).withColumn("change", F.col("needed") - F.col("nodes"))
+
+
+def maintenance_spans(maintenance_runs: DataFrame) -> DataFrame:
+    """Each maintenance run with its last status, its start, and its end unless it is still running."""
+    return (maintenance_runs.groupBy("run_id", *K)
+            .agg(F.max(F.struct("updated_at", "status", "operation_type")).alias("last"), F.min("created_at").alias("started_at"))
+            .select("run_id", *K, "last.operation_type", "last.status", "started_at",
+                    F.when(F.col("last.status") != "running", F.col("last.updated_at")).alias("ended_at")))
+
+
 def maintenance_impact(maintenance_runs: DataFrame, samples: DataFrame, job_status: DataFrame, as_of=AS_OF) -> DataFrame:
     """Mean CPU and worst changefeed latency of a cluster during each maintenance
     run and in the half hour before it.
@@ -87,20 +114,17 @@ def maintenance_impact(maintenance_runs: DataFrame, samples: DataFrame, job_stat
     Samples are first reduced to one row per cluster and time. Runs are spread
     over the hours they touch, so they meet the samples of those hours only.
     """
-    runs = (maintenance_runs.groupBy("run_id", *K)
-            .agg(F.max(F.struct("updated_at", "status", "operation_type")).alias("last"), F.min("created_at").alias("started_at"))
-            .select("run_id", *K, "last.operation_type", "last.status", "started_at",
-                    F.when(F.col("last.status") != "running", F.col("last.updated_at")).alias("ended_at")))
+    runs = maintenance_spans(maintenance_runs)
     start, end = F.col("started_at"), F.coalesce("ended_at", lit_ts(as_of))
     begin = start - F.make_dt_interval(secs=F.lit(BEFORE_S))
-    hours = F.sequence(_hour(begin), _hour(F.greatest(start, end)))
+    hours = F.sequence(hour_of(begin), hour_of(F.greatest(start, end)))
     spans = runs.select("run_id", *K, start, begin.alias("begin"), end.alias("end"), F.explode(hours).alias("hour"))
 
     clean, _ = clean_metric_samples(samples.filter(F.col("metric") == "cpu_normalized"))
     cpu = clean.groupBy(*K, F.col("ts").alias("at")).agg(F.sum("value").alias("total"), F.count("*").alias("n"))
     feeds = job_status.filter((F.col("job_type") == "CHANGEFEED") & (F.col("status") == "running"))
     lag = feeds.groupBy(*K, F.col("observed_at").alias("at")).agg(F.min(latency_at_observation()).alias("latency"))
-    points = cpu.unionByName(lag, allowMissingColumns=True).withColumn("hour", _hour(F.col("at")))
+    points = cpu.unionByName(lag, allowMissingColumns=True).withColumn("hour", hour_of(F.col("at")))
 
     at = F.col("at")
     periods = {"before": (at >= F.col("begin")) & (at < start), "during": (at >= start) & (at < F.col("end"))}

@@ -19,12 +19,12 @@ from fleetlens.schemas import K
 from fleetlens.session import shared_dir
 from fleetlens.sinks.store import append_new_keys, publish_version, upsert_version, write_csv, write_json_lines
 from fleetlens import sources as src
-from fleetlens.operators import access, alerts, changefeeds as cf, checks, exclusions, fleet, monitoring, repave as rp, trends
+from fleetlens.operators import access, alerts, changefeeds as cf, checks, exclusions, fleet, monitoring, periods, repave as rp, trends
 from fleetlens.operators.changelog import change_log_events
 from fleetlens.operators import workflow as wf
 from fleetlens.operators.incidents import health_incidents
 from fleetlens.plans import access as access_plans
-from fleetlens.plans import health, metric_history
+from fleetlens.plans import health, metric_backfill, metric_history, settings_history, workflow_events
 from fleetlens.plans import repave as repave_plans
 
 REPORT_WORKFLOW = "hc-20261201-0030"
@@ -375,6 +375,45 @@ def run_metric_history(spark, data_dir):
     return metric_history.stored_history(spark, root)
 
 
+def run_capacity_review(spark, data_dir):
+    return trends.capacity_review(_t(spark, data_dir).metric_samples, AS_OF)
+
+
+def run_metric_backfill(spark, data_dir):
+    t = _t(spark, data_dir)
+    added, rejects = metric_backfill.metric_backfill(t.metric_responses, t.metric_samples)
+    rejects.write.parquet(shared_dir(spark, "metric_response_quarantine"))
+    return added
+
+
+# --- periods -----------------------------------------------------------------------
+
+def run_range_incidents(spark, data_dir):
+    return periods.range_incidents(_t(spark, data_dir).node_status, AS_OF)
+
+
+def run_changefeed_slo(spark, data_dir):
+    return periods.changefeed_slo(run_changefeed_lag_trend(spark, data_dir), AS_OF)
+
+
+def run_exclusion_periods(spark, data_dir):
+    return periods.exclusion_periods(_t(spark, data_dir).exclusion_requests, AS_OF)
+
+
+def run_maintenance_conflicts(spark, data_dir):
+    t = _t(spark, data_dir)
+    return periods.maintenance_conflicts(t.maintenance_runs, t.job_status, AS_OF)
+
+
+def run_settings_history(spark, data_dir):
+    return settings_history.load_collections(spark, _t(spark, data_dir).catalog_snapshots, shared_dir(spark, "settings_history"))
+
+
+def run_workflow_events(spark, data_dir):
+    events = workflow_events.workflow_events(_t(spark, data_dir), AS_OF)
+    return workflow_events.log_events(spark, events, shared_dir(spark, "workflow_events"))
+
+
 # --- access ------------------------------------------------------------------------
 
 def _missing(t):

@@ -194,6 +194,22 @@ MUTE_RULES = _struct(
     ("ends_at", _TS),
 )
 
+EXCLUSION_REQUESTS = _struct(
+    ("request_id", _S),
+    *_key_fields(),
+    ("requested_at", _TS),
+    ("requested_by", _S),
+    ("zones", _S),
+)
+
+METRIC_RESPONSES = _struct(
+    ("response_id", _S),
+    *_key_fields(),
+    ("metric", _S),
+    ("requested_at", _TS),
+    ("body", _S),
+)
+
 TABLES: dict[str, T.StructType] = {
     "scaling_groups": SCALING_GROUPS,
     "instances": INSTANCES,
@@ -208,6 +224,8 @@ TABLES: dict[str, T.StructType] = {
     "user_registry": USER_REGISTRY,
     "credential_tags": CREDENTIAL_TAGS,
     "mute_rules": MUTE_RULES,
+    "exclusion_requests": EXCLUSION_REQUESTS,
+    "metric_responses": METRIC_RESPONSES,
 }
 
 # The common verdict shape of every health check.

@@ -125,16 +125,17 @@ def read_published(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def upsert_version(spark: SparkSession, new_rows: DataFrame, root: str, keys: list[str], buckets: int = BUCKETS,
-                   batch: str | None = None) -> DataFrame:
+                   batch: str | None = None, spread_by: list[str] | None = None) -> DataFrame:
     """Publish ``current - keys(new_rows) + new_rows`` as the next version and return it.
 
-    Rows are kept in ``buckets`` folders by the hash of their key. Only those that
-    ``new_rows`` fall into are read and written again; the next version shares
-    the others with the last one. Another number of buckets than before, say
+    Rows are kept in ``buckets`` folders by the hash of their key, or of ``spread_by``
+    for tables that are upserted by several keys with these columns in common.
+    Only folders that ``new_rows`` fall into are read and written again; the next
+    version shares the others with the last one. Another number of buckets than before, say
     for a table that has grown, writes the whole table once.
     """
     root = root.rstrip("/")
-    columns, bucket = new_rows.columns, F.pmod(F.hash(*keys), F.lit(buckets))
+    columns, bucket = new_rows.columns, F.pmod(F.hash(*(spread_by or keys)), F.lit(buckets))
     new_rows = new_rows.checkpoint(eager=True)
     touched = [r[0] for r in new_rows.select(bucket).distinct().collect()]
     newest = _newest(spark, root)

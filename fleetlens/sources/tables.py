@@ -80,6 +80,14 @@ class FleetTables:
     def mute_rules(self) -> DataFrame:
         return self.table("mute_rules")
 
+    @cached_property
+    def exclusion_requests(self) -> DataFrame:
+        return self.table("exclusion_requests")
+
+    @cached_property
+    def metric_responses(self) -> DataFrame:
+        return self.table("metric_responses")
+
 
 def scoped_tables(t: FleetTables, keys: DataFrame, names=("node_status", "job_status")) -> FleetTables:
     """``t`` with the listed tables cut to the clusters in ``keys`` (``K``).
