@@ -9,6 +9,8 @@ and compare it with the Spark job.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 AS_OF = "TIMESTAMPTZ '2026-12-01 03:00:00+00'"
 AS_OF_EPOCH = 1796094000  # epoch seconds of AS_OF
 KEY = "cluster_name, deployment_env, region"
@@ -1244,9 +1246,28 @@ FROM (SELECT *, (CAST(floor(high_water_timestamp) AS HUGEINT) * 10000000000
 WHERE job_type = 'CHANGEFEED' AND status NOT IN ('failed', 'canceled')"""
 
 
+WORKFLOW_EVENTS_SQL = f"""
+WITH observed AS (
+  SELECT {KEY}, 'drain ' || outcome AS event, poll_minute FROM ({CONNECTION_DRAIN_SQL})
+  UNION ALL SELECT {KEY}, 'hydration ' || outcome, poll_minute FROM ({HYDRATION_PROGRESS_SQL})
+), repaved AS (
+  SELECT {KEY}, run_id FROM maintenance_runs WHERE operation_type = 'repave'
+  QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY created_at DESC, updated_at DESC NULLS LAST, run_id DESC) = 1
+), happened AS (
+  SELECT run_id, {KEY}, min(created_at) AS event_time, 'started' AS event, '' AS subject FROM maintenance_runs GROUP BY run_id, {KEY}
+  UNION SELECT run_id, {KEY}, updated_at, status, '' FROM maintenance_runs WHERE updated_at IS NOT NULL
+  UNION SELECT workflow_id, {KEY}, t0 + to_microseconds(CAST(round(elapsed_s * 1e6) AS BIGINT)), goal || ' ' || outcome, CAST(job_id AS VARCHAR)
+  FROM ({JOB_TRANSITIONS_SQL}) JOIN (SELECT run_id AS workflow_id, min(created_at) AS t0 FROM maintenance_runs GROUP BY run_id) USING (workflow_id)
+  UNION SELECT run_id, {KEY}, poll_minute, event, '' FROM observed JOIN repaved USING ({KEY})
+)
+SELECT run_id, {KEY}, operation_type, event_time, event, subject
+FROM happened JOIN (SELECT run_id, first(operation_type ORDER BY updated_at DESC NULLS LAST, status DESC, operation_type DESC) AS operation_type
+                    FROM maintenance_runs GROUP BY run_id) USING (run_id)"""
+
+
 def all_sql() -> dict[str, str]:
-    """Statements by query name."""
-    out = {}
+    """Statements by query name: those above and the ``.sql`` files beside the jobs."""
+    out = {path.stem: path.read_text() for path in Path(__file__).parent.rglob("*.sql")}
     for name, value in globals().items():
         if name.endswith("_SQL") and isinstance(value, str):
             out[name[:-4].lower()] = value

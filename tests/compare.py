@@ -11,7 +11,7 @@ from pyspark.sql import Row
 
 FLEET_TABLES = ("scaling_groups", "instances", "node_status", "job_status", "catalog_snapshots",
                 "metric_samples", "check_runs", "maintenance_runs", "text_captures", "user_registry",
-                "credential_tags", "mute_rules")
+                "credential_tags", "mute_rules", "changefeed_history", "exclusion_requests", "metric_responses")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
