@@ -11,7 +11,7 @@ from fleetlens.sources.status import SERIES
 
 
 def missing_samples(candidates: DataFrame, samples: DataFrame, gap_s: int = 60) -> DataFrame:
-    """The candidates with no sample of their series less than ``gap_s`` seconds away.
+    """The candidates, each once, with no sample of their series less than ``gap_s`` seconds away.
 
     The feed is reduced to the first and last sample of each series in steps of
     ``gap_s``. A candidate needs only its own step and the two beside it.
@@ -25,9 +25,10 @@ def missing_samples(candidates: DataFrame, samples: DataFrame, gap_s: int = 60)
             .agg(F.min(F.unix_micros("ts")).alias("_first"), F.max(F.unix_micros("ts")).alias("_last")))
     at = F.unix_micros("ts")
     near = F.least(F.abs(at - F.col("_first")), F.abs(at - F.col("_last"))) < micros
-    covered = (candidates.select(*SERIES, "ts", F.explode(F.array(*[step(F.col("ts")) + i for i in (-1, 0, 1)])).alias("_step"))
-               .join(held, on=[*SERIES, "_step"]).filter(near).select(*SERIES, "ts").distinct())
-    return candidates.join(covered, on=[*SERIES, "ts"], how="left_anti")
+    beside = F.explode(F.array(*[step(F.col("ts")) + i for i in (-1, 0, 1)]))
+    return (candidates.withColumn("_step", beside).join(held, on=[*SERIES, "_step"], how="left")
+            .groupBy(*candidates.columns).agg(F.max(near).alias("_near")).filter(~F.coalesce("_near", F.lit(False)))
+            .select(*candidates.columns))
 
 
 def metric_backfill(responses: DataFrame, samples: DataFrame, gap_s: int = 60) -> tuple[DataFrame, DataFrame]:
