@@ -21,6 +21,7 @@ from fleetlens.operators.trends import changefeed_lag_trend, disk_full_forecast,
 from fleetlens.plans.metric_history import load_samples, stored_history
 from fleetlens.schemas import K
 from fleetlens.session import shared_dir
+from fleetlens.sources import clean_metric_samples
 
 
 def behind(seconds_ago: float, lag: int | None) -> dict:
@@ -149,3 +150,14 @@ def test_access_review_findings(spark):
     assert {r.role_name: r.finding for r in access_review(texts, registry).collect()} == {
         "one": "ok", "two": "no_certificate", "three": "other_database", "four": "missing", "five": "unclear", "six": "unclear",
         "seven": "unrequested", "eight": "unclear", "nine": "unclear"}
+
+
+def steps(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cleaning_samples_holds_no_table_of_them_in_memory(spark):
+    rows = [sample(60, 0.25), sample(60, 0.5), sample(60, 0.75, delay=4), sample(50, None), sample(60, 0.125, node_id=2)]
+    clean, _ = clean_metric_samples(table(spark, "metric_samples", rows))
+    assert "Aggregate" not in steps(clean) and steps(clean).count("Exchange") == 1
+    assert sorted((r.node_id, r.value) for r in clean.collect()) == [(1, 0.5), (2, 0.125)]
