@@ -35,9 +35,9 @@ def window_start(ts: Column) -> Column:
 
 def window_summaries(samples: DataFrame) -> DataFrame:
     """One row per series and five-minute window that holds a valid sample."""
-    clean, _ = clean_metric_samples(samples)
+    clean, _ = clean_metric_samples(samples, window_start(F.col("ts")))
     late = F.unix_micros("received_at") - F.unix_micros("window_start") > (WINDOW_S + LATE_S) * 1_000_000
-    return (clean.withColumn("window_start", window_start(F.col("ts"))).groupBy(*WINDOW_KEY)
+    return (clean.withColumnRenamed("period", "window_start").groupBy(*WINDOW_KEY)
             .agg(F.count("*").alias("samples"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
                  F.avg("value").alias("avg_value"), F.count_if(late).alias("late_samples")))
 
@@ -65,4 +65,4 @@ def load_samples(spark: SparkSession, feed: DataFrame, root: str) -> None:
 def stored_history(spark: SparkSession, root: str) -> DataFrame:
     """The whole history under ``root``, each window as its latest load left it."""
     return (spark.read.parquet(f"{root}/windows").groupBy(*WINDOW_KEY)
-            .agg(F.max_by(F.struct(*SUMMARY), "load").alias("s")).select(*WINDOW_KEY, "s.*"))
+            .agg(*[F.max_by(c, "load").alias(c) for c in SUMMARY]))

@@ -18,7 +18,7 @@ from fleetlens.operators.access import access_review
 from fleetlens.operators.checks import backup_recency_check
 from fleetlens.operators.incidents import health_incidents
 from fleetlens.operators.trends import changefeed_lag_trend, disk_full_forecast, maintenance_impact
-from fleetlens.plans.metric_history import load_samples, stored_history
+from fleetlens.plans.metric_history import load_samples, stored_history, window_summaries
 from fleetlens.schemas import K
 from fleetlens.session import shared_dir
 from fleetlens.sources import clean_metric_samples
@@ -161,3 +161,7 @@ def test_cleaning_samples_holds_no_table_of_them_in_memory(spark):
     clean, _ = clean_metric_samples(table(spark, "metric_samples", rows))
     assert "Aggregate" not in steps(clean) and steps(clean).count("Exchange") == 1
     assert sorted((r.node_id, r.value) for r in clean.collect()) == [(1, 0.5), (2, 0.125)]
+
+
+def test_window_summaries_shuffle_samples_once(spark):
+    assert steps(window_summaries(table(spark, "metric_samples", [sample(60, 0.25)]))).count("Exchange") == 1
