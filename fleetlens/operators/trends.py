@@ -13,6 +13,7 @@ from fleetlens.functions import AS_OF, epoch, epoch_seconds_half_up, lit_ts, nan
 from fleetlens.operators.changefeeds import RUNNING_LAG_LIMIT
 from fleetlens.schemas import K
 from fleetlens.sources import clean_metric_samples
+from fleetlens.sources.status import SERIES
 
 # Start of the changefeed history that is followed by default.
 HISTORY_START = dt.datetime(2026, 11, 30, tzinfo=dt.timezone.utc)
@@ -88,9 +89,8 @@ def capacity_review(samples: DataFrame, as_of=AS_OF, window_hours: float = 3, ta
     """
     since = as_of - dt.timedelta(hours=window_hours)
     recent = samples.filter((F.col("metric") == "cpu_normalized") & (F.col("ts") >= lit_ts(since)) & (F.col("ts") < lit_ts(as_of)))
-    clean, _ = clean_metric_samples(recent)
-    window = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 300) * 300)
-    loads = (clean.groupBy(*K, "node_id", window.alias("at")).agg(F.avg("value").alias("mean"))
+    clean, _ = clean_metric_samples(recent, F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 300) * 300))
+    loads = (clean.groupBy(*SERIES, F.col("period").alias("at")).agg(F.avg("value").alias("mean"))
              .groupBy(*K, "at").agg(F.sum(F.col("mean").try_cast("decimal(28,12)")).cast("double").alias("load"), F.count("*").alias("n")))
     peak = (loads.groupBy(*K)
             .agg(F.max(F.struct("load", (-F.unix_seconds("at")).alias("earliest"))).alias("p"), F.max_by("n", "at").cast("int").alias("nodes"))

@@ -17,7 +17,7 @@ from builders import AS_OF, KEY, UTC, at, catalog, job, table
 from fleetlens.operators.access import access_review
 from fleetlens.operators.checks import backup_recency_check
 from fleetlens.operators.incidents import health_incidents
-from fleetlens.operators.trends import changefeed_lag_trend, disk_full_forecast, maintenance_impact
+from fleetlens.operators.trends import capacity_review, changefeed_lag_trend, disk_full_forecast, maintenance_impact
 from fleetlens.plans.metric_history import load_samples, stored_history, window_summaries
 from fleetlens.schemas import K
 from fleetlens.session import shared_dir
@@ -165,3 +165,8 @@ def test_cleaning_samples_holds_no_table_of_them_in_memory(spark):
 
 def test_window_summaries_shuffle_samples_once(spark):
     assert steps(window_summaries(table(spark, "metric_samples", [sample(60, 0.25)]))).count("Exchange") == 1
+
+
+def test_capacity_review_shuffles_samples_once(spark):
+    # then the loads of windows, then those of clusters
+    assert steps(capacity_review(table(spark, "metric_samples", [sample(60, 0.25)]))).count("Exchange") == 3
