@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.schemas import K, METRIC_SAMPLES, NODE_STATUS
-from fleetlens.operators.monitoring import CPU_METRIC, CPU_THRESHOLD
+from fleetlens.operators.monitoring import CPU_METRIC, CPU_THRESHOLD, STEP_SECONDS, WINDOW_SECONDS
 
 WATERMARK = "10 minutes"
 LATE_AFTER_US = 10 * 60 * 1000000
@@ -31,27 +31,37 @@ def read_stream(spark: SparkSession, path: str, schema, max_files: int | None =
 def stream_sustained_cpu(samples: DataFrame, threshold: float = CPU_THRESHOLD) -> DataFrame:
     """Per cluster and 10 s window end: the least 10 s average over the last five minutes.
 
-    Two chained event-time aggregations: a tumbling 10 s average per
-    cluster, then a sliding 300 s window (slide 10 s) taking the minimum of
-    the bucket averages, keyed by each bucket's ``window_time``.
+    Two chained event-time aggregations. The first keeps the distinct samples of
+    each cluster and 10 s bucket, so that repeats count once. The second keeps, for
+    blocks of ten minutes that begin every five, the least average in each of the 30
+    windows that end in a block's second half. A bucket thus meets two blocks, not 30 windows,
+    and a block is emitted when the watermark passes its end.
 
-    Rows of other metrics are not filtered out up front: a filter would be
-    pushed below the watermark and those rows would stop advancing event
-    time. They are excluded inside the aggregate instead, and buckets
-    without a CPU value are dropped after it.
+    Filters on other columns than the event time would be applied before the
+    watermark, and rows of other metrics would stop advancing it, so the
+    filtered columns are tied to the event time first.
     """
-    rows = samples.withWatermark("ts", WATERMARK).dropDuplicatesWithinWatermark(
-        [*K, "node_id", "metric", "ts", "value", "received_at"])
-    counted = ((F.col("metric") == CPU_METRIC) & F.col("value").isNotNull()
-               & (F.unix_micros("received_at") - F.unix_micros("ts") <= LATE_AFTER_US))
-    buckets = (rows.groupBy(*K, F.window("ts", "10 seconds").alias("b"))
-               .agg(F.avg(F.when(counted, F.col("value"))).alias("bucket_avg"))
-               .filter(F.col("bucket_avg").isNotNull())
-               .select(*K, F.window_time("b").alias("bucket_time"), "bucket_avg"))
-    windows = (buckets.groupBy(*K, F.window("bucket_time", "300 seconds", "10 seconds").alias("w"))
-               .agg(F.min("bucket_avg").alias("min_avg_cpu")))
-    return windows.select(*K, F.col("w.end").alias("window_end"), "min_avg_cpu",
-                          (F.col("min_avg_cpu") > threshold).alias("exceeded"))
+    tied = {c: F.when(F.col("ts").isNotNull(), F.col(c)) for c in ("metric", "value")}
+    rows = (samples.withWatermark("ts", WATERMARK).withColumns(tied)
+            .filter((F.col("metric") == CPU_METRIC) & F.col("value").isNotNull()
+                    & (F.unix_micros("received_at") - F.unix_micros("ts") <= LATE_AFTER_US)))
+    # sorted, so that a bucket's average does not depend on the order of arrival
+    values = F.array_sort(F.collect_set(F.struct("node_id", "ts", "received_at", "value")))["value"]
+    buckets = (rows.groupBy(*K, F.window("ts", f"{STEP_SECONDS} seconds").alias("b")).agg(values.alias("values"))
+               .select(*K, F.window_time("b").alias("bucket_time"),
+                       (F.aggregate("values", F.lit(0.0), lambda total, v: total + v) / F.size("values")).alias("bucket_avg")))
+    steps = WINDOW_SECONDS // STEP_SECONDS
+    place = F.floor((F.unix_seconds("bucket_time") - F.unix_seconds("block.start")) / STEP_SECONDS)
+    placed = (buckets.withColumn("block", F.window("bucket_time", f"{2 * WINDOW_SECONDS} seconds", f"{WINDOW_SECONDS} seconds"))
+              .select(*K, "block", place.alias("place"), "bucket_avg"))
+    blocks = placed.groupBy(*K, "block").agg(*[
+        F.min(F.when(F.col("place").between(first, first + steps - 1), F.col("bucket_avg"))).alias(f"least_{first}")
+        for first in range(1, steps + 1)])
+    windows = blocks.select(*K, F.explode(F.array(*[
+        F.struct((F.col("block.start") + F.make_dt_interval(secs=F.lit((first + steps) * STEP_SECONDS))).alias("window_end"),
+                 F.col(f"least_{first}").alias("min_avg_cpu")) for first in range(1, steps + 1)])).alias("w"))
+    return (windows.select(*K, "w.*").filter(F.col("min_avg_cpu").isNotNull())
+            .withColumn("exceeded", F.col("min_avg_cpu") > threshold))
 
 
 def stream_connection_drain(node_status: DataFrame, old_nodes: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ import tempfile
 from builders import KEY, at, job, node, table
 from fleetlens.operators import changefeeds as cf
 from fleetlens.operators import workflow as wf
-from fleetlens.schemas import CHECK_RUNS, JOB_STATUS, NODE_STATUS
-from fleetlens.streaming.monitors import read_stream, start_to_parquet, stream_connection_drain
+from fleetlens.schemas import CHECK_RUNS, JOB_STATUS, METRIC_SAMPLES, NODE_STATUS
+from fleetlens.streaming.monitors import read_stream, start_to_parquet, stream_connection_drain, stream_sustained_cpu
 from fleetlens.streaming.stateful import stream_job_transitions
 from fleetlens.streaming.workflow_state import start_workflow_state, workflow_state_table
 
@@ -80,3 +80,21 @@ def test_workflow_state_stream_is_unchanged_by_a_replayed_batch(spark):
     expected = wf.latest_state(wf.workflow_retry_state(table(spark, "check_runs", rows))).collect()
     assert [(r.attempt_seq, r.status, r.retry_count) for r in state] == \
         [(r.attempt_seq, r.status, r.retry_count) for r in expected] == [(4, "Failure", 0)]
+
+
+def test_cpu_stream_keeps_one_state_for_each_bucket_and_block(spark):
+    def sample(seconds: float, value: float, metric: str = "cpu_normalized", node_id: int = 1) -> dict:
+        return {**KEY, "node_id": node_id, "metric": metric, "ts": at(seconds), "value": value, "received_at": at(seconds - 5)}
+
+    rows = [sample(595 + i / 10, 0.75, node_id=i) for i in range(40)] + [sample(595, 0.5, "disk_used_ratio", i) for i in range(40)]
+    rows += [sample(575, 0.25), sample(575, 0.25), sample(574, 0.75)]  # the repeat counts once
+    closing = {**sample(0, 0.0, "disk_used_ratio"), "ts": LATER, "received_at": LATER}
+    base, held = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
+    for i, part in enumerate([rows, rows[-2:], [closing]]):
+        table(spark, "metric_samples", part).coalesce(1).write.parquet(f"{base}/src/part={i}")
+        q = start_to_parquet(stream_sustained_cpu(read_stream(spark, f"{base}/src/*", METRIC_SAMPLES)), f"{base}/out", f"{base}/ck")
+        q.awaitTermination()
+        held += [sum(state.numRowsTotal for state in p.stateOperators) for p in q.recentProgress]
+    found = {r.window_end.timestamp() - at(600).timestamp(): (r.min_avg_cpu, r.exceeded) for r in spark.read.parquet(f"{base}/out").collect()}
+    assert found == {10.0 * i: (0.75, True) if i < 3 else (0.5, False) for i in range(1, 33)}
+    assert max(held) <= 6
