@@ -6,9 +6,10 @@ classes one by one. Every other word of the training texts then moves to the cla
 that makes the frequent words beside it likeliest. Words that training never
 met take the commonest class of their ending.
 
-A tenth of the training texts takes no part in choosing classes. How classes
-follow each other is counted there, so that a class that fits a rare word
-only by chance does not count as knowledge.
+All training texts take part in choosing classes and in counting how these follow
+each other. The texts are dealt into parts, and each part is counted with the classes that
+the other parts choose, so that a class that fits a rare word only by chance does
+not count as knowledge.
 
 Words are known by 64-bit hashes. Their sorted list lies in files of the shared
 folder, one for each range of hashes, that tasks map into memory.
@@ -22,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
@@ -38,8 +40,10 @@ CLASSES = 24
 SWEEPS = 12
 #: Bytes of text hashed together, and words that a task gathers before it passes their counts on.
 HASHED_BYTES, GATHERED_WORDS = 1_000_000, 1_000_000
-#: One of so many training texts is kept for counting how classes follow each other.
-KEPT_BACK = 10
+#: Parts of the training texts; each is counted with the classes that the others choose.
+PARTS = 5
+#: Stands for the class of a word's ending where the other parts choose none.
+BY_ENDING = CLASSES
 
 
 def hashed(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -86,6 +90,13 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield passed_on()
 
 
+def by_part(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.Array]]:
+    """The texts of each part in a batch of (text, part)."""
+    for rows, _ in pieces(batch, batch.column(0)):
+        for part in range(PARTS):
+            yield part, rows.filter(pc.equal(rows.column(1), part)).column(0)
+
+
 def ids_of(words: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Place of each word in the sorted ``known``; -1 if it is not there."""
     if not len(known):
@@ -115,30 +126,32 @@ def frequent_pairs(texts: DataFrame, frequent: np.ndarray) -> np.ndarray:
 
 
 def word_classes(texts: DataFrame, frequent: np.ndarray, classes: np.ndarray, pairs: np.ndarray) -> DataFrame:
-    """(word, class) for each word that stands beside a frequent one somewhere.
+    """(word, class, apart) for each word that stands beside a frequent one somewhere in ``texts`` (text, part).
 
     Each word goes where its frequent neighbours are likeliest; the
-    ``frequent`` ones keep their ``classes``.
+    ``frequent`` ones keep their ``classes``. ``apart`` holds, as digits of one
+    number, the classes that the word has without each part.
     """
     member = np.eye(CLASSES)[classes]
     table = member.T @ pairs @ member
     sizes = np.log(table.sum(1) + CLASSES) + np.log(table.sum(0) + CLASSES)
     gains = np.concatenate((np.log(table + 1.0), np.log(table.T + 1.0))) - sizes / 2
+    slots = PARTS * 2 * CLASSES
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def passed_on() -> pa.RecordBatch:
             own, back = np.unique(np.concatenate([w for w, _ in gathered]), return_inverse=True)
-            keys, n = np.unique(back * (2 * CLASSES) + np.concatenate([s for _, s in gathered]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(own[keys // (2 * CLASSES)]), pa.array(keys % (2 * CLASSES)), pa.array(n)], names=["word", "slot", "n"])
+            keys, n = np.unique(back * slots + np.concatenate([s for _, s in gathered]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(own[keys // slots]), pa.array(keys % slots), pa.array(n)], names=["word", "slot", "n"])
 
         gathered, size = [], 0
         for batch in batches:
-            for _, part in pieces(batch, batch.column(0)):
-                for words, _, _ in hashed(part):
+            for part, own_texts in by_part(batch):
+                for words, _, _ in hashed(own_texts):
                     at = ids_of(words, frequent)
                     beside = np.where(at >= 0, classes[at], -1)
                     for own, slot in ((words[1:], beside[:-1]), (words[:-1], np.where(beside[1:] >= 0, beside[1:] + CLASSES, -1))):
-                        gathered.append((own[slot >= 0], slot[slot >= 0]))
+                        gathered.append((own[slot >= 0], slot[slot >= 0] + part * 2 * CLASSES))
                         size += len(gathered[-1][0])
                     if size > GATHERED_WORDS:
                         yield passed_on()
@@ -150,13 +163,18 @@ def word_classes(texts: DataFrame, frequent: np.ndarray, classes: np.ndarray, pa
         for rows in whole_groups(batches, "word"):
             new = np.concatenate(([True], rows["word"][1:] != rows["word"][:-1]))
             own = rows["word"][new]
-            counts = np.bincount((np.cumsum(new) - 1) * 2 * CLASSES + rows["slot"], rows["n"], minlength=len(own) * 2 * CLASSES)
-            best = (counts.reshape(len(own), -1) @ gains).argmax(1)
-            at = ids_of(own, frequent)
-            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.where(at >= 0, classes[at], best))], names=["word", "class"])
+            counts = np.bincount((np.cumsum(new) - 1) * slots + rows["slot"], rows["n"], minlength=len(own) * slots).reshape(len(own), PARTS, -1)
+            every, at = counts.sum(1), ids_of(own, frequent)
+            apart = np.zeros(len(own), np.int64)
+            for part in range(PARTS):
+                others = every - counts[:, part]
+                best = np.where(others.any(1), (others @ gains).argmax(1), BY_ENDING)
+                apart += np.where(at >= 0, classes[at], best) * (CLASSES + 1) ** part
+            best = np.where(at >= 0, classes[at], (every @ gains).argmax(1))
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(best), pa.array(apart)], names=["word", "class", "apart"])
 
     return (texts.mapInArrow(gather, "word long, slot long, n long").repartition("word").sortWithinPartitions("word")
-            .mapInArrow(choose, "word long, class long"))
+            .mapInArrow(choose, "word long, class long, apart long"))
 
 
 @dataclass
@@ -170,28 +188,28 @@ class Vocabulary:
     tokens: int
 
     def lookup(self):
-        """A function from word hashes to their counts and classes, 0 and -1 for unknown words."""
+        """A function from word hashes to their counts, classes and classes without each part; 0, -1 and -1 for unknown words."""
         files = []
         for name, size, _ in self.ranges:
             data = mapped(f"{self.folder}/{name}", "<i8")
-            files.append((data[:size], data[size:2 * size], data[2 * size:]))
+            files.append(data.reshape(4, size))
         firsts = np.array([first for _, _, first in self.ranges], np.int64)
 
         def found(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             own, back = np.unique(words, return_inverse=True)
-            counts, classes = np.zeros(len(own), np.int64), np.full(len(own), -1)
+            counts, classes, apart = np.zeros(len(own), np.int64), np.full(len(own), -1), np.full(len(own), -1)
             edges = np.append(np.searchsorted(own, firsts), len(own))
-            for (known, n, at), a, b in zip(files, edges[:-1], edges[1:]):
+            for (known, n, at, without), a, b in zip(files, edges[:-1], edges[1:]):
                 place = np.minimum(np.searchsorted(known, own[a:b]), len(known) - 1)
                 hit = known[place] == own[a:b]
-                counts[a:b][hit], classes[a:b][hit] = n[place[hit]], at[place[hit]]
-            return counts[back], classes[back]
+                counts[a:b][hit], classes[a:b][hit], apart[a:b][hit] = n[place[hit]], at[place[hit]], without[place[hit]]
+            return counts[back], classes[back], apart[back]
 
         return found
 
 
 def stored(words: DataFrame) -> Vocabulary:
-    """Write (word, n, class), one row each word, as a vocabulary."""
+    """Write (word, n, class, apart), one row each word, as a vocabulary."""
     folder = shared_dir(words.sparkSession, "vocabulary")
     store, at = opened(folder)
     store.create_dir(at, recursive=True)
@@ -205,7 +223,7 @@ def stored(words: DataFrame) -> Vocabulary:
             yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "name": name, "words": len(columns[0]),
                                                "first": int(columns[0][0]), "tokens": int(columns[1].sum())}])
 
-    ranges = sorted(words.select("word", "n", "class").repartitionByRange("word").sortWithinPartitions("word")
+    ranges = sorted(words.select("word", "n", "class", "apart").repartitionByRange("word").sortWithinPartitions("word")
                     .mapInArrow(write, "part long, name string, words long, first long, tokens long").collect())
     return Vocabulary(folder, [(r["name"], r["words"], r["first"]) for r in ranges], sum(r["words"] for r in ranges), sum(r["tokens"] for r in ranges))
 
@@ -283,14 +301,14 @@ class ClassModel:
 
 
 def class_pairs(texts: DataFrame, vocabulary: Vocabulary, endings: np.ndarray) -> np.ndarray:
-    """How often each class follows each in ``texts``."""
+    """How often each class follows each in ``texts`` (text, part), by the classes that the other parts choose."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookup, pairs = vocabulary.lookup(), np.zeros(CLASSES ** 2, np.int64)
         for batch in batches:
-            for _, part in pieces(batch, batch.column(0)):
-                for words, ending, _ in hashed(part):
-                    _, at = lookup(words)
-                    at = np.where(at >= 0, at, endings[ending])
+            for part, own_texts in by_part(batch):
+                for words, ending, _ in hashed(own_texts):
+                    at = lookup(words)[2] // (CLASSES + 1) ** part % (CLASSES + 1)
+                    at = np.where(at == BY_ENDING, endings[ending], at)
                     pairs += np.bincount(at[:-1] * CLASSES + at[1:], minlength=CLASSES ** 2)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES ** 2)), pa.array(pairs)], names=["pair", "n"])
 
@@ -300,15 +318,14 @@ def class_pairs(texts: DataFrame, vocabulary: Vocabulary, endings: np.ndarray) -
 
 def learned(docs: DataFrame) -> ClassModel:
     """Count, cluster and smooth over all texts of ``docs`` (null counts as empty)."""
-    texts = docs.select(F.col("text").cast("string"))
-    kept_back = F.pmod(F.xxhash64("text"), F.lit(KEPT_BACK)) == 0
+    texts = docs.select(F.col("text").cast("string")).withColumn("part", F.pmod(F.xxhash64("text"), F.lit(PARTS)))
     counts = written(texts.mapInArrow(_word_counts, "word long, ending long, n long")
                      .groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")), "word-counts")
     frequent = np.sort(np.array([r["word"] for r in counts.orderBy(F.col("word") != END, F.desc("n"), "word").limit(SINGLE_WORDS).collect()], np.int64))
     if not len(frequent):
-        return ClassModel(stored(counts.withColumn("class", F.lit(0).cast("long"))), np.zeros(ENDINGS, np.int64), np.zeros((CLASSES, CLASSES)))
+        return ClassModel(stored(counts.withColumns({"class": F.lit(0).cast("long"), "apart": F.lit(0).cast("long")})), np.zeros(ENDINGS, np.int64), np.zeros((CLASSES, CLASSES)))
     pairs = frequent_pairs(texts, frequent)
-    chosen = word_classes(texts.where(~kept_back), frequent, exchange_clusters(pairs), pairs)
+    chosen = word_classes(texts, frequent, exchange_clusters(pairs), pairs)
     known = written(counts.join(chosen, "word", "left"), "word-classes")
     alike = np.zeros((ENDINGS, CLASSES))
     sizes = np.zeros((ENDINGS, CLASSES + 1))
@@ -322,8 +339,9 @@ def learned(docs: DataFrame) -> ClassModel:
     share = sizes[:, :CLASSES].sum(0) + np.bincount(endings, sizes[:, CLASSES], minlength=CLASSES) + 1.0
     share /= share.sum()
     by_ending = F.element_at(F.array(*[F.lit(int(c)) for c in endings]), F.col("ending").cast("int") + 1).cast("long")
-    vocabulary = stored(known.select("word", "n", F.coalesce("class", by_ending).alias("class")))
-    table = class_pairs(texts.where(kept_back), vocabulary, endings) + 10.0 * share
+    nowhere = F.lit(sum(BY_ENDING * (CLASSES + 1) ** part for part in range(PARTS))).cast("long")
+    vocabulary = stored(known.select("word", "n", F.coalesce("class", by_ending).alias("class"), F.coalesce("apart", nowhere).alias("apart")))
+    table = class_pairs(texts, vocabulary, endings) + 10.0 * share
     return ClassModel(vocabulary, endings, np.log10(table / table.sum(1, keepdims=True) / share))
 
 
@@ -346,7 +364,7 @@ def scored(docs: DataFrame, model: ClassModel) -> DataFrame:
         def score(texts: pa.Array) -> list[np.ndarray]:
             found = []
             for words, endings, starts in hashed(texts):
-                counts, at = lookup(words)
+                counts, at, _ = lookup(words)
                 at = np.where(at >= 0, at, unseen[endings])
                 at[words == END] = end
                 n_tokens = np.diff(starts, append=len(words))

@@ -187,6 +187,15 @@ def test_rare_words_have_the_class_of_their_neighbours(spark):
     assert [odd for (_, usual), (_, odd) in zip(asked[::2], asked[1::2]) if found[usual] < found[odd] + 1] == []
 
 
+def test_all_training_texts_count_for_the_order_of_classes(spark, docs, rows, monkeypatch):
+    counted, count = [], class_lm.class_pairs
+    monkeypatch.setattr(class_lm, "class_pairs", lambda *given: counted.append(count(*given)) or counted[-1])
+    class_lm.learned(docs.select("text"))
+    texts = [len((t or "").encode().split()) + 1 for _, t, *_ in rows]
+    # neighbours are counted across texts too, but not from one batch of texts to the next
+    assert sum(texts) - len(texts) <= counted[0].sum() < sum(texts)
+
+
 def test_toxic_words_are_found_with_their_places(docs, nothing, spark):
     insults = ["grolfing", "grolfed", "snarkle"]  # made-up insults
     texts = [f"{prose(12)} {insults[i % 3]}, {prose(9)}" if i % 4 == 0 else prose(25) for i in range(240)]
