@@ -10,6 +10,10 @@ window is full can't match and is left out of the array.
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Iterable
+from itertools import repeat
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
@@ -90,13 +94,19 @@ def _bound(shard: np.ndarray, order: np.ndarray, query: Suffixes, upper: bool) -
     return low
 
 
-def matches(words: list[list[bytes]], query: Suffixes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(document, first word, length, item) of all maximal verbatim matches."""
-    ids = [0]
-    for found in words:
-        ids += map(query.words.get, found, [0] * len(found))
+def numbered(texts: Iterable[bytes], query: Suffixes) -> tuple[np.ndarray, np.ndarray]:
+    """The benchmark's numbers of the words of all texts, 0 for other words and
+    around each text, and where each text starts. Only one text's words exist at a time."""
+    ids, starts = array("q", [0]), [1]
+    for text in texts:
+        ids.extend(map(query.words.get, words_of(text), repeat(0)))
         ids.append(0)
-    ids = np.array(ids, np.int64)
+        starts.append(len(ids))
+    return np.array(ids), np.array(starts)
+
+
+def matches(ids: np.ndarray, starts: np.ndarray, query: Suffixes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(document, first word, length, item) of all maximal verbatim matches in ``numbered`` texts."""
     none = np.zeros(0, np.int64)
     gaps = np.flatnonzero(ids == 0)
     runs = np.diff(gaps) > query.least
@@ -119,7 +129,6 @@ def matches(words: list[list[bytes]], query: Suffixes) -> tuple[np.ndarray, np.n
         mine = query.text[query.start[which[going]] + length[going]]
         going = going[(mine != 0) & (mine == shard[np.minimum(at[going] + length[going], len(shard) - 1)])]
         length[going] += 1
-    starts = np.cumsum([1, *(len(w) + 1 for w in words)])
     first = places[at]
     document = np.searchsorted(starts, first, side="right") - 1
     return document, first - starts[document], length, query.item[which]
@@ -141,13 +150,13 @@ def _searched(docs: DataFrame, query: Suffixes) -> DataFrame:
         query = shared.value
 
         def compute(texts: pa.Array) -> tuple[list, list, list]:
-            words = [words_of(t) for t in text_bytes(texts)]
-            spans: list[set] = [set() for _ in words]
-            items: list[set] = [set() for _ in words]
-            for document, start, length, item in zip(*(x.tolist() for x in matches(words, query))):
+            ids, starts = numbered(text_bytes(texts), query)
+            spans: list[set] = [set() for _ in range(len(texts))]
+            items: list[set] = [set() for _ in range(len(texts))]
+            for document, start, length, item in zip(*(x.tolist() for x in matches(ids, starts, query))):
                 spans[document].add((start, start + length))
                 items[document].add(item)
-            return ([len(w) for w in words], [_longest(s) for s in spans],
+            return (np.diff(starts) - 1, [_longest(s) for s in spans],
                     [[query.names[i] for i in sorted(s)] for s in items])
 
         return compute

@@ -31,9 +31,9 @@ def text_bytes(texts: pa.Array) -> list[bytes]:
     return [b"" if t is None else t for t in texts.cast(pa.binary()).to_pylist()]
 
 
-def pieces(batch: pa.RecordBatch, texts: pa.Array) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Cut a batch into runs of rows with about PIECE_BYTES of text each."""
-    rows = max(1, int(len(batch) * PIECE_BYTES / max(1, texts.nbytes)))
+def pieces(batch: pa.RecordBatch, texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Cut a batch into runs of rows with about ``size`` bytes of text each."""
+    rows = max(1, int(len(batch) * size / max(1, texts.nbytes)))
     for start in range(0, len(batch), rows):
         yield batch.slice(start, rows), texts.slice(start, rows)
 

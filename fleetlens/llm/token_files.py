@@ -25,8 +25,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetlens.llm.texts import pieces, text_bytes
 
-#: Spellings whose ids a worker remembers.
-REMEMBERED = 1_000_000
+#: Spellings whose ids a worker remembers, as long as it lives: later jobs find that memory taken.
+REMEMBERED = 300_000
+#: Bytes of text encoded at once; the places of pieces and ids take many times as much.
+TEXT_BYTES = 2_000_000
 #: Marks a row without a document id in ``documents-*.bin``.
 NO_ID = np.iinfo(np.int64).min
 
@@ -142,7 +144,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         store, at = opened(folder)
         with store.open_output_stream(f"{at}/tokens-{name}.bin") as out:
             for batch in batches:
-                for part, texts in pieces(batch, batch.column(1)):
+                for part, texts in pieces(batch, batch.column(1), TEXT_BYTES):
                     found, counts = encode.encode(text_bytes(texts))
                     out.write(np.insert(found, np.cumsum(counts), end_id).tobytes())
                     lengths.append(counts + 1)

@@ -34,14 +34,18 @@ LEAST_TOXIC, LEAST_SHARE, LEAST_RATIO = 2, 0.004, 10.0
 COMMON = 4
 #: Words in a training window, and windows without a toxic word taken from a document at most.
 WINDOW, WINDOWS = 16, 4
+#: Spellings whose emissions a task remembers.
+REMEMBERED = 200_000
 EDGES = b".,;:!?\"'()[]{}<>*#$%&|+-_=~/\\"
 
 
 def features(word: bytes) -> list[bytes]:
     """The word without punctuation around it, marked by a final space, and its beginnings."""
     core = word.lower().strip(EDGES)
+    if core.isascii():
+        return [core + b" "] + [core[:n] for n in BEGINNINGS if n <= len(core)] if core else []
     text = core.decode("utf-8", "replace")
-    return [core + b" "] + [text[:n].encode() for n in BEGINNINGS if n <= len(text)] if core else []
+    return [core + b" "] + [text[:n].encode() for n in BEGINNINGS if n <= len(text)]
 
 
 @dataclass
@@ -175,9 +179,9 @@ class _Emissions(dict):
         self.model = model
 
     def __missing__(self, word: bytes) -> float:
-        if len(self) > 500_000:
+        if len(self) >= REMEMBERED:
             self.clear()
-        value = self[word] = self.model.emission(word)
+        value = self[word] = self.model.emission(word) or 0.0  # one shared zero for the many plain words
         return value
 
 
